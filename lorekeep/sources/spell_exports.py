@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lorekeep.sources.storage import remove_own_path
+
 RECORD_FIELDS = [
     T.StructField("name", T.StringType()),
     T.StructField("levels", T.MapType(T.StringType(), T.StringType())),
@@ -78,10 +80,21 @@ def record_lines(lines: DataFrame) -> DataFrame:
             .select("file", "line_no", "line", text.alias("record_text")))
 
 
-def parse_export_lines(lines: DataFrame) -> ParsedExports:
-    """Parse export lines into records with the declared schema, quarantining bad lines."""
+def _parsed_lines(lines: DataFrame) -> tuple[DataFrame, Column]:
     parsed = record_lines(lines).withColumn("_r", parse_record(F.col("record_text")))
     bad = F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull()
+    return parsed, bad
+
+
+def good_record_texts(lines: DataFrame) -> DataFrame:
+    """``(file, line_no, record_text)`` of the record lines that parse."""
+    parsed, bad = _parsed_lines(lines)
+    return parsed.where(~bad).select("file", "line_no", "record_text")
+
+
+def parse_export_lines(lines: DataFrame) -> ParsedExports:
+    """Parse export lines into records with the declared schema, quarantining bad lines."""
+    parsed, bad = _parsed_lines(lines)
     records = parsed.where(~bad).select(
         "file", "line_no", *[F.col(f"_r.{f.name}").alias(f.name) for f in RECORD_FIELDS])
     quarantine = parsed.where(bad).select("file", "line_no", "line")
@@ -119,5 +132,6 @@ def inferred_schema_report(spark: SparkSession, record_texts: DataFrame, scratch
                     .json(scratch)).schema
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
+    remove_own_path(spark, scratch)
     rows = flatten_schema(T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"]))
     return spark.createDataFrame(rows, "path string, type string")

@@ -30,6 +30,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never an input or a setting)."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing any earlier one."""
     fs, jpath = _fs(spark, path)
