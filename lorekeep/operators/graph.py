@@ -58,17 +58,38 @@ def link_weights(edges: DataFrame) -> DataFrame:
             .agg((F.count(F.lit(1)) / F.first("out_degree")).alias("w")))
 
 
-def _rank_round(weights: DataFrame, prev: DataFrame, sources: DataFrame,
-                base: float, damping: float) -> DataFrame:
-    """One round: ``(id, is_src, total, rank)`` for every source and every receiver."""
-    sending = prev.where("is_src").select(F.col("id").alias("src"), "rank")
-    totals = (weights.join(sending, "src")
-              .groupBy(F.col("dst").alias("id"))
-              .agg(F.sum(F.col("w") * F.col("rank")).alias("total")))
-    full = sources.select("id", F.lit(True).alias("is_src")).join(totals, "id", "full_outer")
-    is_src = F.coalesce(F.col("is_src"), F.lit(False))
-    rank = F.when(is_src, F.lit(base)).otherwise(F.lit(0.0)) + F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0))
-    return full.select("id", is_src.alias("is_src"), "total", rank.alias("rank"))
+def _prepare(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Cached round input ``(src, dst, w, dst_is_src)``, hash-partitioned on ``src``.
+
+    Repeated links are merged into weighted edges, each edge knows whether its
+    target is a source, and every source gets a zero-weight marker edge to
+    itself so that it appears in every round's output even when it receives
+    nothing.  A round is then one join with the sending ranks and one partial
+    aggregate per target; no per-round join with the source list is needed.
+    """
+    spark = edges.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    srcs = sources.select(F.col("id").alias("src"))
+    flags = srcs.select(F.col("src").alias("dst"), F.lit(True).alias("dst_is_src"))
+    weighted = link_weights(edges).join(flags, "dst", "left").select(
+        "src", "dst", "w", F.coalesce(F.col("dst_is_src"), F.lit(False)).alias("dst_is_src"))
+    markers = srcs.select("src", F.col("src").alias("dst"), F.lit(None).cast("double").alias("w"),
+                          F.lit(True).alias("dst_is_src"))
+    return weighted.unionByName(markers).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _round(prepared: DataFrame, src_ranks: DataFrame, base: float, damping: float) -> DataFrame:
+    """One round: ``(id, is_src, total, rank)`` from the sending ranks ``(src, rank)``."""
+    sent = prepared.join(src_ranks, "src").select(
+        F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("c"), "dst_is_src")
+    agg = sent.groupBy("id").agg(F.sum("c").alias("total"), F.max("dst_is_src").alias("is_src"))
+    rank = (F.when(F.col("is_src"), F.lit(base)).otherwise(F.lit(0.0))
+            + F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0)))
+    return agg.select("id", "is_src", "total", rank.alias("rank"))
+
+
+def _sending(ranks: DataFrame) -> DataFrame:
+    return ranks.where("is_src").select(F.col("id").alias("src"), "rank")
 
 
 def start_ranks(sources: DataFrame, start: float = START) -> DataFrame:
@@ -99,10 +120,9 @@ def pagerank_rounds(edges: DataFrame, sources: DataFrame, state_dir: str, iterat
     """Run PageRank rounds, yielding ``(round, ranks)`` for each saved round.
 
     ``sources`` holds one ``id`` per page given the start and base scores.
-    Every ``save_every`` rounds (and the last) the rank table is written to
-    ``state_dir``; a rerun finds the saved rounds and resumes after the last.
-    Repeated links are merged into weighted edges once and cached, so each
-    round shuffles only the partially aggregated contributions.
+    Every ``save_every`` rounds (and the last) the rank table
+    ``(id, is_src, total, rank)`` is written to ``state_dir``, which cuts the
+    lineage; a rerun finds the saved rounds and resumes after the last.
     """
     spark = edges.sparkSession
     done = [r for r in saved_rounds(spark, state_dir) if r <= iterations]
@@ -111,18 +131,21 @@ def pagerank_rounds(edges: DataFrame, sources: DataFrame, state_dir: str, iterat
     last = done[-1] if done else 0
     if last >= iterations:
         return
-    weights = link_weights(edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    sources = sources.select("id")
-    prev = spark.read.parquet(round_path(state_dir, last)) if last else start_ranks(sources, start)
+    prepared = _prepare(edges, sources)
+    if last:
+        src_ranks = _sending(spark.read.parquet(round_path(state_dir, last)))
+    else:
+        src_ranks = sources.select(F.col("id").alias("src"), F.lit(start).alias("rank"))
     try:
         for r in range(last + 1, iterations + 1):
-            prev = _rank_round(weights, prev, sources, base, damping)
+            ranks = _round(prepared, src_ranks, base, damping)
             if r % save_every == 0 or r == iterations:
-                prev.write.mode("overwrite").parquet(round_path(state_dir, r))
-                prev = spark.read.parquet(round_path(state_dir, r))
-                yield r, prev
+                ranks.write.mode("overwrite").parquet(round_path(state_dir, r))
+                ranks = spark.read.parquet(round_path(state_dir, r))
+                yield r, ranks
+            src_ranks = _sending(ranks)
     finally:
-        weights.unpersist()
+        prepared.unpersist()
 
 
 def pagerank(edges: DataFrame, sources: DataFrame, state_dir: str, iterations: int = 20,
@@ -147,42 +170,40 @@ def pagerank_trace(edges: DataFrame, sources: DataFrame, state_dir: str, iterati
     return out
 
 
-def pagerank_until_stable(edges: DataFrame, sources: DataFrame, tolerance: float = 1e-9,
-                          max_rounds: int = 1000, damping: float = DAMPING, base: float = BASE,
-                          checkpoint_every: int = 10) -> tuple[DataFrame, int, bool]:
-    """Iterate rounds until the largest relative change of any rank is below ``tolerance``.
+def pagerank_until_stable(edges: DataFrame, sources: DataFrame, tolerance: float = 5e-8,
+                          max_rounds: int = 2000, damping: float = DAMPING, base: float = BASE,
+                          check_every: int = 5) -> tuple[DataFrame, int, bool]:
+    """Iterate until the largest relative change of any rank is below ``tolerance``.
 
-    The round map is a contraction with factor ``damping``, so once successive
-    rounds differ by at most ``tolerance`` (relative) the remaining distance
-    to the fixed point is within ``tolerance * damping / (1 - damping)``.
-    Lineage is cut with reliable checkpoints.  Returns ``(ranks, rounds, converged)``.
+    The rounds contract towards the fixed point with factor at most
+    ``damping``, so once successive rounds differ by at most ``tolerance``
+    (relative) the remaining distance is within ``tolerance * damping / (1 -
+    damping)``.  Convergence is tested every ``check_every`` rounds; each
+    tested pair of rounds is checkpointed to the session's checkpoint folder,
+    which also cuts the lineage.  Returns ``(ranks, rounds, converged)``.
     """
-    weights = link_weights(edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    sources = sources.select("id")
-    prev = start_ranks(sources)
+    prepared = _prepare(edges, sources)
+    src_ranks = sources.select(F.col("id").alias("src"), F.lit(START).alias("rank"))
     converged = False
     r = 0
-    held = []
+    ranks = None
     try:
-        while r < max_rounds:
-            r += 1
-            cur = _rank_round(weights, prev, sources, base, damping)
-            cur = cur.checkpoint() if r % checkpoint_every == 0 else cur.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(cur)
-            change = (cur.alias("c").join(prev.alias("p"), "id", "left")
+        while r < max_rounds and not converged:
+            for _ in range(check_every - 1):
+                src_ranks = _sending(_round(prepared, src_ranks, base, damping))
+                r += 1
+            before = _round(prepared, src_ranks, base, damping).checkpoint()
+            ranks = _round(prepared, _sending(before), base, damping).checkpoint()
+            r += 2
+            change = (ranks.alias("c").join(before.alias("p"), "id", "left")
                       .select(F.max(F.abs(F.col("c.rank") - F.coalesce(F.col("p.rank"), F.lit(0.0)))
-                                    / F.greatest(F.abs(F.col("c.rank")), F.lit(1e-300))).alias("d"))
+                                    / F.abs(F.col("c.rank"))).alias("d"))
                       .first()["d"])
-            for old in held[:-2]:
-                old.unpersist()
-            held = held[-2:]
-            prev = cur
-            if r > 1 and change is not None and change < tolerance:
-                converged = True
-                break
-        return prev.select("id", "rank"), r, converged
+            converged = change is None or change < tolerance
+            src_ranks = _sending(ranks)
+        return ranks.select("id", "rank"), r, converged
     finally:
-        weights.unpersist()
+        prepared.unpersist()
 
 
 def hop_counts(edges: DataFrame, start: str, state_dir: str, max_rounds: int = 10_000) -> tuple[DataFrame, bool]:
