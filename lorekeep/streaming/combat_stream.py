@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lorekeep.operators import combat as cb
-from lorekeep.streaming.upsert_log import key_bucket, latest_per_key, read_log, write_batch
+from lorekeep.streaming.upsert_log import key_bucket, latest_per_key, read_log, use_rocksdb_state, write_batch
 
 LOG_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("encounter_id", T.LongType()),
@@ -44,6 +44,7 @@ def merge_net(net: DataFrame) -> DataFrame:
 def start_combat_stream(spark: SparkSession, landing: str, creatures: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start maintaining ``out/state`` from combat-log rows landing as Parquet files."""
+    use_rocksdb_state(spark)
     events = spark.readStream.schema(LOG_SCHEMA).parquet(landing).dropDuplicates(["log_id"])
     start = cb.creature_state(creatures)
 
@@ -51,7 +52,7 @@ def start_combat_stream(spark: SparkSession, landing: str, creatures: DataFrame,
         net = cb.combine_deltas(batch).withColumn("bucket", key_bucket(F.col("id")))
         write_batch(net, f"{out}/net", batch_id, partition_by=["bucket"])
         mine = spark.read.parquet(f"{out}/net/batch_id={batch_id}")
-        # At most 64 bucket numbers reach the driver; they prune the log scan.
+        # At most BUCKETS bucket numbers reach the driver; they prune the log scan.
         buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
         touched = mine.select("id").distinct()
         logged = read_log(spark, f"{out}/net", NET_SCHEMA).where(F.col("bucket").isin(buckets))

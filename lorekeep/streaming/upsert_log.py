@@ -13,7 +13,8 @@ from lorekeep.sources.storage import list_children
 BATCH_COL = "batch_id"
 
 
-BUCKETS = 64
+BUCKETS = 16
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def key_bucket(key: Column, buckets: int = BUCKETS) -> Column:
@@ -23,12 +24,22 @@ def key_bucket(key: Column, buckets: int = BUCKETS) -> Column:
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows; a replay of the batch overwrites them."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # One task per partition value, so each batch writes one file per bucket.
+        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(f"{root}/{BATCH_COL}={batch_id}")
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, incremental checkpoints) for large key sets.
+
+    The provider is fixed when a query first starts; a restarted query keeps it.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every logged row with its ``batch_id``; empty when nothing was logged yet.
 
