@@ -27,15 +27,43 @@ def creature_state(creatures: DataFrame) -> DataFrame:
     return creatures.select(F.col("creature_id").alias("id"), "encounter_id", "hp", "max_hp", "dead", "x", "y")
 
 
-def dedup_log(log: DataFrame, key: str = "log_id") -> DataFrame:
-    """One row per event id; rows sharing it are redelivered copies."""
-    return log.dropDuplicates([key])
+def dedup_log(log: DataFrame, key: str = "log_id", columns: list[str] | None = None) -> DataFrame:
+    """One row per event id; rows sharing it are redelivered copies.
+
+    With ``columns``, only those columns (and the key) are kept, and since
+    copies are identical the de-duplication is a plain ``distinct`` -- a hash
+    aggregate on the projected columns rather than a sort-based ``first``.
+    """
+    if columns is None:
+        return log.dropDuplicates([key])
+    return log.select(key, *[c for c in columns if c != key]).distinct()
+
+
+_X_SHIFT = 2 ** 32
 
 
 def _position(x: Column, y: Column) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
 
 
+def pack_position(x: Column, y: Column) -> Column:
+    """``(x, y)`` as one bigint ordered like the pair (x first, then y); null without a position.
+
+    Keeping the greatest position as a long keeps the aggregate hash-based.
+    """
+    packed = x.cast("long") * F.lit(_X_SHIFT) + (y.cast("long") + F.lit(2 ** 31))
+    return F.when(x.isNotNull() & y.isNotNull(), packed)
+
+
+def unpack_position(packed: Column) -> tuple[Column, Column]:
+    x = F.shiftright(packed, 32).cast("int")
+    y = (packed.bitwiseAND(F.lit(_X_SHIFT - 1)) - F.lit(2 ** 31)).cast("int")
+    return x, y
+
+
+NET_INPUT = ["target_id", "round", "delta", "x", "y"]
+
+
 def combine_deltas(events: DataFrame, key: str = "target_id", batch: str = "round") -> DataFrame:
     """``(id, round, delta, x, y)``: net change per key and round.
 
@@ -43,8 +71,9 @@ def combine_deltas(events: DataFrame, key: str = "target_id", batch: str = "roun
     that receives a large share of all events is combined map-side.
     """
     agg = (events.groupBy(F.col(key).alias("id"), F.col(batch).alias("round"))
-           .agg(F.sum("delta").alias("delta"), F.max(_position(F.col("x"), F.col("y"))).alias("pos")))
-    return agg.select("id", "round", "delta", F.col("pos.x").alias("x"), F.col("pos.y").alias("y"))
+           .agg(F.sum("delta").alias("delta"), F.max(pack_position(F.col("x"), F.col("y"))).alias("pos")))
+    x, y = unpack_position(F.col("pos"))
+    return agg.select("id", "round", "delta", x.alias("x"), y.alias("y"))
 
 
 def ordered_totals(deltas: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def _creatures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _net(spark: SparkSession, base: str) -> DataFrame:
-    return cb.combine_deltas(cb.dedup_log(_log(spark, base)))
+    return cb.combine_deltas(cb.dedup_log(_log(spark, base), columns=cb.NET_INPUT))
 
 
 def combat_log_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +116,8 @@ def encounter_casualties(spark: SparkSession, base: str) -> DataFrame:
 
 def damage_by_source(spark: SparkSession, base: str) -> DataFrame:
     """Damage dealt, hits and distinct targets per attacking creature."""
-    return cb.damage_by_source(cb.dedup_log(_log(spark, base)))
+    columns = ["source_id", "target_id", "action", "delta"]
+    return cb.damage_by_source(cb.dedup_log(_log(spark, base), columns=columns))
 
 
 DAMAGE_BY_SOURCE_SQL = """

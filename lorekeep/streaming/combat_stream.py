@@ -36,9 +36,10 @@ STATE_SCHEMA = T.StructType([
 
 def merge_net(net: DataFrame) -> DataFrame:
     """Merge logged net changes of the same (id, round): sum, and the greatest position."""
-    pos = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.struct("x", "y"))
-    agg = net.groupBy("id", "round").agg(F.sum("delta").alias("delta"), F.max(pos).alias("pos"))
-    return agg.select("id", "round", "delta", F.col("pos.x").alias("x"), F.col("pos.y").alias("y"))
+    agg = net.groupBy("id", "round").agg(F.sum("delta").alias("delta"),
+                                         F.max(cb.pack_position(F.col("x"), F.col("y"))).alias("pos"))
+    x, y = cb.unpack_position(F.col("pos"))
+    return agg.select("id", "round", "delta", x.alias("x"), y.alias("y"))
 
 
 def start_combat_stream(spark: SparkSession, landing: str, creatures: DataFrame, out: str, checkpoint: str,

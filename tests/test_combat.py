@@ -85,3 +85,13 @@ def test_replay_equals_batch_by_batch(spark):
                 assert replay[(key, rnd)] == value
         cur = step.join(state.select("id", "encounter_id", "max_hp", "dead"), "id").select(
             "id", "encounter_id", "hp", "max_hp", (~F.col("active")).alias("dead"), "x", "y")
+
+
+def test_packed_positions_keep_pair_order(spark):
+    pairs = [(-5, 7), (-5, -2**31), (0, 0), (0, 2**31 - 1), (3, -1), (2**31 - 1, 2**31 - 1), (-2**31, 5)]
+    df = spark.createDataFrame(pairs, "x int, y int")
+    packed = df.select("x", "y", cb.pack_position(F.col("x"), F.col("y")).alias("p"))
+    x, y = cb.unpack_position(F.col("p"))
+    rows = packed.select("x", "y", "p", x.alias("ux"), y.alias("uy")).collect()
+    assert all((r.ux, r.uy) == (r.x, r.y) for r in rows)
+    assert [(r.x, r.y) for r in sorted(rows, key=lambda r: r.p)] == sorted(pairs)
