@@ -277,3 +277,55 @@ SELECT c.encounter_id, count(*) AS creatures,
 FROM creatures c JOIN ({COMBAT_FINAL_STATE_SQL}) f ON f.id = c.creature_id
 GROUP BY c.encounter_id
 """
+
+
+def _living_positions(spark: SparkSession, base: str) -> DataFrame:
+    return (_creatures(spark, base).where(~F.col("dead"))
+            .select(F.col("creature_id").alias("id"), "encounter_id", "faction", "x", "y", "melee_touch",
+                    "melee_range", "ranged_range"))
+
+
+def _rival(L, R):
+    return L("faction") != R("faction")
+
+
+def nearest_rivals(spark: SparkSession, base: str) -> DataFrame:
+    """Each living creature's k nearest living creatures of another faction in its encounter.
+
+    Found on the grid with a cell join (no stance vectors needed); k is the
+    creature's number of melee attacks, ties go to the smaller id.
+    """
+    from lorekeep.operators.spatial import knn_join
+    living = _living_positions(spark, base)
+    return knn_join(living, living, F.size("melee_touch"), group=["encounter_id"], condition=_rival)
+
+
+NEAREST_RIVALS_SQL = """
+WITH a AS (SELECT * FROM creatures WHERE NOT dead),
+p AS (SELECT x.creature_id AS id, y.creature_id AS neighbour_id,
+             (greatest(abs(x.x - y.x), abs(x.y - y.y)) + least(abs(x.x - y.x), abs(x.y - y.y)) // 2)::BIGINT AS distance,
+             len(x.melee_touch) AS k
+      FROM a x JOIN a y ON x.encounter_id = y.encounter_id AND x.faction <> y.faction)
+SELECT id, neighbour_id, distance, rank FROM (
+  SELECT id, neighbour_id, distance, k,
+         CAST(row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id) AS INTEGER) AS rank FROM p)
+WHERE rank <= k
+"""
+
+
+def rivals_in_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Living creatures of another faction within melee ('near') or ranged ('far') reach."""
+    from lorekeep.operators.spatial import distance_band_join
+    living = _living_positions(spark, base)
+    return distance_band_join(living, living, "melee_range", "ranged_range", group=["encounter_id"],
+                              condition=_rival)
+
+
+RIVALS_IN_REACH_SQL = """
+WITH a AS (SELECT * FROM creatures WHERE NOT dead),
+p AS (SELECT x.creature_id AS id, y.creature_id AS neighbour_id, x.melee_range, x.ranged_range,
+             (greatest(abs(x.x - y.x), abs(x.y - y.y)) + least(abs(x.x - y.x), abs(x.y - y.y)) // 2)::BIGINT AS distance
+      FROM a x JOIN a y ON x.encounter_id = y.encounter_id AND x.faction <> y.faction)
+SELECT id, neighbour_id, distance, CASE WHEN distance <= melee_range THEN 'near' ELSE 'far' END AS band
+FROM p WHERE distance <= melee_range OR (distance > melee_range AND distance < ranged_range)
+"""
