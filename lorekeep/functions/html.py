@@ -374,7 +374,9 @@ def parse_pages(html: Column, url: Column, parts: Iterable[str] = ALL_PARTS, ter
                 cols[p].append(None if page is None else page[p])
         return pd.DataFrame(cols)
 
-    return _parse(html, url)
+    # Marked non-deterministic so the optimizer never copies the call into a
+    # filter and a projection: each page is parsed exactly once.
+    return _parse.asNondeterministic()(html, url)
 
 
 # The parser travels with the UDF, so Python workers need not have this

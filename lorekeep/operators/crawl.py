@@ -48,8 +48,23 @@ def with_path_prefix(df: DataFrame, prefix: str, url_col: str = "url") -> DataFr
     return df.where(F.coalesce(path_of(F.col(url_col)).startswith(prefix), F.lit(False)))
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A large crawl already arrives in many scan partitions and is left as it
+    is; only an input with fewer partitions than the cluster has cores is
+    hash-distributed by page id first, so a small table does not parse on a
+    single core.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores and "page_id" in pages.columns:
+        return pages.repartition(cores, "page_id")
+    return pages
+
+
 def parsed(pages: DataFrame, parts: Iterable[str] = ALL_PARTS, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
     """``keep`` columns plus a ``p`` struct of parse results, one parse per row."""
+    pages = spread_for_parsing(pages)
     return pages.select(*keep, parse_pages(F.col("html"), F.col("url"), parts).alias("p"))
 
 

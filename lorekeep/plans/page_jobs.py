@@ -199,9 +199,10 @@ def crawled_link_pagerank(spark: SparkSession, base: str) -> DataFrame:
     keep = (F.col("scope") == "all") & F.coalesce(scheme.isin("http", "https") & (host == SITE_HOST), F.lit(False))
     targets = links.where(keep).select(F.col("url").alias("src"), dst.alias("dst"))
     out_degree = targets.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    edges = targets.join(out_degree, "src")
-    sources = latest.select(F.col("url").alias("id"))
     out = output_dir(spark, "crawled_link_pagerank", base)
+    # The recovered graph is stored once, so the rounds never re-read or re-parse pages.
+    edges = save_table(targets.join(out_degree, "src"), f"{out}/edges")
+    sources = save_table(latest.select(F.col("url").alias("id")), f"{out}/sources")
     ranks = g.pagerank(edges, sources, f"{out}/rounds", iterations=20)
     return save_table(ranks, f"{out}/ranks")
 
@@ -212,7 +213,7 @@ def catalog_merge_recrawl(spark: SparkSession, base: str) -> DataFrame:
     The merged catalog is committed as a new version of the table; readers
     see the previous or the new version, never a mix.
     """
-    updates = spell_records(spark, base).where(F.col("status") != "rejected")
+    updates = spell_pages_to_catalog(spark, base)
     catalog = read_table(spark, base, "spell_catalog")
     kept = catalog.join(updates.select(F.col("url").alias("source_url")), "source_url", "left_anti")
     merged = kept.select("name", "levels", "components", "SR", "source_url", F.lit("catalog").alias("origin")).unionByName(
