@@ -246,7 +246,8 @@ def hop_counts(edges: DataFrame, start: str, state_dir: str, max_rounds: int = 1
 
 def in_link_counts(edges: DataFrame) -> DataFrame:
     """``(url, in_links)``: link elements pointing at each page (partial then final count)."""
-    return edges.groupBy(F.col("dst").alias("url")).agg(F.count(F.lit(1)).alias("in_links"))
+    return (edges.where(F.col("dst").isNotNull())
+            .groupBy(F.col("dst").alias("url")).agg(F.count(F.lit(1)).alias("in_links")))
 
 
 def top_ranked(df: DataFrame, value: str, key: str, k: int, rank_col: str = "rank") -> DataFrame:
