@@ -257,10 +257,9 @@ class PageParser(HTMLParser):
                 raw = self.get_starttag_text() or ""
                 self.pieces.append(self.html[here:here + len(raw)])
             return
+        # A self-closing flag on a non-void element ("<div/>") is ignored in
+        # HTML: the element stays open.
         self._push(el)
-        if self_closing and tag not in VOID:
-            # "<div/>" is a start tag in HTML; the element stays open.
-            pass
 
     def _ensure_row(self, here: int) -> None:
         cur = self._current()

@@ -95,3 +95,9 @@ def validate_record(first: Column, level: Column, components: Column) -> tuple[C
               .when(components.isNull(), "no components label")
               .when(components == "", "empty components"))
     return status, reason
+
+
+def validate_records(df, first: str = "first", level: str = "level", components: str = "components"):
+    """``df`` with ``status`` and ``reason`` columns from its heading and field texts."""
+    status, reason = validate_record(F.col(first), F.col(level), F.col(components))
+    return df.withColumn("status", status).withColumn("reason", reason)

@@ -127,3 +127,30 @@ def tagged_records(parsed_pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``(*keep, name, spells)``: heading nodes and link terms; never null."""
     return parsed_pages.select(*keep, F.coalesce("p.headings", F.array().cast("array<string>")).alias("name"),
                                F.coalesce("p.terms", F.array().cast("array<string>")).alias("spells"))
+
+
+def extract_links(pages: DataFrame, scope: str | None = None) -> DataFrame:
+    """``(page_id, url, scope, pos, href, target)`` of every page, optionally one scope only."""
+    links = page_links(parsed(pages, ["links"]), keep=("page_id", "url"))
+    return links if scope is None else links.where(F.col("scope") == scope)
+
+
+def extract_headings(pages: DataFrame) -> DataFrame:
+    """``(page_id, url, first, nodes)``: text nodes under the h1 headings."""
+    p = parsed(pages, ["headings"])
+    return p.select("page_id", "url", F.try_element_at("p.headings", F.lit(1)).alias("first"),
+                    F.col("p.headings").alias("nodes"))
+
+
+def extract_terms(pages: DataFrame, css_class: str = "spell") -> DataFrame:
+    """``(page_id, url, terms)``: distinct texts of links carrying a class token, sorted."""
+    p = spread_for_parsing(pages).select(
+        "page_id", "url", parse_pages(F.col("html"), F.col("url"), ["terms"], term_class=css_class).alias("p"))
+    return p.select("page_id", "url", F.col("p.terms").alias("terms"))
+
+
+def extract_block(pages: DataFrame, css_class: str = "article-content") -> DataFrame:
+    """``(page_id, url, markup)``: child-element markup of the first div with a class token."""
+    p = spread_for_parsing(pages).select(
+        "page_id", "url", parse_pages(F.col("html"), F.col("url"), ["markup"], container_class=css_class).alias("p"))
+    return p.select("page_id", "url", F.col("p.markup").alias("markup"))

@@ -58,6 +58,12 @@ def pair_distances(edges: DataFrame, creatures: DataFrame, extra: Sequence[str]
                     *[F.col(c) for c in extra])
 
 
+def related_pairs(creatures: DataFrame, relations: DataFrame, kind: int = OPPOSED,
+                  extra: Sequence[str] = ()) -> DataFrame:
+    """``(src, dst, distance)`` for living pairs joined through typed relation edges of ``kind``."""
+    return pair_distances(relations.where(F.col("kind") == kind), creatures, extra)
+
+
 def top_k_per_key(df: DataFrame, key: str, order: Sequence[Column], k: Column | int,
                   rank_col: str = "rank") -> DataFrame:
     """The ``k`` first rows per key in ``order``; ``k`` may be a column."""

@@ -163,8 +163,7 @@ WHERE i.kind IN (1, 2)
 
 
 def _opposed(spark: SparkSession, base: str, extra=()) -> DataFrame:
-    edges = _stance(spark, base).where(F.col("kind") == st.OPPOSED)
-    return st.pair_distances(edges, _creatures(spark, base), extra)
+    return st.related_pairs(_creatures(spark, base), _stance(spark, base), st.OPPOSED, extra)
 
 
 def opposed_pair_distances(spark: SparkSession, base: str) -> DataFrame:

@@ -55,7 +55,8 @@ def _successful_parsed(spark: SparkSession, base: str, parts, spider: str | None
 
 def page_links(spark: SparkSession, base: str) -> DataFrame:
     """Links of every stored page in the list, article and all scopes."""
-    return cr.page_links(_successful_parsed(spark, base, ["links"]))
+    links = cr.extract_links(cr.successful(_pages(spark, base)))
+    return links.dropDuplicates(["page_id", "scope", "pos"]).select("page_id", "scope", "pos", "href", "target")
 
 
 def _seed_links(spark: SparkSession, base: str) -> DataFrame:
@@ -94,15 +95,13 @@ def dead_links(spark: SparkSession, base: str) -> DataFrame:
 
 def page_headings(spark: SparkSession, base: str) -> DataFrame:
     """Text nodes under the h1 headings of every stored page."""
-    p = _successful_parsed(spark, base, ["headings"])
-    return p.select("page_id", "url", F.try_element_at("p.headings", F.lit(1)).alias("first"),
-                    F.col("p.headings").alias("nodes"))
+    return cr.distinct_pages(cr.extract_headings(cr.successful(_pages(spark, base))))
 
 
 def page_spell_terms(spark: SparkSession, base: str) -> DataFrame:
     """Distinct texts of the spell-class links of every monster page."""
-    p = _successful_parsed(spark, base, ["terms"], spider="monster")
-    return p.select("page_id", "url", F.col("p.terms").alias("terms"))
+    monsters = cr.successful(_pages(spark, base)).where(F.col("spider") == "monster")
+    return cr.distinct_pages(cr.extract_terms(monsters, "spell"))
 
 
 def _spell_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -112,8 +111,8 @@ def _spell_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def article_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Markup of the article container's child elements of every spell page."""
-    p = _successful_parsed(spark, base, ["markup"], spider="spell")
-    return p.select("page_id", F.col("p.markup").alias("markup"))
+    spells = cr.successful(_pages(spark, base)).where(F.col("spider") == "spell")
+    return cr.distinct_pages(cr.extract_block(spells, "article-content")).select("page_id", "markup")
 
 
 def article_clean_text(spark: SparkSession, base: str) -> DataFrame:

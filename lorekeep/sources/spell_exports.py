@@ -113,6 +113,11 @@ def flatten_schema(schema: T.StructType, prefix: str = "") -> list[tuple[str, st
     return out
 
 
+def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``(path, type)`` rows for the leaf fields of a DataFrame's schema."""
+    return spark.createDataFrame(flatten_schema(df.schema), "path string, type string")
+
+
 def inferred_schema_report(spark: SparkSession, record_texts: DataFrame, scratch: str) -> DataFrame:
     """Infer the schema JSON readers would give the record texts; one row per leaf path.
 
