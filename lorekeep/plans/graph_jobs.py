@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lorekeep.operators import graph as g
 from lorekeep.session import output_dir
-from lorekeep.sources.storage import save_table
-from lorekeep.sources.tables import read_table
+from lorekeep.sources.storage import fingerprint, save_table
+from lorekeep.sources.tables import read_table, table_path
 
 HOME_PAGE = "https://www.grimoire.test/"
 
@@ -69,7 +69,8 @@ FROM (SELECT src AS id FROM link_lists) s FULL OUTER JOIN ({INCOMING_RANK_TOTALS
 
 
 def _rounds_dir(spark: SparkSession, base: str, job: str) -> str:
-    return output_dir(spark, job, base) + "/rounds"
+    """Saved rounds of one run over the current contents of the link table."""
+    return output_dir(spark, job, base) + "/rounds-" + fingerprint(spark, table_path(base, "link_lists"))
 
 
 def link_pagerank(spark: SparkSession, base: str) -> DataFrame:

@@ -16,8 +16,8 @@ from lorekeep.operators import crawl as cr
 from lorekeep.operators import graph as g
 from lorekeep.operators import index as ix
 from lorekeep.session import output_dir
-from lorekeep.sources.storage import commit_version, read_versioned, save_table
-from lorekeep.sources.tables import read_table
+from lorekeep.sources.storage import commit_version, fingerprint, is_committed, read_versioned, save_table
+from lorekeep.sources.tables import read_table, table_path
 
 SITE_HOST = "www.grimoire.test"
 SPELL_LIST_PATH = "/magic/spell-lists/"
@@ -199,10 +199,14 @@ def crawled_link_pagerank(spark: SparkSession, base: str) -> DataFrame:
     targets = links.where(keep).select(F.col("url").alias("src"), dst.alias("dst"))
     out_degree = targets.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     out = output_dir(spark, "crawled_link_pagerank", base)
+    run = f"{out}/run-" + fingerprint(spark, table_path(base, "crawled_pages"))
     # The recovered graph is stored once, so the rounds never re-read or re-parse pages.
-    edges = save_table(targets.join(out_degree, "src"), f"{out}/edges")
-    sources = save_table(latest.select(F.col("url").alias("id")), f"{out}/sources")
-    ranks = g.pagerank(edges, sources, f"{out}/rounds", iterations=20)
+    if is_committed(spark, f"{run}/edges") and is_committed(spark, f"{run}/sources"):
+        edges, sources = spark.read.parquet(f"{run}/edges"), spark.read.parquet(f"{run}/sources")
+    else:
+        edges = save_table(targets.join(out_degree, "src"), f"{run}/edges")
+        sources = save_table(latest.select(F.col("url").alias("id")), f"{run}/sources")
+    ranks = g.pagerank(edges, sources, f"{run}/rounds", iterations=20)
     return save_table(ranks, f"{out}/ranks")
 
 

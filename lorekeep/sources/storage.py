@@ -17,6 +17,29 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Saved iteration state is keyed by it, so replacing an input in place
+    starts a fresh run instead of resuming rounds computed from old data.
+    """
+    import hashlib
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        if not fs.exists(jpath):
+            digest.update(f"{path}:missing".encode())
+            continue
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

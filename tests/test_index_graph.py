@@ -123,3 +123,14 @@ def test_link_pagerank_matches_python_loop(spark, sf001):
     assert [r.id for r in top] == [k for k, _ in want]
     stable = dict(gj.pagerank_until_stable(spark, sf001).collect())
     assert set(stable) == set(rank)
+
+
+def test_replaced_input_starts_fresh_rounds(spark, tmp_path):
+    base = str(tmp_path)
+    first = spark.createDataFrame([("A", ["B"]), ("B", ["A"])], "src string, neighbours array<string>")
+    first.write.parquet(f"{base}/link_lists.parquet")
+    before = dict(gj.link_pagerank(spark, base).collect())
+    second = spark.createDataFrame([("A", ["B"]), ("B", [])], "src string, neighbours array<string>")
+    second.write.mode("overwrite").parquet(f"{base}/link_lists.parquet")
+    after = dict(gj.link_pagerank(spark, base).collect())
+    assert before["A"] == pytest.approx(1.0) and after["A"] == pytest.approx(0.15)
