@@ -23,9 +23,12 @@ after it (exploding links, filtering, joining) is ordinary Spark work.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
+from html.entities import html5 as NAMED_REFERENCES
+from html.parser import HTMLParser, attrfind_tolerant, tagfind_tolerant
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -81,6 +84,55 @@ def _attr(attrs, name):
     return None
 
 
+_CHAR_REF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)")
+
+
+def _attribute_reference(match: re.Match) -> str:
+    ref = match.group(1)
+    if ref[0] == "#" or ref in NAMED_REFERENCES:
+        return unescape(match.group(0))
+    for end in range(len(ref) - 1, 0, -1):
+        name = ref[:end]
+        if name in NAMED_REFERENCES:
+            following = ref[end]
+            # In attribute values a reference without ';' followed by '=' or
+            # an alphanumeric is left as written.
+            if following == "=" or following.isalnum():
+                return match.group(0)
+            return NAMED_REFERENCES[name] + ref[end:]
+    return match.group(0)
+
+
+def unescape_attribute(value: str) -> str:
+    """Decode character references in an attribute value as HTML5 does."""
+    if "&" not in value:
+        return value
+    return _CHAR_REF.sub(_attribute_reference, value)
+
+
+def raw_attributes(start_tag: str) -> list[tuple[str, str | None]]:
+    """Attributes of a start tag's source text, decoded by the attribute rules."""
+    match = tagfind_tolerant.match(start_tag, 1)
+    if match is None:
+        return []
+    out = []
+    pos = match.end()
+    while pos < len(start_tag):
+        m = attrfind_tolerant.match(start_tag, pos)
+        if not m or m.end() == pos:
+            break
+        name, rest, value = m.group(1, 2, 3)
+        if not rest:
+            value = None
+        elif value[:1] in ("'", '"') and value[:1] == value[-1:]:
+            value = value[1:-1]
+        if value:
+            value = unescape_attribute(value)
+        out.append((name.lower(), value))
+        pos = m.end()
+    return out
+
+
 def _norm(text: str) -> str:
     return text.replace("\r\n", "\n").replace("\r", "\n")
 
@@ -224,7 +276,7 @@ class PageParser(HTMLParser):
                 self._pop_until(SECTIONS, here)
         el = _El(tag, _classes(attrs), here)
         if tag == "a":
-            href = _attr(attrs, "href")
+            href = _attr(raw_attributes(self.get_starttag_text() or ""), "href")
             if href is not None:
                 href = _norm(href)
                 parent = self.stack[-1] if self.stack else None

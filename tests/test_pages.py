@@ -163,3 +163,12 @@ def test_records_round_trip_through_pages(spark, tmp_path):
     assert got[url + "d/"].components == ["F"] and got[url + "d/"].SR == "no"
     flagship = {r.url for r in pj.pages_to_castable_spells(spark, base).collect()}
     assert flagship == {url + "a/"}
+
+
+def test_attribute_references_follow_html5_rules():
+    html = ('<a href="/x?a=1&notify=2&amp;b=3&copy;&copy=4&lt5">t &notify</a><a href="/w?&lt;x&gt">w</a>'
+            "<a href='/y?q=&quot;z&quot;'>u</a><a href=/z#top>v</a>")
+    page = parse_page(html, "https://www.grimoire.test/list/")
+    hrefs = [link["href"] for link in page["links"] if link["scope"] == "all"]
+    assert hrefs == ["/x?a=1&notify=2&b=3©&copy=4&lt5", "/w?<x>", '/y?q="z"', "/z#top"]
+    assert [link["target"] for link in page["links"]][-1] == "https://www.grimoire.test/z#top"
