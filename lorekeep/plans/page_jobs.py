@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.functions import markup as mk
 from lorekeep.functions.text import cut_fragment
 from lorekeep.operators import catalog as cat
 from lorekeep.operators import crawl as cr
@@ -127,14 +128,12 @@ def spell_labelled_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def spell_level_maps(spark: SparkSession, base: str) -> DataFrame:
     """Class -> level maps of every spell page."""
-    from lorekeep.functions.markup import parse_levels
-    return _spell_fields(spark, base).select("page_id", parse_levels(F.col("level")).alias("levels"))
+    return _spell_fields(spark, base).select("page_id", mk.parse_levels(F.col("level")).alias("levels"))
 
 
 def spell_component_codes(spark: SparkSession, base: str) -> DataFrame:
     """Component codes of every spell page."""
-    from lorekeep.functions.markup import parse_codes
-    return _spell_fields(spark, base).select("page_id", parse_codes(F.col("components")).alias("codes"))
+    return _spell_fields(spark, base).select("page_id", mk.parse_codes(F.col("components")).alias("codes"))
 
 
 def spell_record_validation(spark: SparkSession, base: str) -> DataFrame:

@@ -80,9 +80,22 @@ def record_lines(lines: DataFrame) -> DataFrame:
             .select("file", "line_no", "line", text.alias("record_text")))
 
 
+def single_object(text: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """True when the text is exactly one JSON object (whitespace aside).
+
+    The JSON reader stops after the first complete value, so a line such as
+    ``{"a": 1} junk`` or ``{...},{...}`` would otherwise pass; wrapped in
+    brackets it must parse as an array holding exactly one object.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(wrapped) == 1) & F.get(wrapped, 0).isNotNull(), F.lit(False))
+
+
 def _parsed_lines(lines: DataFrame) -> tuple[DataFrame, Column]:
     parsed = record_lines(lines).withColumn("_r", parse_record(F.col("record_text")))
-    bad = F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull()
+    bad = (F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull()
+           | ~single_object(F.col("record_text")))
     return parsed, bad
 
 

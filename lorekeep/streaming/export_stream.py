@@ -11,11 +11,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lorekeep.sources.spell_exports import RECORD_FIELDS, parse_export_lines
-from lorekeep.streaming.upsert_log import write_batch
-from pyspark.sql import types as T
+from lorekeep.streaming.upsert_log import read_log, write_batch
 
 RECORDS_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())]
                               + RECORD_FIELDS)
@@ -55,5 +55,4 @@ def start_export_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 def read_export_records(spark: SparkSession, out: str) -> DataFrame:
     """The ingested records: one row per (file, line_no)."""
-    from lorekeep.streaming.upsert_log import read_log
     return read_log(spark, f"{out}/records", RECORDS_SCHEMA).drop("batch_id")

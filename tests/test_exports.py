@@ -96,3 +96,15 @@ def test_array_layout_reads_like_lines(spark, tmp_path):
     lines = json_scan(spark, str(tmp_path / "b.jl"), RECORD_SCHEMA)
     assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, lines.collect()), key=str)
     assert [p for p, _ in flatten_schema(RECORD_SCHEMA)] == ["name", "levels", "components", "SR"]
+
+
+def test_only_whole_single_objects_are_records(spark):
+    # Made-up export lines, good and damaged.
+    lines = [("f.jl", 1, '{"name": "a", "components": ["V"]}'), ("f.jl", 2, '{"name": "c"} junk'),
+             ("f.jl", 3, '{"name":"h"}{"name":"i"}'), ("f.jl", 4, '{"name": "d"},'), ("f.jl", 5, "null"),
+             ("f.jl", 6, '{"name": "f", "components": "V"}'), ("f.jl", 7, " {} "), ("f.jl", 8, '{"name": "tr'),
+             ("f.jl", 9, "   "), ("f.jl", 10, '[{"name": "x"}]'), ("f.jl", 11, "{'name': 'q'}")]
+    from lorekeep.sources.spell_exports import parse_export_lines
+    parsed = parse_export_lines(spark.createDataFrame(lines, "file string, line_no bigint, line string"))
+    assert sorted(r.line_no for r in parsed.records.collect()) == [1, 7]
+    assert sorted(r.line_no for r in parsed.quarantine.collect()) == [2, 3, 4, 5, 6, 8, 10, 11]
