@@ -224,3 +224,41 @@ def catalog_merge_recrawl(spark: SparkSession, base: str) -> DataFrame:
     path = output_dir(spark, "catalog_merge_recrawl", base)
     commit_version(merged, path)
     return read_versioned(spark, path)
+
+
+def crawl_status_report(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch health per spider and site section (the first two path segments).
+
+    Per (spider, section): urls fetched, stored responses (distinct page ids),
+    urls with at least one status-200 response, and urls whose latest fetch
+    (greatest fetched_at, then page_id) did not return 200.  Only narrow
+    columns are read; page bodies never leave the scan.
+    """
+    pages = _pages(spark, base).select("page_id", "url", "spider", "fetched_at", "status")
+    section = F.regexp_extract(F.coalesce(cr.path_of(F.col("url")), F.lit("")), r"^(/[^/]*/[^/]*/?)", 1)
+    keyed = pages.withColumn("section", section).withColumn("ok", F.col("status") == 200)
+    per_url = keyed.groupBy("spider", "section", "url").agg(
+        F.count_distinct("page_id").alias("responses"),
+        F.max("ok").alias("any_ok"),
+        F.max_by("ok", F.struct("fetched_at", "page_id")).alias("latest_ok"))
+    return per_url.groupBy("spider", "section").agg(
+        F.count(F.lit(1)).alias("urls"),
+        F.sum("responses").alias("responses"),
+        F.count(F.when(F.col("any_ok"), 1)).alias("ok_urls"),
+        F.count(F.when(~F.col("latest_ok"), 1)).alias("latest_failed"))
+
+
+CRAWL_STATUS_REPORT_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT page_id, url, spider, fetched_at, status,
+         coalesce(regexp_extract(CASE WHEN url LIKE '%://%' THEN '/' || split_part(split_part(split_part(url, '://', 2), '?', 1), '#', 1) ELSE '' END,
+                                 '^/[^/]*(/[^/]*/[^/]*/?)', 1), '') AS section
+  FROM crawled_pages),
+u AS (
+  SELECT spider, section, url, count(DISTINCT page_id) AS responses, bool_or(status = 200) AS any_ok,
+         arg_max(status = 200, (fetched_at, page_id)) AS latest_ok
+  FROM p GROUP BY spider, section, url)
+SELECT spider, section, count(*) AS urls, sum(responses)::BIGINT AS responses,
+       count(*) FILTER (WHERE any_ok) AS ok_urls, count(*) FILTER (WHERE NOT latest_ok) AS latest_failed
+FROM u GROUP BY spider, section
+"""

@@ -172,3 +172,9 @@ def test_attribute_references_follow_html5_rules():
     hrefs = [link["href"] for link in page["links"] if link["scope"] == "all"]
     assert hrefs == ["/x?a=1&notify=2&b=3©&copy=4&lt5", "/w?<x>", '/y?q="z"', "/z#top"]
     assert [link["target"] for link in page["links"]][-1] == "https://www.grimoire.test/z#top"
+
+
+def test_crawl_status_report_matches_duckdb(spark, sf001, odd):
+    from tests.oracle import assert_same_bag, duckdb_rows
+    for base in (sf001, odd):
+        assert_same_bag(pj.crawl_status_report(spark, base), duckdb_rows(base, pj.CRAWL_STATUS_REPORT_SQL))
