@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.operators import catalog as cat
@@ -12,10 +13,17 @@ from lorekeep.sources.tables import read_table
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Parse export lines, store good records and quarantined lines, return the records."""
-    parsed = parse_export_lines(lines)
-    save_table(parsed.quarantine, f"{out}/quarantine")
-    return save_table(parsed.records, f"{out}/records")
+    """Parse export lines, store good records and quarantined lines, return the records.
+
+    The parsed lines are kept (memory, then disk) across the two writes so
+    each line is parsed once; a lost block is simply recomputed.
+    """
+    parsed = parse_export_lines(lines.persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        save_table(parsed.quarantine, f"{out}/quarantine")
+        return save_table(parsed.records, f"{out}/records")
+    finally:
+        lines.unpersist()
 
 
 def spell_export_ingest(spark: SparkSession, base: str) -> DataFrame:
