@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.operators import catalog as cat
 from lorekeep.session import output_dir, scratch_dir
-from lorekeep.sources.spell_exports import good_record_texts, inferred_schema_report, parse_export_lines
+from lorekeep.sources.spell_exports import (classify_export_lines, good_record_texts, inferred_schema_report,
+                                            parse_export_lines, split_classified)
 from lorekeep.sources.storage import save_table
 from lorekeep.sources.tables import read_table
 
@@ -18,12 +19,13 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame
     The parsed lines are kept (memory, then disk) across the two writes so
     each line is parsed once; a lost block is simply recomputed.
     """
-    parsed = parse_export_lines(lines.persist(StorageLevel.MEMORY_AND_DISK))
+    classified = classify_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        parsed = split_classified(classified)
         save_table(parsed.quarantine, f"{out}/quarantine")
         return save_table(parsed.records, f"{out}/records")
     finally:
-        lines.unpersist()
+        classified.unpersist()
 
 
 def spell_export_ingest(spark: SparkSession, base: str) -> DataFrame:

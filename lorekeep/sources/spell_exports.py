@@ -105,6 +105,20 @@ def good_record_texts(lines: DataFrame) -> DataFrame:
     return parsed.where(~bad).select("file", "line_no", "record_text")
 
 
+def classify_export_lines(lines: DataFrame) -> DataFrame:
+    """Record lines with their parse ``_r`` and a ``_good`` flag, for splitting later."""
+    parsed, bad = _parsed_lines(lines)
+    return parsed.withColumn("_good", ~bad)
+
+
+def split_classified(classified: DataFrame) -> ParsedExports:
+    """Records and quarantine from :func:`classify_export_lines` output."""
+    records = classified.where("_good").select(
+        "file", "line_no", *[F.col(f"_r.{f.name}").alias(f.name) for f in RECORD_FIELDS])
+    quarantine = classified.where(~F.col("_good")).select("file", "line_no", "line")
+    return ParsedExports(records, quarantine)
+
+
 def parse_export_lines(lines: DataFrame) -> ParsedExports:
     """Parse export lines into records with the declared schema, quarantining bad lines."""
     parsed, bad = _parsed_lines(lines)
