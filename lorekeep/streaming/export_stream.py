@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lorekeep.sources.spell_exports import RECORD_FIELDS, parse_export_lines
+from lorekeep.sources.spell_exports import RECORD_FIELDS, classify_export_lines, split_classified
 from lorekeep.streaming.upsert_log import read_log, write_batch
 
 RECORDS_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -44,9 +45,13 @@ def start_export_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     files = reader.load(landing).select("value", F.col("_metadata.file_path").alias("path"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_export_lines(file_lines(batch, landing))
-        write_batch(parsed.records, f"{out}/records", batch_id)
-        write_batch(parsed.quarantine, f"{out}/quarantine", batch_id)
+        classified = classify_export_lines(file_lines(batch, landing)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed = split_classified(classified)
+            write_batch(parsed.records, f"{out}/records", batch_id)
+            write_batch(parsed.quarantine, f"{out}/quarantine", batch_id)
+        finally:
+            classified.unpersist()
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
