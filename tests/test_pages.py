@@ -88,6 +88,7 @@ def test_clean_and_labelled_fields(spark):
                            '\n<b>Spell Resistance</b> yes')
     assert row.clean == '<p><b>Level</b> bard 1, \n <abbr>x</abbr></p>=\r\n<p><b>Level</b> cleric 3</p>' \
                         '<b>Component</b>: V<b>Components</b> S\n<b>Spell Resistance</b> yes'
+    assert row.flat.startswith("<p><b>Level</b> bard 1,  <abbr>x</abbr></p><p>")
     assert row.level == " cleric 3"
     assert row.components == " V"
     assert row.resistance is None and row.SR == "yes"

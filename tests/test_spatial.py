@@ -73,3 +73,13 @@ def test_small_case(spark):
     assert two == [(3, 1), (1, 3)]
     nine = [r.neighbour_id for r in sp.knn_join(probe, sites, 9, cell=1).orderBy("rank").collect()]
     assert nine == [3, 1, 2, 4]
+
+
+def test_band_small_case(spark):
+    sites = spark.createDataFrame([(1, 2, 2), (2, 3, 0), (3, 1, 1), (4, 5, 0)], "id bigint, x int, y int")
+    wide = spark.createDataFrame([(0, 0, 0, 1, 5)], "id bigint, x int, y int, near int, far int")
+    got = {r.neighbour_id: r.band for r in sp.distance_band_join(wide, sites, "near", "far").collect()}
+    assert got == {3: "near", 1: "far", 2: "far"}
+    near_only = spark.createDataFrame([(0, 0, 0, 3, 0)], "id bigint, x int, y int, near int, far int")
+    got = {r.neighbour_id: r.band for r in sp.distance_band_join(near_only, sites, "near", "far").collect()}
+    assert got == {1: "near", 2: "near", 3: "near"}
