@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -58,6 +59,27 @@ def link_weights(edges: DataFrame) -> DataFrame:
             .agg((F.count(F.lit(1)) / F.first("out_degree")).alias("w")))
 
 
+@contextmanager
+def fixed_partitioning(spark):
+    """Plan the rounds with a fixed partitioning instead of adaptive re-planning.
+
+    Every round joins the cached edge table, hash-partitioned on the source,
+    with ranks that come out of an aggregate hash-partitioned the same way.
+    Adaptive execution would coalesce the aggregate's partitions and so force
+    a re-shuffle (or a broadcast) of the ranks each round; with the
+    partitioning fixed the join needs no exchange and the partial aggregate
+    is the round's only shuffle.  Skew on link targets is absorbed by the
+    map-side partial aggregation.  The previous setting is restored.
+    """
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _prepare(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Cached round input ``(src, dst, w, dst_is_src)``, hash-partitioned on ``src``.
 
@@ -131,21 +153,25 @@ def pagerank_rounds(edges: DataFrame, sources: DataFrame, state_dir: str, iterat
     last = done[-1] if done else 0
     if last >= iterations:
         return
-    prepared = _prepare(edges, sources)
-    if last:
-        src_ranks = _sending(spark.read.parquet(round_path(state_dir, last)))
-    else:
-        src_ranks = sources.select(F.col("id").alias("src"), F.lit(start).alias("rank"))
-    try:
-        for r in range(last + 1, iterations + 1):
-            ranks = _round(prepared, src_ranks, base, damping)
-            if r % save_every == 0 or r == iterations:
-                ranks.write.mode("overwrite").parquet(round_path(state_dir, r))
-                ranks = spark.read.parquet(round_path(state_dir, r))
-                yield r, ranks
-            src_ranks = _sending(ranks)
-    finally:
-        prepared.unpersist()
+    saved = []
+    with fixed_partitioning(spark):
+        prepared = _prepare(edges, sources)
+        if last:
+            src_ranks = _sending(spark.read.parquet(round_path(state_dir, last)))
+        else:
+            src_ranks = sources.select(F.col("id").alias("src"), F.lit(start).alias("rank"))
+        try:
+            for r in range(last + 1, iterations + 1):
+                ranks = _round(prepared, src_ranks, base, damping)
+                if r % save_every == 0 or r == iterations:
+                    ranks.write.mode("overwrite").parquet(round_path(state_dir, r))
+                    ranks = spark.read.parquet(round_path(state_dir, r))
+                    saved.append(r)
+                src_ranks = _sending(ranks)
+        finally:
+            prepared.unpersist()
+    for r in saved:
+        yield r, spark.read.parquet(round_path(state_dir, r))
 
 
 def pagerank(edges: DataFrame, sources: DataFrame, state_dir: str, iterations: int = 20,
@@ -182,6 +208,12 @@ def pagerank_until_stable(edges: DataFrame, sources: DataFrame, tolerance: float
     tested pair of rounds is checkpointed to the session's checkpoint folder,
     which also cuts the lineage.  Returns ``(ranks, rounds, converged)``.
     """
+    spark = edges.sparkSession
+    with fixed_partitioning(spark):
+        return _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_every)
+
+
+def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_every):
     prepared = _prepare(edges, sources)
     src_ranks = sources.select(F.col("id").alias("src"), F.lit(START).alias("rank"))
     converged = False
