@@ -65,13 +65,14 @@ def distance_band_join(left: DataFrame, right: DataFrame, near: str, far: str, g
     """``(id, neighbour_id, distance, band)``: 'near' when d <= near, 'far' when near < d < far.
 
     ``near`` and ``far`` are per-row radius columns of ``left``.  The cell
-    side defaults to the largest radius (at least 1); each row probes only
-    the cells its own radius can reach.
+    side defaults to the 90th percentile of the radii (at least 1), so a few
+    very large radii do not coarsen the grid for everyone: each row probes
+    only the ``ceil(radius / cell)`` rings of cells its own radius can reach.
     """
     radius = F.greatest(F.col(near), F.col(far) - F.lit(1), F.lit(0))
     if cell is None:
-        biggest = left.select(F.max(radius).alias("r")).first()["r"]
-        cell = max(int(biggest or 0), 1)
+        typical = left.select(F.percentile_approx(radius, 0.9).alias("r")).first()["r"]
+        cell = max(int(typical or 0), 1)
     reach = F.greatest(F.ceil(radius / F.lit(cell)), F.lit(1))
     pairs = neighbourhood_pairs(left, right, cell, reach, group, condition, left_extra=[near, far])
     d = F.col("distance")
