@@ -97,3 +97,42 @@ def test_packed_positions_keep_pair_order(spark):
     rows = packed.select("x", "y", "p", x.alias("ux"), y.alias("uy")).collect()
     assert all((r.ux, r.uy) == (r.x, r.y) for r in rows)
     assert [(r.x, r.y) for r in sorted(rows, key=lambda r: r.p)] == sorted(pairs)
+
+
+def test_replay_equals_sequential_fold_on_random_logs(spark):
+    import random
+    rnd = random.Random(11)
+    creatures, events = [], []
+    log_id = 0
+    for cid in range(1, 121):
+        cap = rnd.randint(1, 60)
+        hp = rnd.randint(-10, cap + 15)  # may start above the cap or below 0
+        creatures.append((cid, cid % 4, hp, cap, rnd.random() < 0.2, rnd.randint(-5, 5), rnd.randint(-5, 5)))
+        for _ in range(rnd.randint(0, 25)):
+            log_id += 1
+            pos = (rnd.randint(-9, 9), rnd.randint(-9, 9)) if rnd.random() < 0.3 else (None, None)
+            row = (log_id, cid, rnd.randint(1, 8), rnd.randint(-30, 25), *pos)
+            events.append(row)
+            if rnd.random() < 0.1:
+                events.append(row)  # a redelivered copy
+    state = spark.createDataFrame(creatures, STATE_DDL)
+    log = spark.createDataFrame(events, "log_id bigint, target_id bigint, round int, delta bigint, x int, y int")
+    net = cb.combine_deltas(cb.dedup_log(log, columns=cb.NET_INPUT))
+    got = {(r.id, r.round): (r.hp, r.active, r.x, r.y) for r in cb.replay_deltas(state, net).collect()}
+    final = {r.id: (r.hp, r.active, r.x, r.y, r.rounds) for r in
+             cb.final_state(state, cb.replay_deltas(state, net)).collect()}
+    unique = {e[0]: e for e in events}.values()
+    want, want_final = {}, {}
+    for cid, _, hp, cap, dead, x, y in creatures:
+        rounds = sorted({e[2] for e in unique if e[1] == cid})
+        cur, px, py = hp, x, y
+        for rd in rounds:
+            evs = [e for e in unique if e[1] == cid and e[2] == rd]
+            cur = min(cur + sum(e[3] for e in evs), cap)
+            spots = [(e[4], e[5]) for e in evs if e[4] is not None]
+            if spots:
+                px, py = max(spots)
+            want[(cid, rd)] = (cur, cur >= 0, px, py)
+        want_final[cid] = (cur, cur >= 0 if rounds else not dead, px, py, len(rounds))
+    assert got == want
+    assert final == want_final
