@@ -114,11 +114,6 @@ def _sending(ranks: DataFrame) -> DataFrame:
     return ranks.where("is_src").select(F.col("id").alias("src"), "rank")
 
 
-def start_ranks(sources: DataFrame, start: float = START) -> DataFrame:
-    return sources.select("id", F.lit(True).alias("is_src"), F.lit(None).cast("double").alias("total"),
-                          F.lit(start).alias("rank"))
-
-
 _ROUND = re.compile(r"^round=(\d+)$")
 
 

@@ -36,12 +36,6 @@ def build_session(master: str | None = None, app_name: str = "lorekeep", conf: d
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when none is set."""
     path = spark.sparkContext.getCheckpointDir()
