@@ -196,7 +196,7 @@ def pagerank_until_stable(edges: DataFrame, sources: DataFrame, tolerance: float
                           check_every: int = 5) -> tuple[DataFrame, int, bool]:
     """Iterate until the largest relative change of any rank is below ``tolerance``.
 
-    The rounds contract towards the fixed point with factor at most
+    Each round shrinks the distance to the fixed point by a factor of at most
     ``damping``, so once successive rounds differ by at most ``tolerance``
     (relative) the remaining distance is within ``tolerance * damping / (1 -
     damping)``.  Convergence is tested every ``check_every`` rounds; each

@@ -32,6 +32,7 @@ CATALOG_DDL = "name string, levels map<string,string>, components array<string>,
 
 
 def small_catalog(spark):
+    # Spell records made up for the test.
     rows = [
         ("Ash", {"sorcerer/wizard": "0"}, ["V"], "no"),
         ("Birch", {"sorcerer / wizard": "4"}, ["F"], "yes"),

@@ -36,6 +36,7 @@ def test_job_matches_duckdb(spark, sf001, odd, job, sql):
 
 
 def tagged(spark):
+    # Monster records made up for the test.
     rows = [(["Dire Rat"], ["heal", "blur"], "u1"), (["Rat"], ["heal", "cure light wounds"], "u2"),
             (["Owl", "Elder"], ["cure poison"], "u3"), (["Moth"], ["Heal"], "u4"), (["Slug"], [], "u5"),
             (None, ["heal"], "u6")]

@@ -12,6 +12,7 @@ from lorekeep.functions.html import parse_page
 from lorekeep.operators import crawl as cr
 from lorekeep.plans import page_jobs as pj
 
+# A spell page made up for the test, in the wiki's layout.
 AMBER = (
     '<h1>Amber <i>Signal</i></h1>\n'
     '<div class="wide article-content">\n'
