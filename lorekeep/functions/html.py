@@ -410,7 +410,8 @@ def parse_pages(html: Column, url: Column, parts: Iterable[str] = ALL_PARTS, ter
                 container_class: str = "article-content") -> Column:
     """A struct column with the requested parts of each page, one parse per row.
 
-    Null html gives a null struct.  Only the requested parts cross back from
+    Null html gives null parts, and so does a body the parser cannot handle
+    (the row itself is kept).  Only the requested parts cross back from
     the Python worker.
     """
     parts = tuple(parts)
@@ -420,7 +421,10 @@ def parse_pages(html: Column, url: Column, parts: Iterable[str] = ALL_PARTS, ter
     def _parse(htmls: pd.Series, urls: pd.Series) -> pd.DataFrame:
         cols = {p: [] for p in parts}
         for h, u in zip(htmls, urls):
-            page = parse_page(h, u, term_class, container_class) if isinstance(h, str) else None
+            try:
+                page = parse_page(h, u, term_class, container_class) if isinstance(h, str) else None
+            except Exception:  # one unparseable body must not fail the whole job
+                page = None
             for p in parts:
                 cols[p].append(None if page is None else page[p])
         return pd.DataFrame(cols)

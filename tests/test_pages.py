@@ -180,3 +180,17 @@ def test_crawl_status_report_matches_duckdb(spark, sf001, odd):
     from tests.oracle import assert_same_bag, duckdb_rows
     for base in (sf001, odd):
         assert_same_bag(pj.crawl_status_report(spark, base), duckdb_rows(base, pj.CRAWL_STATUS_REPORT_SQL))
+
+
+def test_parser_survives_tag_soup():
+    import random
+    pieces = ['<a href="/x">', "</a>", '<td class="text">', "</td>", "<tr>", "</tr>", "<table>", "</table>",
+              "<tbody>", "<article>", "</article>", "<h1>", "</h1>", "<p>", "</p>",
+              '<div class="article-content">', "</div>", "<b>Level</b>", "text ", "&amp;", "&#99999999;", "<br/>",
+              "<!--", "<![CDATA[x]]>", "<script>a < b</script>", "<", ">", "</", '"', "\r\n", "=\r\n",
+              '<a class="spell" href="http://[bad">', "<li>", "</body>", "\x00", "é", '<A HREF="/Y">']
+    rnd = random.Random(3)
+    for _ in range(2000):
+        html = "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 40)))
+        page = parse_page(html, "https://www.grimoire.test/a/b/")
+        assert all(link["pos"] >= 1 for link in page["links"])
