@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lorekeep.operators import combat as cb
-from lorekeep.streaming.upsert_log import key_bucket, latest_per_key, read_log, use_rocksdb_state, write_batch
+from lorekeep.streaming.upsert_log import (COMPACT_EVERY, compact_latest, key_bucket, latest_per_key, read_log,
+                                          use_rocksdb_state, write_batch)
 
 LOG_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("encounter_id", T.LongType()),
@@ -61,6 +62,8 @@ def start_combat_stream(spark: SparkSession, landing: str, creatures: DataFrame,
         state = start.join(touched, "id", "left_semi")
         final = cb.final_state(state, cb.replay_deltas(state, net_all)).where(F.col("rounds") > 0)
         write_batch(final, f"{out}/state", batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact_latest(spark, f"{out}/state", STATE_SCHEMA, ["id"], [F.col("batch_id")], batch_id)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

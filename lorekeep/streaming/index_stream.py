@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lorekeep.operators import index as ix
-from lorekeep.streaming.upsert_log import key_bucket, latest_per_key, read_log, write_batch
+from lorekeep.streaming.upsert_log import (COMPACT_EVERY, compact_latest, key_bucket, latest_per_key, read_log,
+                                          write_batch)
 
 TAGS_SCHEMA = T.StructType([T.StructField("name", T.ArrayType(T.StringType())),
                             T.StructField("spells", T.ArrayType(T.StringType())),
@@ -42,6 +43,8 @@ def start_index_stream(spark: SparkSession, landing: str, out: str, checkpoint:
         postings = read_log(spark, f"{out}/postings", POSTINGS_SCHEMA).where(F.col("bucket").isin(buckets))
         entries = ix.inverted_index(postings.join(touched, "term", "left_semi").select("term", "name"))
         write_batch(entries, f"{out}/index", batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact_latest(spark, f"{out}/index", INDEX_SCHEMA, ["term"], [F.col("batch_id")], batch_id)
 
     writer = tags.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

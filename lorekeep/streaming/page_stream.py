@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lorekeep.operators import crawl as cr
-from lorekeep.streaming.upsert_log import latest_per_key, read_log, write_batch
+from lorekeep.streaming.upsert_log import COMPACT_EVERY, compact_latest, latest_per_key, read_log, write_batch
 
 PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -41,6 +41,9 @@ def start_page_records_stream(spark: SparkSession, landing: str, out: str, check
         fields = cr.article_fields(cr.distinct_pages(parsed), ["url", "page_id", "fetched_at"])
         records = cr.catalog_records(fields, ["url", "page_id", "fetched_at"])
         write_batch(records.select(*[f.name for f in RECORD_SCHEMA.fields]), f"{out}/records", batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact_latest(spark, f"{out}/records", RECORD_SCHEMA, ["url"],
+                           [F.col("fetched_at"), F.col("page_id")], batch_id)
 
     writer = spells.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

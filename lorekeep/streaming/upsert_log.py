@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lorekeep.sources.storage import list_children
+from lorekeep.sources.storage import is_committed, list_children
 
 BATCH_COL = "batch_id"
 
 
 BUCKETS = 16
+# Latest-row logs are compacted after every this many micro-batches.
+COMPACT_EVERY = 10
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,16 +42,49 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+SNAPSHOT_DIR = "_snapshot"
+
+
+def _committed_snapshots(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for name in list_children(spark, f"{root}/{SNAPSHOT_DIR}"):
+        if name.startswith("upto=") and is_committed(spark, f"{root}/{SNAPSHOT_DIR}/{name}"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every logged row with its ``batch_id``; empty when nothing was logged yet.
 
     ``schema`` lists the data columns and any partition columns below the
-    batch folders (such as ``bucket``); ``batch_id`` is added.
+    batch folders (such as ``bucket``); ``batch_id`` is added.  When the log
+    has a compacted snapshot, it stands in for every batch up to its own id.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
     if not any(name.startswith(f"{BATCH_COL}=") for name in list_children(spark, root)):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    rows = spark.read.schema(full).option("basePath", root).parquet(root)
+    snapshots = _committed_snapshots(spark, root)
+    if not snapshots:
+        return rows
+    upto = snapshots[-1]
+    snapshot = spark.read.schema(full).parquet(f"{root}/{SNAPSHOT_DIR}/upto={upto}")
+    return snapshot.unionByName(rows.where(F.col(BATCH_COL) > upto))
+
+
+def compact_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                   order: Sequence[Column], upto: int) -> None:
+    """Write the winning row per key of all batches up to ``upto`` as a snapshot.
+
+    Only for logs read as the latest row per key: the snapshot keeps each
+    key's winner with its ordering columns, so snapshot plus later batches
+    give the same answer as the whole log, while readers scan far less.
+    Rewriting the same snapshot after a replayed batch gives the same files.
+    """
+    log = read_log(spark, root, schema).where(F.col(BATCH_COL) <= upto)
+    columns = [f.name for f in schema.fields if f.name not in keys] + [BATCH_COL]
+    winners = latest_per_key(log, keys, order, columns)
+    winners.write.mode("overwrite").parquet(f"{root}/{SNAPSHOT_DIR}/upto={upto}")
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
