@@ -14,8 +14,8 @@ pass yields every requested part:
   (children of a ``td`` inside a ``tbody`` inside an ``article``) and ``all``
   -- each with its target resolved against the page URL;
 * ``terms``: distinct text nodes under links whose class has a given token;
-* ``markup``: the source text of the child elements of the first ``div``
-  whose class has a given token, concatenated.
+* ``markup``: the source text of the child elements of the first container
+  element (a ``div`` by default) whose class has a given token, concatenated.
 
 The parse runs inside a ``pandas_udf`` over Arrow batches; everything
 after it (exploding links, filtering, joining) is ordinary Spark work.
@@ -140,11 +140,13 @@ def _norm(text: str) -> str:
 class PageParser(HTMLParser):
     """Builds the open-element stack of one page and collects the requested parts."""
 
-    def __init__(self, html: str, term_class: str = "spell", container_class: str = "article-content"):
+    def __init__(self, html: str, term_class: str = "spell", container_class: str = "article-content",
+                 container_tag: str = "div"):
         super().__init__(convert_charrefs=True)
         self.html = html
         self.term_class = term_class
         self.container_class = container_class
+        self.container_tag = container_tag
         self.stack: list[_El] = []
         self.quirks = True
         self.headings: list[str] = []
@@ -300,7 +302,7 @@ class PageParser(HTMLParser):
                     elif anc.tag == "tbody" and seen_article:
                         el.article_cell = True
                         break
-        elif tag == "div" and not self.container_found and self.container_class in el.classes:
+        if tag == self.container_tag and not self.container_found and self.container_class in el.classes:
             el.is_container = True
             self.container_found = True
         if tag in VOID:
@@ -367,11 +369,11 @@ def resolve(base: str | None, href: str) -> str | None:
 
 
 def parse_page(html: str | None, url: str | None = None, term_class: str = "spell",
-               container_class: str = "article-content") -> dict | None:
+               container_class: str = "article-content", container_tag: str = "div") -> dict | None:
     """All extraction parts of one page as plain Python values."""
     if html is None:
         return None
-    parser = PageParser(html, term_class, container_class)
+    parser = PageParser(html, term_class, container_class, container_tag)
     parser.feed(html)
     parser.finish()
     counters = {s: 0 for s in SCOPES}
@@ -407,7 +409,7 @@ def parsed_type(parts: Iterable[str]) -> T.StructType:
 
 
 def parse_pages(html: Column, url: Column, parts: Iterable[str] = ALL_PARTS, term_class: str = "spell",
-                container_class: str = "article-content") -> Column:
+                container_class: str = "article-content", container_tag: str = "div") -> Column:
     """A struct column with the requested parts of each page, one parse per row.
 
     Null html gives null parts, and so does a body the parser cannot handle
@@ -422,7 +424,8 @@ def parse_pages(html: Column, url: Column, parts: Iterable[str] = ALL_PARTS, ter
         cols = {p: [] for p in parts}
         for h, u in zip(htmls, urls):
             try:
-                page = parse_page(h, u, term_class, container_class) if isinstance(h, str) else None
+                page = (parse_page(h, u, term_class, container_class, container_tag)
+                        if isinstance(h, str) else None)
             except Exception:  # one unparseable body must not fail the whole job
                 page = None
             for p in parts:

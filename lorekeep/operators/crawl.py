@@ -149,8 +149,9 @@ def extract_terms(pages: DataFrame, css_class: str = "spell") -> DataFrame:
     return p.select("page_id", "url", F.col("p.terms").alias("terms"))
 
 
-def extract_block(pages: DataFrame, css_class: str = "article-content") -> DataFrame:
-    """``(page_id, url, markup)``: child-element markup of the first div with a class token."""
+def extract_block(pages: DataFrame, css_class: str = "article-content", tag: str = "div") -> DataFrame:
+    """``(page_id, url, markup)``: child-element markup of the first ``tag`` with a class token."""
     p = spread_for_parsing(pages).select(
-        "page_id", "url", parse_pages(F.col("html"), F.col("url"), ["markup"], container_class=css_class).alias("p"))
+        "page_id", "url", parse_pages(F.col("html"), F.col("url"), ["markup"], container_class=css_class,
+                                      container_tag=tag).alias("p"))
     return p.select("page_id", "url", F.col("p.markup").alias("markup"))

@@ -194,3 +194,9 @@ def test_parser_survives_tag_soup():
         html = "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 40)))
         page = parse_page(html, "https://www.grimoire.test/a/b/")
         assert all(link["pos"] >= 1 for link in page["links"])
+
+
+def test_container_tag_and_class_are_parameters():
+    html = '<section class="stats"><p>a</p><br><p>b</p></section><div class="stats"><p>c</p></div>'
+    assert parse_page(html, container_class="stats", container_tag="section")["markup"] == "<p>a</p><br><p>b</p>"
+    assert parse_page(html, container_class="stats")["markup"] == "<p>c</p>"
