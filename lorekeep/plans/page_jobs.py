@@ -86,9 +86,10 @@ def crawl_follow_links(spark: SparkSession, base: str) -> DataFrame:
 def dead_links(spark: SparkSession, base: str) -> DataFrame:
     """Frontier urls never fetched successfully, and whether they were fetched at all."""
     frontier = crawl_frontier(spark, base)
-    pages = _pages(spark, base)
-    seen = pages.groupBy("url").agg(
-        F.max((F.col("status") == 200) & F.col("html").isNotNull()).alias("_ok"))
+    # Only a success flag leaves the scan, and only rows of frontier urls are aggregated.
+    flags = _pages(spark, base).select("url", ((F.col("status") == 200) & F.col("html").isNotNull()).alias("ok"))
+    seen = (flags.join(frontier.select("url"), "url", "left_semi")
+            .groupBy("url").agg(F.max("ok").alias("_ok")))
     j = frontier.join(seen, "url", "left")
     return j.where(~F.coalesce(F.col("_ok"), F.lit(False))).select(
         "url", "source_pages", F.col("_ok").isNotNull().alias("fetched"))
