@@ -73,3 +73,14 @@ def test_flagship_plan_has_no_python_and_no_shuffle(spark, sf001):
     plan = jobs.castable_spells(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_versioned_table_keeps_old_versions_readable(spark, tmp_path):
+    from lorekeep.sources.storage import commit_version, read_versioned, table_versions
+    path = str(tmp_path / "catalog")
+    first = small_catalog(spark)
+    commit_version(first, path)
+    commit_version(first.where(F.col("name") != "Ash"), path)
+    assert table_versions(spark, path) == [1, 2]
+    assert read_versioned(spark, path, 1).count() == first.count()
+    assert read_versioned(spark, path).count() == first.count() - 1

@@ -135,3 +135,13 @@ def test_replaced_input_starts_fresh_rounds(spark, tmp_path):
     second.write.mode("overwrite").parquet(f"{base}/link_lists.parquet")
     after = dict(gj.link_pagerank(spark, base).collect())
     assert before["A"] == pytest.approx(1.0) and after["A"] == pytest.approx(0.15)
+
+
+def test_hop_counts_resume_after_a_stop(spark, sf001, tmp_path):
+    edges = gj._edges(spark, sf001)
+    state = str(tmp_path / "hops")
+    _, done = g.hop_counts(edges, gj.HOME_PAGE, state, max_rounds=2)
+    assert not done
+    resumed, done = g.hop_counts(edges, gj.HOME_PAGE, state)
+    fresh, _ = g.hop_counts(edges, gj.HOME_PAGE, str(tmp_path / "fresh"))
+    assert done and dict(resumed.collect()) == dict(fresh.collect())
