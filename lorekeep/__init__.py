@@ -7,4 +7,6 @@ public PySpark API; the named jobs in :mod:`lorekeep.plans` read the tables
 from a folder and return their result.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.operators import catalog as cat
-from lorekeep.session import output_dir
+from lorekeep.plans import result_dir
+from lorekeep.sources.storage import is_committed
 from lorekeep.sources.spell_exports import CATALOG_SCHEMA, json_scan, json_sink
 from lorekeep.sources.tables import read_table
 
@@ -121,8 +122,9 @@ HAVING count(DISTINCT (name, SR, components, lv)) >= 2
 
 def catalog_json_export(spark: SparkSession, base: str) -> DataFrame:
     """Export the catalog as JSON lines and return the files read back."""
-    path = output_dir(spark, "catalog_json_export", base)
-    json_sink(_catalog(spark, base).select(*[f.name for f in CATALOG_SCHEMA.fields]), path)
+    path = result_dir(spark, "catalog_json_export", base, ["spell_catalog"])
+    if not is_committed(spark, path):
+        json_sink(_catalog(spark, base).select(*[f.name for f in CATALOG_SCHEMA.fields]), path)
     return json_scan(spark, path, CATALOG_SCHEMA)
 
 

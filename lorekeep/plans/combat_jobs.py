@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lorekeep.operators import combat as cb
 from lorekeep.operators import stance as st
-from lorekeep.session import output_dir
-from lorekeep.sources.storage import save_table
+from lorekeep.plans import keep_result, result_dir
 from lorekeep.sources.tables import read_table
 
 
@@ -26,7 +25,8 @@ def _net(spark: SparkSession, base: str) -> DataFrame:
 
 def combat_log_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The combat log without redelivered copies, stored as a table."""
-    return save_table(cb.dedup_log(_log(spark, base)), output_dir(spark, "combat_log_dedup", base))
+    return keep_result(spark, result_dir(spark, "combat_log_dedup", base, ["combat_log"]),
+                       lambda: cb.dedup_log(_log(spark, base)))
 
 
 COMBAT_LOG_DEDUP_SQL = "SELECT DISTINCT ON (log_id) * FROM combat_log"
@@ -100,7 +100,8 @@ def final_state(spark: SparkSession, base: str) -> DataFrame:
 
 def combat_final_state(spark: SparkSession, base: str) -> DataFrame:
     """Final state of every creature after the whole log, stored as a table."""
-    return save_table(final_state(spark, base), output_dir(spark, "combat_final_state", base))
+    return keep_result(spark, result_dir(spark, "combat_final_state", base, ["creatures", "combat_log"]),
+                       lambda: final_state(spark, base))
 
 
 def standing_creatures(spark: SparkSession, base: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.operators import catalog as cat
-from lorekeep.session import output_dir, scratch_dir
+from lorekeep.plans import keep_result, result_dir
+from lorekeep.session import scratch_dir
 from lorekeep.sources.spell_exports import (classify_export_lines, good_record_texts, inferred_schema_report,
                                             parse_export_lines, split_classified)
-from lorekeep.sources.storage import save_table
+from lorekeep.sources.storage import is_committed, save_table
 from lorekeep.sources.tables import read_table
 
 
@@ -30,8 +31,10 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame
 
 def spell_export_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Good records of both export layouts, read with the declared schema."""
-    lines = read_table(spark, base, "spell_feed")
-    return ingest_exports(spark, lines, output_dir(spark, "spell_export_ingest", base))
+    out = result_dir(spark, "spell_export_ingest", base, ["spell_feed"])
+    if is_committed(spark, f"{out}/records"):
+        return spark.read.parquet(f"{out}/records")
+    return ingest_exports(spark, read_table(spark, base, "spell_feed"), out)
 
 
 def export_castable_spells(spark: SparkSession, base: str) -> DataFrame:
@@ -42,6 +45,8 @@ def export_castable_spells(spark: SparkSession, base: str) -> DataFrame:
 
 def catalog_schema_report(spark: SparkSession, base: str) -> DataFrame:
     """Leaf paths and types of the schema inferred from the good export records."""
-    good = good_record_texts(read_table(spark, base, "spell_feed"))
-    report = inferred_schema_report(spark, good, scratch_dir(spark, "catalog_schema_report"))
-    return save_table(report, output_dir(spark, "catalog_schema_report", base))
+    def build() -> DataFrame:
+        good = good_record_texts(read_table(spark, base, "spell_feed"))
+        return inferred_schema_report(spark, good, scratch_dir(spark, "catalog_schema_report"))
+
+    return keep_result(spark, result_dir(spark, "catalog_schema_report", base, ["spell_feed"]), build)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lorekeep.operators import graph as g
 from lorekeep.session import output_dir
-from lorekeep.sources.storage import fingerprint, save_table
+from lorekeep.plans import keep_result, result_dir
+from lorekeep.sources.storage import fingerprint
 from lorekeep.sources.tables import read_table, table_path
 
 HOME_PAGE = "https://www.grimoire.test/"
@@ -75,9 +76,9 @@ def _rounds_dir(spark: SparkSession, base: str, job: str) -> str:
 
 def link_pagerank(spark: SparkSession, base: str) -> DataFrame:
     """Twenty rounds of unnormalised PageRank, stored as a table."""
-    ranks = g.pagerank(_edges(spark, base), _sources(spark, base),
-                       _rounds_dir(spark, base, "link_pagerank"), iterations=20)
-    return save_table(ranks, output_dir(spark, "link_pagerank", base) + "/ranks")
+    return keep_result(spark, result_dir(spark, "link_pagerank", base, ["link_lists"]) + "/ranks",
+                       lambda: g.pagerank(_edges(spark, base), _sources(spark, base),
+                                          _rounds_dir(spark, base, "link_pagerank"), iterations=20))
 
 
 def pagerank_trace(spark: SparkSession, base: str) -> DataFrame:

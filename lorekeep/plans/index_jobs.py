@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lorekeep.functions.text import normalise_name, without_spaces
 from lorekeep.operators import index as ix
 from lorekeep.operators.catalog import WIZARD
-from lorekeep.session import output_dir
-from lorekeep.sources.storage import save_table, save_text_lines
+from lorekeep.plans import keep_result, result_dir
+from lorekeep.sources.storage import is_committed, save_text_lines
 from lorekeep.sources.tables import read_table
 
 
@@ -34,7 +34,8 @@ def build_index(spark: SparkSession, base: str) -> DataFrame:
 
 def spell_index_build(spark: SparkSession, base: str) -> DataFrame:
     """Build the spell -> monster-names index and store it."""
-    return save_table(build_index(spark, base), output_dir(spark, "spell_index", base))
+    return keep_result(spark, result_dir(spark, "spell_index", base, ["monster_tags"]),
+                       lambda: build_index(spark, base))
 
 
 SPELL_INDEX_BUILD_SQL = """
@@ -67,8 +68,10 @@ SPELL_TERM_LOOKUP_SQL = f"SELECT * FROM ({SPELL_INDEX_BUILD_SQL}) WHERE term = '
 
 def index_text_lines(spark: SparkSession, base: str) -> DataFrame:
     """Write the index as text lines and return the lines read back."""
-    lines = ix.index_lines(build_index(spark, base))
-    return save_text_lines(lines, "line", output_dir(spark, "index_text_lines", base))
+    path = result_dir(spark, "index_text_lines", base, ["monster_tags"])
+    if is_committed(spark, path):
+        return spark.read.text(path).withColumnRenamed("value", "line")
+    return save_text_lines(ix.index_lines(build_index(spark, base)), "line", path)
 
 
 INDEX_TEXT_LINES_SQL = f"SELECT term || ' ::: ' || names_text AS line FROM ({SPELL_INDEX_BUILD_SQL})"

@@ -16,6 +16,7 @@ from lorekeep.operators import catalog as cat
 from lorekeep.operators import crawl as cr
 from lorekeep.operators import graph as g
 from lorekeep.operators import index as ix
+from lorekeep.plans import keep_result, result_dir
 from lorekeep.session import output_dir
 from lorekeep.sources.storage import commit_version, fingerprint, is_committed, read_versioned, save_table
 from lorekeep.sources.tables import read_table, table_path
@@ -160,7 +161,9 @@ RECORD_COLUMNS = ["url", "name", "levels", "components", "SR", "status"]
 
 def spell_pages_to_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Accepted records of the latest spell pages as the catalog table; rejects quarantined."""
-    out = output_dir(spark, "spell_pages_to_catalog", base)
+    out = result_dir(spark, "spell_pages_to_catalog", base, ["crawled_pages"])
+    if is_committed(spark, f"{out}/catalog"):
+        return spark.read.parquet(f"{out}/catalog")
     records = save_table(spell_records(spark, base), f"{out}/_all_records")
     save_table(records.where(F.col("status") == "rejected").select("url", "page_id", "reason"), f"{out}/quarantine")
     return save_table(records.where(F.col("status") != "rejected").select(*RECORD_COLUMNS), f"{out}/catalog")
@@ -173,7 +176,8 @@ def monster_tags_from_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def monster_pages_to_tags(spark: SparkSession, base: str) -> DataFrame:
     """One tagged record per monster page, stored as a table."""
-    return save_table(monster_tags_from_pages(spark, base), output_dir(spark, "monster_pages_to_tags", base))
+    return keep_result(spark, result_dir(spark, "monster_pages_to_tags", base, ["crawled_pages"]),
+                       lambda: monster_tags_from_pages(spark, base))
 
 
 def pages_to_castable_spells(spark: SparkSession, base: str) -> DataFrame:
@@ -184,8 +188,8 @@ def pages_to_castable_spells(spark: SparkSession, base: str) -> DataFrame:
 
 def monster_pages_to_index(spark: SparkSession, base: str) -> DataFrame:
     """The spell -> monster-names index built from the stored monster pages."""
-    index = ix.inverted_index(ix.explode_postings(monster_tags_from_pages(spark, base)))
-    return save_table(index, output_dir(spark, "monster_pages_to_index", base))
+    return keep_result(spark, result_dir(spark, "monster_pages_to_index", base, ["crawled_pages"]),
+                       lambda: ix.inverted_index(ix.explode_postings(monster_tags_from_pages(spark, base))))
 
 
 def crawled_link_pagerank(spark: SparkSession, base: str) -> DataFrame:
@@ -206,8 +210,7 @@ def crawled_link_pagerank(spark: SparkSession, base: str) -> DataFrame:
     else:
         edges = save_table(targets.join(out_degree, "src"), f"{run}/edges")
         sources = save_table(latest.select(F.col("url").alias("id")), f"{run}/sources")
-    ranks = g.pagerank(edges, sources, f"{run}/rounds", iterations=20)
-    return save_table(ranks, f"{out}/ranks")
+    return keep_result(spark, f"{run}/ranks", lambda: g.pagerank(edges, sources, f"{run}/rounds", iterations=20))
 
 
 def catalog_merge_recrawl(spark: SparkSession, base: str) -> DataFrame:

@@ -42,8 +42,8 @@ def test_ingest_matches_python_json(spark, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     good, bad = python_records(base)
     assert_same_bag(export_jobs.spell_export_ingest(spark, base), good)
-    from lorekeep.session import output_dir
-    quarantine = spark.read.parquet(output_dir(spark, "spell_export_ingest", base) + "/quarantine")
+    from lorekeep.plans import result_dir
+    quarantine = spark.read.parquet(result_dir(spark, "spell_export_ingest", base, ["spell_feed"]) + "/quarantine")
     assert_same_bag(quarantine, bad)
 
 

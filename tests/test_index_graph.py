@@ -145,3 +145,12 @@ def test_hop_counts_resume_after_a_stop(spark, sf001, tmp_path):
     resumed, done = g.hop_counts(edges, gj.HOME_PAGE, state)
     fresh, _ = g.hop_counts(edges, gj.HOME_PAGE, str(tmp_path / "fresh"))
     assert done and dict(resumed.collect()) == dict(fresh.collect())
+
+
+def test_earlier_results_stay_readable_after_reruns(spark, sf001):
+    first = ij.spell_index_build(spark, sf001)
+    again = ij.spell_index_build(spark, sf001)
+    ranks = gj.link_pagerank(spark, sf001)
+    gj.pagerank_top_pages(spark, sf001).collect()
+    assert first.count() == again.count() > 0
+    assert ranks.count() > 0
