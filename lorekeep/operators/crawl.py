@@ -35,6 +35,18 @@ def latest_fetches(pages: DataFrame, columns: Sequence[str] = ("page_id", "spide
     return best.select("url", *[F.col(f"_b.{c}").alias(c) for c in columns])
 
 
+def latest_rows(df: DataFrame, columns: Sequence[str], key: str = "url",
+                order: Sequence[str] = ("fetched_at", "page_id")) -> DataFrame:
+    """The row with the greatest ``order`` per ``key`` (a partial ``max_by`` aggregate).
+
+    Used on compact parse results, so choosing each url's latest fetch never
+    shuffles page bodies.
+    """
+    payload = F.struct(*[F.col(c).alias(c) for c in columns])
+    best = df.groupBy(key).agg(F.max_by(payload, F.struct(*order)).alias("_b"))
+    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in columns])
+
+
 def fetch_counts(pages: DataFrame) -> DataFrame:
     """``(url, fetches)``: distinct stored responses per url, any status."""
     return pages.select("url", "page_id").distinct().groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))

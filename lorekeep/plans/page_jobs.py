@@ -7,6 +7,7 @@ row, monster lists (``/bestiary/by-cr/``) from the cells of an article table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,17 +144,25 @@ def spell_record_validation(spark: SparkSession, base: str) -> DataFrame:
     return cr.catalog_records(_spell_fields(spark, base), ["page_id"]).select("page_id", "status", "reason")
 
 
-def _latest_of(spark: SparkSession, base: str, spider: str, path: str) -> DataFrame:
-    pages = cr.with_path_prefix(_pages(spark, base).where(F.col("spider") == spider), path)
-    return cr.latest_fetches(pages, ("page_id", "fetched_at", "html"))
+def _fetches_of(spark: SparkSession, base: str, spider: str, path: str) -> DataFrame:
+    """Successful fetches of one spider's pages under a path (filters reach the scan)."""
+    return cr.successful(cr.with_path_prefix(_pages(spark, base).where(F.col("spider") == spider), path))
+
+
+_FETCH_KEYS = ("url", "page_id", "fetched_at")
 
 
 def spell_records(spark: SparkSession, base: str) -> DataFrame:
-    """Validated records of the latest spell page fetches (all statuses)."""
-    latest = _latest_of(spark, base, "spell", SPELL_PAGE_PATH)
-    fields = cr.article_fields(cr.parsed(latest, ["headings", "markup"], keep=("url", "page_id")),
-                               ["url", "page_id"])
-    return cr.catalog_records(fields, ["url", "page_id"])
+    """Validated records of the latest successful spell page fetch per url.
+
+    Every successful fetch is parsed where it is read (no shuffle), and the
+    latest one per url is then chosen among the compact records.
+    """
+    pages = _fetches_of(spark, base, "spell", SPELL_PAGE_PATH)
+    fields = cr.article_fields(cr.parsed(pages, ["headings", "markup"], keep=_FETCH_KEYS), list(_FETCH_KEYS))
+    records = cr.catalog_records(fields, list(_FETCH_KEYS))
+    columns = ["page_id", "name", "levels", "components", "SR", "status", "reason"]
+    return cr.latest_rows(records, columns + ["fetched_at"]).select("url", *columns)
 
 
 RECORD_COLUMNS = ["url", "name", "levels", "components", "SR", "status"]
@@ -170,8 +179,10 @@ def spell_pages_to_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monster_tags_from_pages(spark: SparkSession, base: str) -> DataFrame:
-    latest = _latest_of(spark, base, "monster", MONSTER_PAGE_PATH)
-    return cr.tagged_records(cr.parsed(latest, ["headings", "terms"], keep=("url",)), ["url"])
+    """One tagged record per monster url, from its latest successful fetch."""
+    pages = _fetches_of(spark, base, "monster", MONSTER_PAGE_PATH)
+    tags = cr.tagged_records(cr.parsed(pages, ["headings", "terms"], keep=_FETCH_KEYS), list(_FETCH_KEYS))
+    return cr.latest_rows(tags, ["name", "spells", "fetched_at", "page_id"]).select("url", "name", "spells")
 
 
 def monster_pages_to_tags(spark: SparkSession, base: str) -> DataFrame:
@@ -194,8 +205,10 @@ def monster_pages_to_index(spark: SparkSession, base: str) -> DataFrame:
 
 def crawled_link_pagerank(spark: SparkSession, base: str) -> DataFrame:
     """Twenty PageRank rounds over the links recovered from the latest page fetches."""
-    latest = cr.latest_fetches(_pages(spark, base), ("page_id", "fetched_at", "html"))
-    links = cr.page_links(cr.parsed(latest, ["links"], keep=("url",)), keep=("url",))
+    pages = cr.successful(_pages(spark, base))
+    parsed = cr.parsed(pages, ["links"], keep=_FETCH_KEYS)
+    latest = cr.latest_rows(parsed, ["p", "fetched_at", "page_id"])
+    links = cr.page_links(latest, keep=("url",))
     dst = cut_fragment(F.col("target"))
     host = F.lower(F.try_parse_url(dst, F.lit("HOST")))
     scheme = F.lower(F.try_parse_url(dst, F.lit("PROTOCOL")))
@@ -208,8 +221,12 @@ def crawled_link_pagerank(spark: SparkSession, base: str) -> DataFrame:
     if is_committed(spark, f"{run}/edges") and is_committed(spark, f"{run}/sources"):
         edges, sources = spark.read.parquet(f"{run}/edges"), spark.read.parquet(f"{run}/sources")
     else:
-        edges = save_table(targets.join(out_degree, "src"), f"{run}/edges")
-        sources = save_table(latest.select(F.col("url").alias("id")), f"{run}/sources")
+        latest.persist(StorageLevel.MEMORY_AND_DISK)  # parsed once for both tables
+        try:
+            edges = save_table(targets.join(out_degree, "src"), f"{run}/edges")
+            sources = save_table(latest.select(F.col("url").alias("id")), f"{run}/sources")
+        finally:
+            latest.unpersist()
     return keep_result(spark, f"{run}/ranks", lambda: g.pagerank(edges, sources, f"{run}/rounds", iterations=20))
 
 

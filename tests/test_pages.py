@@ -200,3 +200,38 @@ def test_container_tag_and_class_are_parameters():
     html = '<section class="stats"><p>a</p><br><p>b</p></section><div class="stats"><p>c</p></div>'
     assert parse_page(html, container_class="stats", container_tag="section")["markup"] == "<p>a</p><br><p>b</p>"
     assert parse_page(html, container_class="stats")["markup"] == "<p>c</p>"
+
+
+def test_crawled_link_pagerank_matches_python(spark, sf001):
+    from urllib.parse import urlsplit
+
+    import duckdb
+    rows = duckdb.connect().execute(
+        f"select page_id, url, fetched_at, html from read_parquet('{sf001}/crawled_pages.parquet') "
+        f"where status = 200 and html is not null").fetchall()
+    latest = {}
+    for page_id, url, fetched_at, html in rows:
+        if url not in latest or (fetched_at, page_id) > latest[url][:2]:
+            latest[url] = (fetched_at, page_id, html)
+    edges = {}
+    for url, (_, _, html) in latest.items():
+        out = []
+        for link in parse_page(html, url)["links"]:
+            target = link["target"]
+            if link["scope"] != "all" or target is None:
+                continue
+            target = target.split("#", 1)[0]
+            parts = urlsplit(target)
+            if parts.scheme.lower() in ("http", "https") and (parts.hostname or "") == "www.grimoire.test":
+                out.append(target)
+        edges[url] = out
+    rank = {u: 1.0 for u in latest}
+    for _ in range(20):
+        total = {}
+        for u, out in edges.items():
+            for v in out:
+                total[v] = total.get(v, 0.0) + rank[u] / len(out)
+        rank = {v: (0.15 if v in latest else 0.0) + 0.85 * total.get(v, 0.0) for v in set(latest) | set(total)}
+    got = dict(pj.crawled_link_pagerank(spark, sf001).collect())
+    assert set(got) == set(rank)
+    assert max(abs(got[k] - rank[k]) / rank[k] for k in rank) < 1e-9
