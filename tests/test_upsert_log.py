@@ -32,3 +32,14 @@ def test_snapshot_reads_like_whole_log(spark, tmp_path, order_cols):
     assert current() == before
     if order_cols == ["batch_id"]:
         assert before == [("a", 6, 1), ("b", 9, 8), ("c", 8, 1), ("d", 7, 3)]
+
+
+def test_fingerprint_follows_file_contents(spark, tmp_path):
+    from lorekeep.sources.storage import fingerprint
+    path = str(tmp_path / "t.parquet")
+    spark.createDataFrame([(1,)], "a int").write.parquet(path)
+    first = fingerprint(spark, path)
+    assert fingerprint(spark, path) == first
+    spark.createDataFrame([(1,), (2,)], "a int").write.mode("overwrite").parquet(path)
+    assert fingerprint(spark, path) != first
+    assert fingerprint(spark, str(tmp_path / "missing")) != first
