@@ -8,6 +8,8 @@ and a document that loses too much of its text that way is rejected whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,8 @@ from pyspark.sql import functions as F
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
 # A sentence's end: closing punctuation, quotes and brackets may follow.
-SENTENCE_END = "[.!?…:;][\"'”’»)\\]]*[\\x20\\x09-\\x0D]*$"
-# Menus and link bars: three or more items between separators.  The anchor and the possessive
-# repeats keep the search linear on long lines.
-NAVIGATION = "^(?:[^|»>•]*+[|»>•]){2}"
+SENTENCE_END = "[.!?…:;][\"'”’»)\\]]*$"
+SEPARATORS = "|»>•"
 BOILERPLATE = ("all rights reserved", "terms of use", "privacy policy", "accept cookies", "enable javascript",
                "click here", "sign up for our newsletter")
 
@@ -51,19 +51,24 @@ def text_measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataF
     return steps.select(
         *docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").columns,
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate(value, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.expr(covered).alias("n_repeat_words"))
 
 
-def line_passes(line: Column, boilerplate: Sequence[str] = BOILERPLATE) -> Column:
-    """True for a line that ends like a sentence and is neither navigation nor boilerplate."""
-    lower = F.lower(line)
-    passes = line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION)
-    for phrase in boilerplate:
-        passes = passes & ~lower.contains(phrase)
-    return passes
+def line_passes(line: Column, lower: Column, phrases: Sequence[str] = BOILERPLATE) -> Column:
+    """True for a line that ends like a sentence and is neither navigation nor boilerplate.
+
+    ``lower`` is the same line in lower case.  Navigation has three or more
+    items between separators.
+    """
+    # Nine characters are enough for the closing marks and keep long lines cheap.
+    ends = F.right(F.rtrim(line, F.lit(" \t\x0b\f\r")), F.lit(9)).rlike(SENTENCE_END)
+    separated = reduce(or_, [F.contains(line, F.lit(mark)) for mark in SEPARATORS])
+    items = F.length(line) - F.length(F.translate(line, SEPARATORS, ""))
+    holds = reduce(or_, [F.contains(lower, F.lit(phrase)) for phrase in phrases])
+    return ends & ~(separated & (items >= 2)) & ~holds
 
 
 def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5) -> DataFrame:
@@ -75,8 +80,10 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5) -> D
     ``clean_text`` is empty, its share 0 and ``enough_left`` false.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    steps = docs.withColumn("_kept", F.filter(F.split(value, "\n"), lambda line: line_passes(line)))
-    total = F.length(F.translate(value, "\n", ""))
+    # The lambda refers to its columns more than once, which keeps Spark from computing them anew for each line.
+    steps = docs.withColumn("_lower", F.split(F.lower(value), "\n"))
+    steps = steps.withColumn("_kept", F.filter(F.split(value, "\n"), lambda line, i: line_passes(line, F.get("_lower", i))))
+    total = F.length(value) - F.size("_lower") + 1
     left = F.length(F.array_join("_kept", ""))
     share = F.when(total > 0, 1 - left / total).otherwise(F.lit(0.0))
     return steps.select(*docs.drop("clean_text", "lost_share", "enough_left").columns,

@@ -1,10 +1,15 @@
 """Group texts whose sets of word shingles are nearly equal, with a prefix-tree join.
 
-Two sets can only reach the similarity threshold if they share a shingle among
-the first few of each in one global order, rare ones first.  Texts connected
-by such shared shingles form clusters, and each cluster is joined in a prefix
-tree: sets that begin alike share a path, a search follows the paths adding up
-overlaps, and leaves a subtree as soon as nothing in it can still qualify.
+Sets that may be linked are joined in a prefix tree: sets that begin alike
+share a path, a search follows the paths adding up overlaps, and leaves a
+subtree as soon as nothing in it can still qualify.  Which sets meet in a tree
+is found in two rounds:
+
+1. Sets with an equal band of minimum hashes form clusters.  That brings nearly
+   all links together, cheaply, but gives no guarantee.
+2. Two linked sets always share several of their first few shingles in one
+   global order, rare ones first.  Sets of different groups that share enough
+   of them meet again, so no link is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +25,10 @@ from pyspark.sql import functions as F
 
 from lorekeep.llm.components import connect
 from lorekeep.llm.tables import stored
-from lorekeep.llm.text_units import SpanHash, Words, text_chunks
+from lorekeep.llm.text_units import SpanHash, Words, mix, text_chunks
+
+_PARTS = np.arange(64, dtype=np.uint64) << np.uint64(58)
+_WEIGHTS = np.array([3, 5, 7, 11], np.uint64)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -37,6 +45,12 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
                 yield row + doc, np.unique(grams[low:high - width + 1])
 
 
+def _lists(values: list[np.ndarray | None]) -> pa.ListArray:
+    ends = np.cumsum([0, *[0 if v is None else len(v) for v in values]])
+    flat = np.concatenate([np.zeros(0, np.int64), *[v for v in values if v is not None]])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def _signature(own: np.ndarray) -> int:
     """One number for a whole set; equal sets have equal ones."""
     return int(SpanHash(own).spans(np.array([0]), np.array([len(own)])).view(np.int64)[0])
@@ -87,6 +101,8 @@ class PrefixTree:
             node, depth, overlap = pending.pop()
             if node.group is not None and self._find(node.group) == self._find(number):
                 continue  # everything below is in this set's group already
+            if self._whole * node.longest < self._part * len(own) or self._whole * len(own) < self._part * node.shortest:
+                continue  # all lengths below are too far from this set's
             overlap += int(np.count_nonzero(self._present[node.path]))
             depth += len(node.path)
             # With everything still to come in common, the most favourable length is the shortest that holds it.
@@ -161,7 +177,8 @@ def linked_groups(sets: list[np.ndarray], share: tuple[int, int]) -> list[int]:
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 4, percent: int = 85, text: str = "text",
-                      key: str = "doc_id", common: int = 100_000, cluster_sets: int = 4000) -> DataFrame:
+                      key: str = "doc_id", common: int = 100_000, cluster_sets: int = 3000,
+                      crowd: int = 100) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every document.
 
     A text's set holds its distinct ``shingle_words``-word sequences, ASCII
@@ -169,8 +186,8 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     when ``100 * intersection >= percent * union``, and ``component_id`` is the
     smallest key that links lead to.  A null or wordless text has no shingles
     and no links.  Rows with a null key are left out, since no result could
-    name them.  Clusters above ``cluster_sets`` distinct sets are joined in
-    pairs of blocks, so no task holds more.
+    name them.  No task holds more than ``cluster_sets`` sets of a cluster, and
+    sets are paired off by a shared shingle only where at most ``crowd`` hold it.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     frequent = common_shingles(texts.select("text"), shingle_words, common)
@@ -181,35 +198,80 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, percent: int = 85
         for batch in batches:
             size = np.zeros(batch.num_rows, np.int64)
             sign = np.zeros(batch.num_rows, np.int64)
-            prefixes = [None] * batch.num_rows
+            prefixes, bands = [None] * batch.num_rows, [None] * batch.num_rows
             for row, own in shingle_sets(batch.column(1), shingle_words):
                 size[row] = len(own)
                 sign[row] = _signature(own)
+                bands[row] = _bands(own)
                 prefixes[row] = _rarest(own, ordered, by_value, len(own) - -(-percent * len(own) // 100) + 1)
-            empty = np.zeros(0, np.int64)
-            lengths = [0 if p is None else len(p) for p in prefixes]
-            flat = np.concatenate([empty, *[p for p in prefixes if p is not None]])
-            prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(sign), prefix],
-                                             names=["doc_id", "n_shingles", "same", "prefix"])
-
-    signed = stored(texts.mapInArrow(sign, "doc_id long, n_shingles long, same long, prefix array<long>"), "shingle-prefixes")
-    postings = signed.select("same", F.explode("prefix").alias("shingle"))
-    leaders = (postings.groupBy("shingle").agg(F.min("same").alias("leader"), F.max("same").alias("last"))
-               .where("leader < last").select("shingle", "leader"))
-    near = postings.join(leaders, "shingle").where("same <> leader").select("same", "leader").distinct()
-    clusters = connect(near, "same", "leader")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(sign), _lists(bands), _lists(prefixes)],
+                                             names=["doc_id", "n_shingles", "same", "bands", "prefix"])
 
+    signed = stored(texts.mapInArrow(sign, "doc_id long, n_shingles long, same long, bands array<long>, prefix array<long>"),
+                    "shingle-prefixes")
     one_each = signed.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id"))
-    members = stored(one_each.join(clusters.select(F.col("node").alias("same"), F.col("root").alias("cluster")), "same"),
-                     "near-copy-clusters")
-    blocks = (members.groupBy("cluster").agg(F.ceil(F.count("*") / cluster_sets).cast("int").alias("blocks")))
-    # Block i of a cluster goes to all pairs (i, j) and (j, i), once each.
+
+    def linked(clusters: DataFrame) -> DataFrame:
+        return _join_clusters(texts, one_each, clusters, shingle_words, percent, cluster_sets)
+
+    alike = connect(_to_leader(signed.select("same", F.explode("bands").alias("band")), "band"), "same", "leader")
+    links = stored(linked(alike.select(F.col("root").alias("cluster"), F.col("node").alias("same"))), "links")
+    groups = connect(links, "same", "linked")
+    more = stored(linked(_still_open(signed, groups, percent, crowd)), "more-links")
+    groups = connect(links.unionByName(more), "same", "linked").select(F.col("node").alias("same"), "root")
+
+    least = one_each.join(groups, "same", "left").withColumn("root", F.coalesce("root", "same"))
+    smallest = least.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    component = least.join(smallest, "root").select("same", "component_id")
+    return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same"))
+            .join(component, "same", "left")
+            .select(F.col("doc_id").alias(key), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _to_leader(holders: DataFrame, by: str) -> DataFrame:
+    """Pairs of ``same`` and the smallest ``same`` that holds the same value of ``by``."""
+    leaders = holders.groupBy(by).agg(F.min("same").alias("leader"), F.max("same").alias("last")).where("leader < last")
+    return holders.join(leaders.select(by, "leader"), by).where("same <> leader").select("same", "leader").distinct()
+
+
+def _still_open(signed: DataFrame, groups: DataFrame, percent: int, crowd: int) -> DataFrame:
+    """Clusters of sets from different groups that by their first shingles could still be linked."""
+    known = groups.select(F.col("node").alias("same"), F.col("root").alias("grp"))
+    holders = (signed.where("n_shingles > 0").select("same", "n_shingles", "prefix").join(known, "same", "left")
+               .select("same", F.col("n_shingles").alias("n"), F.coalesce("grp", "same").alias("grp"),
+                       F.explode("prefix").alias("shingle")))
+    torn = holders.groupBy("shingle").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("shingle")
+    held = stored(holders.join(torn, "shingle").distinct(), "open-shingles")
+    sizes = held.groupBy("shingle").agg((F.count("*") > crowd).alias("crowded"))
+    held = held.join(sizes, "shingle")
+    few = held.where("not crowded").select("shingle", "same", "n", "grp")
+    other = few.toDF("shingle", "same_b", "n_b", "grp_b")
+    # Of two sets with n and n_b shingles, at least this many must be shared among the first ones.
+    needed = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent)) - F.greatest(
+        F.ceil(percent * F.col("n") / 100), F.ceil(percent * F.col("n_b") / 100)) + 1
+    pairs = (few.join(other, "shingle").where("same < same_b and grp <> grp_b")
+             .where((100 * F.col("n") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n")))
+             .groupBy("same", "same_b", "n", "n_b").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed))
+    together = pairs.select(F.xxhash64("same", "same_b").alias("cluster"), F.explode(F.array("same", "same_b")).alias("same"))
+    return together.unionByName(held.where("crowded").select(F.col("shingle").alias("cluster"), "same"))
+
+
+def _join_clusters(texts: DataFrame, one_each: DataFrame, clusters: DataFrame, shingle_words: int, percent: int,
+                   cluster_sets: int) -> DataFrame:
+    """``same`` and ``linked`` for the sets of each cluster that links connect.
+
+    A cluster above ``cluster_sets`` sets is dealt into blocks, and every two
+    blocks meet in a task.
+    """
+    members = stored(one_each.join(clusters, "same"), "cluster-members")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") * 2 / cluster_sets).cast("int").alias("blocks"))
+    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
     dealt = (members.join(blocks, "cluster")
              .withColumn("own", F.pmod(F.xxhash64("same"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("doc_id", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    placed = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "low", "high")).alias("tasks"))
+    placed = stored(dealt.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "low", "high")).alias("tasks")),
+                    "cluster-tasks")
     held = (texts.join(placed, "doc_id").select(F.explode("tasks").alias("task"), "text")
             .select("task.cluster", "task.low", "task.high", "text"))
 
@@ -223,19 +285,20 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, percent: int = 85
         for _, group in groupby(rows(), key=lambda row: row[0]):
             sets = [own for _, own in group]
             names = [_signature(own) for own in sets]
-            groups = linked_groups(sets, (percent, 100))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([names[g] for g in groups], pa.int64())],
-                                             names=["same", "linked"])
-
-    cluster_key = ["cluster", "low", "high"]
-    links = held.repartition(*cluster_key).sortWithinPartitions(*cluster_key).mapInArrow(join, "same long, linked long")
-    groups = connect(links.where("same <> linked"), "same", "linked").select(F.col("node").alias("same"), "root")
-    least = (one_each.join(groups, "same", "left").withColumn("root", F.coalesce("root", "same")))
-    smallest = least.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = least.join(smallest, "root").select("same", "component_id")
-    return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same"))
-            .join(component, "same", "left")
-            .select(F.col("doc_id").alias(key), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            pairs = [(name, names[g]) for name, g in zip(names, linked_groups(sets, (percent, 100)), strict=True)
+                     if name != names[g]]
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs, strict=True)],
+                                                 names=["same", "linked"])
+
+    task = ["cluster", "low", "high"]
+    return held.repartition(*task).sortWithinPartitions(*task).mapInArrow(join, "same long, linked long")
+
+
+def _bands(own: np.ndarray) -> np.ndarray:
+    """Hashes of four minima each; the minima are those of sixty-four equal parts of the hash range."""
+    least = own[np.searchsorted(own, _PARTS) % len(own)].reshape(-1, len(_WEIGHTS))
+    return mix((least * _WEIGHTS).sum(axis=1, dtype=np.uint64) + np.arange(len(least), dtype=np.uint64)).view(np.int64)
 
 
 def _rarest(own: np.ndarray, ordered: np.ndarray, rank: np.ndarray, count: int) -> np.ndarray:
