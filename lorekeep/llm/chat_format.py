@@ -47,25 +47,21 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     one = F.struct(F.col("turn"), F.coalesce(F.col("role"), F.lit("")).alias("role"),
                    F.coalesce(F.col("text"), F.lit("")).alias("text"))
     sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(one)).alias("turns"))
-    # The first turn of each run of one role opens a message; the run is its slice of turns.
-    opened = sorted_turns.withColumn("opens", F.expr(
-        "filter(sequence(0, size(turns) - 1), i -> i = 0 or turns[i].role <> turns[i - 1].role)"))
-    merged = opened.select("conv_id", F.expr(
-        "transform(opens, (first, m) -> struct(turns[first].role as role, transform(slice(turns, first + 1,"
-        " coalesce(get(opens, m + 1), size(turns)) - first), t -> t.text) as texts))").alias("messages"))
 
     def segment(text: Column, learn: Column) -> Column:
         return F.struct(text.alias("text"), learn.alias("learn"))
 
-    def written(message: Column) -> Column:
-        learn = message.role == learn_from
-        header = F.concat(F.lit(HEADER), escape(message.role), F.lit(ROLE_END))
-        texts = F.flatten(F.transform(message.texts, lambda text: F.array(
-            segment(escape(text), learn), segment(F.lit(TURN_END), F.lit(False)))))
-        return F.concat(F.array(segment(header, F.lit(False))), texts,
-                        F.array(segment(F.lit("\n"), F.lit(False))))
-
-    segments = merged.select("conv_id", F.flatten(F.transform("messages", written)).alias("segments"))
+    def written(turn: Column, i: Column) -> Column:
+        """One turn's segments; only the first of a run of one role opens a message and only the last closes it."""
+        mark, none = F.lit(False), F.array().cast("array<struct<text:string,learn:boolean>>")
+        opens = ~F.coalesce(F.get("turns", i - 1).role == turn.role, F.lit(False))
+        closes = ~F.coalesce(F.get("turns", i + 1).role == turn.role, F.lit(False))
+        header = segment(F.concat(F.lit(HEADER), escape(turn.role), F.lit(ROLE_END)), mark)
+        return F.concat(F.when(opens, F.array(header)).otherwise(none),
+                        F.array(segment(escape(turn.text), turn.role == learn_from), segment(F.lit(TURN_END), mark)),
+                        F.when(closes, F.array(segment(F.lit("\n"), mark))).otherwise(none))
+
+    segments = sorted_turns.select("conv_id", F.flatten(F.transform("turns", written)).alias("segments"))
     return segments.withColumn("formatted", F.array_join(F.transform("segments", lambda s: s.text), ""))
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lorekeep.llm.text_units import SpanHash, Words, text_chunks
 
@@ -89,8 +90,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length(item_text)), F.lit(0))).first()[0]
     blocks = 1 + size // block_bytes
-    ids = benchmark.schema[item_key].dataType.simpleString()
-    schema = f"{key} long, {item_key} {ids}, coverage double, n_tiles int, longest_tile int"
+    kind = benchmark.schema[item_key].dataType
+    schema = f"{key} long, {item_key} {kind.simpleString()}, coverage double, n_tiles int, longest_tile int"
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     found = None
     for block in range(blocks):
@@ -98,12 +99,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
                 .select(item_key, item_text).collect())
         names = [row[0] for row in rows]
         items = _Items([(number, row[1]) for number, row in enumerate(rows)], min_tile)
-        pairs = texts.mapInArrow(_tile(items, names, min_tile, min_coverage, key, item_key, ids), schema)
+        pairs = texts.mapInArrow(_tile(items, names, min_tile, min_coverage, key, item_key, to_arrow_type(kind)), schema)
         found = pairs if found is None else found.unionByName(pairs)
     return found
 
 
-def _tile(items: _Items, names: list, least: int, min_coverage: float, key: str, item_key: str, ids: str):
+def _tile(items: _Items, names: list, least: int, min_coverage: float, key: str, item_key: str, kind: pa.DataType):
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -127,7 +128,7 @@ def _tile(items: _Items, names: list, least: int, min_coverage: float, key: str,
             if out:
                 doc, item, coverage, count, longest = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(item, pa.string() if ids == "string" else pa.int64()),
+                    [pa.array(doc, pa.int64()), pa.array(item, kind),
                      pa.array(coverage, pa.float64()), pa.array(count, pa.int32()), pa.array(longest, pa.int32())],
                     names=[key, item_key, "coverage", "n_tiles", "longest_tile"])
 

@@ -38,15 +38,12 @@ def repeated_bytes(docs: dict[int, str | None], width: int) -> set[tuple]:
     seen = Counter(d[i:i + width] for d in texts.values() for i in range(len(d) - width + 1))
     rows = set()
     for key, data in texts.items():
-        kept, spans, until, at = bytearray(), 0, 0, 0
-        for i in range(len(data)):
-            if seen.get(data[i:i + width], 0) > 1 and i + width <= len(data):
-                spans += i > until or (i == 0) or (until == 0)
-                until = i + width
-            if i >= until:
-                kept.append(data[i])
-        del at
-        rows.add((key, len(data), len(data) - len(kept), spans, sha(bytes(kept))))
+        mark = bytearray(len(data))
+        for i in range(len(data) - width + 1):
+            if seen[data[i:i + width]] > 1:
+                mark[i:i + width] = b"\1" * width
+        spans = sum(m and not before for before, m in zip(b"\0" + mark, mark, strict=False))
+        rows.add((key, len(data), sum(mark), spans, sha(bytes(b for b, gone in zip(data, mark, strict=True) if not gone))))
     return rows
 
 
