@@ -70,45 +70,49 @@ class SuffixFamily:
         return self._matched
 
 
-def _settle(width: int, batch_bytes: int):
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, rows, waiting, size = SuffixFamily(width), [], [], 0
-
-        def index() -> None:
-            data = np.frombuffer(b"".join(waiting), np.uint8)
-            lengths = np.fromiter(map(len, waiting), np.int64, len(waiting))
+def _settle(width: int, batch_bytes: int, shard_bytes: int):
+    """Settle passages in shards of about ``shard_bytes``; passages of one anchor stay together."""
+
+    def settle_shard(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        family, at = SuffixFamily(width), 0
+        while at < len(rows):
+            batch, size = [], 0
+            while at < len(rows) and size < batch_bytes:
+                batch.append(rows[at][3])
+                size += len(batch[-1])
+                at += 1
+            lengths = np.fromiter(map(len, batch), np.int64, len(batch))
             windows = lengths - width + 1
             begins = np.repeat(np.cumsum(lengths) - lengths - (np.cumsum(windows) - windows), windows)
-            family.add(data, np.arange(int(windows.sum())) + begins)
-
-        for batch in batches:
-            for anchor, run, copies, body in zip(*batch.columns, strict=True):
-                body = body.as_py()
-                rows.append((anchor.as_py(), run.as_py(), copies.as_py(), len(body) - width + 1))
-                waiting.append(body)
-                size += len(body)
-                if size >= batch_bytes:
-                    index()
-                    waiting, size = [], 0
-        if waiting:
-            index()
-        matched, at = family.matched(), 0
-        for some in range(0, len(rows), 5000):
-            part, spans = rows[some:some + 5000], []
-            for _, _, copies, windows in part:
-                starts = np.flatnonzero(matched[at:at + windows])
-                at += windows
-                spans.append([0, WHOLE] if copies > 1
-                             else merged_spans(np.stack([starts, starts + width], axis=1)).ravel().tolist())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in part], pa.int64()), pa.array([r[1] for r in part], pa.int64()),
-                 pa.array(spans, pa.list_(pa.int32()))], names=["anchor", "run", "spans"])
+            family.add(np.frombuffer(b"".join(batch), np.uint8), np.arange(int(windows.sum())) + begins)
+        matched, first, spans = family.matched(), 0, []
+        for _, _, copies, body in rows:
+            starts = np.flatnonzero(matched[first:first + len(body) - width + 1])
+            first += len(body) - width + 1
+            spans.append([0, WHOLE] if copies > 1
+                         else merged_spans(np.stack([starts, starts + width], axis=1)).ravel().tolist())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+             pa.array(spans, pa.list_(pa.int32()))], names=["anchor", "run", "spans"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns, strict=True))
+        shard, size = [], 0
+        for row in rows:
+            if size >= shard_bytes and row[0] != shard[-1][0]:
+                yield settle_shard(shard)
+                shard, size = [], 0
+            shard.append(row)
+            size += len(row[3])
+        if shard:
+            yield settle_shard(shard)
 
     return settle
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, gram: int = 32, text: str = "text",
-                          key: str = "doc_id", batch_bytes: int = 1_000_000, hot_runs: int = 20_000) -> DataFrame:
+                          key: str = "doc_id", batch_bytes: int = 500_000,
+                          shard_bytes: int = 2_000_000, hot_runs: int = 20_000) -> DataFrame:
     """Cut out of every text the strings of ``min_bytes`` or more UTF-8 bytes that also stand elsewhere.
 
     "Elsewhere" is any other place of the corpus, the same text included, and
@@ -128,7 +132,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, gram: int = 32,
     def body(data: bytes):
         return lambda start, end: data[start:end]
 
-    spans = find_repeats(docs, units, body, _settle(min_bytes, batch_bytes), min_bytes, gram, key, text, hot_runs)
+    spans = find_repeats(docs, units, body, _settle(min_bytes, batch_bytes, shard_bytes), min_bytes, gram, key, text, hot_runs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

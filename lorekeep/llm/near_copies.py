@@ -28,6 +28,7 @@ from lorekeep.llm.tables import stored
 from lorekeep.llm.text_units import SpanHash, Words, mix, text_chunks
 
 _PARTS = np.arange(64, dtype=np.uint64) << np.uint64(58)
+_EIGHTHS = np.arange(8, dtype=np.uint64) << np.uint64(61)
 _WEIGHTS = np.array([3, 5, 7, 11], np.uint64)
 
 
@@ -59,15 +60,18 @@ def _signature(own: np.ndarray) -> int:
 def common_shingles(texts: DataFrame, width: int, limit: int, least: int = 4) -> np.ndarray:
     """The corpus's ``limit`` most frequent shingles, most frequent last.
 
-    Every text is counted, two thousand at a time, and of each such lot the
-    shingles in ``least`` texts or more are summed up.
+    Every text is counted.  Each lot of texts that a task receives reports the
+    shingles that ``least`` or more of them hold, and these are summed up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(at, 2000) for batch in batches for at in range(0, batch.num_rows, 2000)):
-            sets = [own for _, own in shingle_sets(part.column(0), width)]
-            if sets:
-                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        for batch in batches:
+            sets = [own for _, own in shingle_sets(batch.column(0), width)]
+            for low, high in zip(_EIGHTHS, [*_EIGHTHS[1:], None], strict=True):  # by value, to sort less at once
+                part = [own[np.searchsorted(own, low):None if high is None else np.searchsorted(own, high)] for own in sets]
+                if not part:
+                    continue
+                shingles, counts = np.unique(np.concatenate(part), return_counts=True)
                 often = counts >= least
                 yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])],
                                                  names=["shingle", "n"])
@@ -177,7 +181,7 @@ def linked_groups(sets: list[np.ndarray], share: tuple[int, int]) -> list[int]:
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 4, percent: int = 85, text: str = "text",
-                      key: str = "doc_id", common: int = 100_000, cluster_sets: int = 3000,
+                      key: str = "doc_id", common: int = 300_000, cluster_sets: int = 3000,
                       crowd: int = 100) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every document.
 

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
@@ -49,7 +49,7 @@ class SpanHash:
     """Hashes of any spans of one sequence, each in constant time."""
 
     def __init__(self, values: np.ndarray) -> None:
-        size = 1 << max(20, int(len(values) + 1).bit_length())
+        size = 1 << max(18, int(len(values) + 1).bit_length())
         powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[:len(values)], out=self._sums[1:])

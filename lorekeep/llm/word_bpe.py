@@ -23,7 +23,7 @@ ROWS_AT_ONCE = 500
 class WordTable:
     """Distinct words and their ids as one flat array; starts anew beyond ``limit`` words."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, limit: int = 150_000) -> None:
         self._tokenizer, self._limit = tokenizer, limit
         self._clear()
 

@@ -69,7 +69,7 @@ def test_repeated_words_match_brute_force(docs, hot_runs):
 
 @pytest.mark.parametrize("hot_runs", [20_000, 2])
 def test_repeated_bytes_match_brute_force(docs, hot_runs):
-    found = remove_repeated_bytes(docs, min_bytes=40, gram=16, batch_bytes=500, hot_runs=hot_runs)
+    found = remove_repeated_bytes(docs, min_bytes=40, gram=16, batch_bytes=500, shard_bytes=3000, hot_runs=hot_runs)
     got = as_set(found, "doc_id", "n_bytes", "n_removed", (F.size("spans") / 2).cast("long"), F.sha2("kept", 256))
     assert got == brute.repeated_bytes(made_up_texts(), 40)
 
