@@ -325,7 +325,6 @@ class PageParser(HTMLParser):
 
     # -- end tags ----------------------------------------------------------
     def handle_endtag(self, tag: str) -> None:
-        self._flush_text()
         here = self._offset()
         close = self.html.find(">", here)
         end = len(self.html) if close < 0 else close + 1
@@ -345,7 +344,11 @@ class PageParser(HTMLParser):
             self._close_to({tag}, here, end)
 
     def _close_to(self, tags: set[str], here: int, end: int) -> None:
-        """Pop implicitly closed elements at ``here``, then the matched one at ``end``."""
+        """Pop implicitly closed elements at ``here``, then the matched one at ``end``.
+
+        Only here does an end tag take effect, and only then does it end a text node.
+        """
+        self._flush_text()
         while self.stack:
             if self.stack[-1].tag in tags:
                 self._pop(end)
@@ -363,7 +366,12 @@ class PageParser(HTMLParser):
 def resolve(base: str | None, href: str) -> str | None:
     """RFC 3986 reference resolution of ``href`` against ``base``; None when impossible."""
     try:
-        return urljoin(base or "", href)
+        before, hash_mark, fragment = href.partition("#")
+        path, query_mark, query = before.partition("?")
+        base = (base or "").partition("#")[0]
+        # A reference without a path keeps the base's path, and its query unless it brings its own, even an empty one.
+        target = urljoin(base, path) if path else base.partition("?")[0] if query_mark else base
+        return target + query_mark + query + hash_mark + fragment
     except ValueError:
         return None
 
@@ -405,15 +413,15 @@ ALL_PARTS = tuple(PART_TYPES)
 
 
 def parsed_type(parts: Iterable[str]) -> T.StructType:
-    return T.StructType([T.StructField(p, PART_TYPES[p]) for p in parts])
+    return T.StructType([T.StructField(p, PART_TYPES[p]) for p in parts] + [T.StructField("error", T.StringType())])
 
 
 def parse_pages(html: Column, url: Column, parts: Iterable[str] = ALL_PARTS, term_class: str = "spell",
                 container_class: str = "article-content", container_tag: str = "div") -> Column:
     """A struct column with the requested parts of each page, one parse per row.
 
-    Null html gives null parts, and so does a body the parser cannot handle
-    (the row itself is kept).  Only the requested parts cross back from
+    Null html gives null parts.  So does a body the parser cannot handle, whose
+    ``error`` then says why; it is null for all other rows.  Only the requested parts cross back from
     the Python worker.
     """
     parts = tuple(parts)
@@ -421,13 +429,15 @@ def parse_pages(html: Column, url: Column, parts: Iterable[str] = ALL_PARTS, ter
 
     @F.pandas_udf(out_type)
     def _parse(htmls: pd.Series, urls: pd.Series) -> pd.DataFrame:
-        cols = {p: [] for p in parts}
+        cols = {p: [] for p in (*parts, "error")}
         for h, u in zip(htmls, urls):
+            error = None
             try:
                 page = (parse_page(h, u, term_class, container_class, container_tag)
                         if isinstance(h, str) else None)
-            except Exception:  # one unparseable body must not fail the whole job
-                page = None
+            except Exception as exc:  # one unparseable body must not fail the whole job
+                page, error = None, f"{type(exc).__name__}: {exc}"
+            cols["error"].append(error)
             for p in parts:
                 cols[p].append(None if page is None else page[p])
         return pd.DataFrame(cols)

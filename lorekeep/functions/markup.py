@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lorekeep.functions.text import strip_whitespace
 
-LINK_TAG = r"(?i)</?a(?=[\s/>])[^>]*>"
+# A quoted attribute value may hold ">".
+LINK_TAG = r"""(?i)</?a(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+>"""
 LEVEL_LABEL = "<b>Level</b>"
 COMPONENTS_LABEL = r"<b>Components?</b>:?"
 RESISTANCE_LABEL = "<b>Spell Resistance</b>"

@@ -60,23 +60,8 @@ def with_path_prefix(df: DataFrame, prefix: str, url_col: str = "url") -> DataFr
     return df.where(F.coalesce(path_of(F.col(url_col)).startswith(prefix), F.lit(False)))
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
-
-    A large crawl already arrives in many scan partitions and is left as it
-    is; only an input with fewer partitions than the cluster has cores is
-    hash-distributed by page id first, so a small table does not parse on a
-    single core.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores and "page_id" in pages.columns:
-        return pages.repartition(cores, "page_id")
-    return pages
-
-
 def parsed(pages: DataFrame, parts: Iterable[str] = ALL_PARTS, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
     """``keep`` columns plus a ``p`` struct of parse results, one parse per row."""
-    pages = spread_for_parsing(pages)
     return pages.select(*keep, parse_pages(F.col("html"), F.col("url"), parts).alias("p"))
 
 
@@ -115,7 +100,8 @@ def follow_links(pages: DataFrame, frontier: DataFrame, columns: Sequence[str])
 
 def article_fields(parsed_pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Markup, clean/flat text and labelled fields from parsed pages."""
-    m = parsed_pages.select(*keep, F.col("p.headings").alias("nodes"), F.col("p.markup").alias("markup"))
+    m = parsed_pages.select(*keep, F.col("p.headings").alias("nodes"), F.col("p.markup").alias("markup"),
+                            F.col("p.error").alias("error"))
     m = m.withColumn("clean", mk.clean_markup(F.col("markup")))
     m = m.withColumn("flat", mk.flatten_markup(F.col("clean")))
     return m.select(
@@ -123,12 +109,16 @@ def article_fields(parsed_pages: DataFrame, keep: Sequence[str]) -> DataFrame:
         mk.level_text(F.col("flat")).alias("level"),
         mk.components_text(F.col("clean")).alias("components"),
         mk.resistance_first_line(F.col("clean")).alias("resistance"),
-        mk.resistance_anywhere(F.col("clean")).alias("SR"))
+        mk.resistance_anywhere(F.col("clean")).alias("SR"), "error")
 
 
 def catalog_records(fields: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Validated catalog records from article fields."""
     status, reason = mk.validate_record(F.col("first"), F.col("level"), F.col("components"))
+    # A page the parser could not read is quarantined with the parser's own reason.
+    unread = F.col("error").isNotNull()
+    status = F.when(unread, "rejected").otherwise(status)
+    reason = F.when(unread, F.concat(F.lit("unreadable page: "), "error")).otherwise(reason)
     return fields.select(
         *keep, F.col("first").alias("name"), mk.parse_levels(F.col("level")).alias("levels"),
         mk.parse_codes(F.col("components")).alias("components"), "SR",
@@ -156,14 +146,14 @@ def extract_headings(pages: DataFrame) -> DataFrame:
 
 def extract_terms(pages: DataFrame, css_class: str = "spell") -> DataFrame:
     """``(page_id, url, terms)``: distinct texts of links carrying a class token, sorted."""
-    p = spread_for_parsing(pages).select(
+    p = pages.select(
         "page_id", "url", parse_pages(F.col("html"), F.col("url"), ["terms"], term_class=css_class).alias("p"))
     return p.select("page_id", "url", F.col("p.terms").alias("terms"))
 
 
 def extract_block(pages: DataFrame, css_class: str = "article-content", tag: str = "div") -> DataFrame:
     """``(page_id, url, markup)``: child-element markup of the first ``tag`` with a class token."""
-    p = spread_for_parsing(pages).select(
+    p = pages.select(
         "page_id", "url", parse_pages(F.col("html"), F.col("url"), ["markup"], container_class=css_class,
                                       container_tag=tag).alias("p"))
     return p.select("page_id", "url", F.col("p.markup").alias("markup"))

@@ -192,7 +192,7 @@ def pagerank_trace(edges: DataFrame, sources: DataFrame, state_dir: str, iterati
 
 
 def pagerank_until_stable(edges: DataFrame, sources: DataFrame, tolerance: float = 5e-8,
-                          max_rounds: int = 2000, damping: float = DAMPING, base: float = BASE,
+                          max_rounds: int | None = None, damping: float = DAMPING, base: float = BASE,
                           check_every: int = 5) -> tuple[DataFrame, int, bool]:
     """Iterate until the largest relative change of any rank is below ``tolerance``.
 
@@ -215,7 +215,7 @@ def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_ev
     r = 0
     ranks = None
     try:
-        while r < max_rounds and not converged:
+        while not converged and (max_rounds is None or r < max_rounds):
             for _ in range(check_every - 1):
                 src_ranks = _sending(_round(prepared, src_ranks, base, damping))
                 r += 1
@@ -233,13 +233,14 @@ def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_ev
         prepared.unpersist()
 
 
-def hop_counts(edges: DataFrame, start: str, state_dir: str, max_rounds: int = 10_000) -> tuple[DataFrame, bool]:
+def hop_counts(edges: DataFrame, start: str, state_dir: str, max_rounds: int | None = None) -> tuple[DataFrame, bool]:
     """Breadth-first hop distance from ``start`` by rounds of message passing.
 
     Each round sends a message from the newest frontier along its out-links,
     keeps targets not seen before, and saves them as the round's table.  The
     loop stops when a round finds nothing new; a rerun resumes after the last
-    saved round.  Returns ``(id, hops)`` and whether it stopped by itself.
+    saved round.  Returns ``(id, hops)`` and whether it stopped by itself,
+    which only a ``max_rounds`` set by the caller can prevent.
     """
     spark = edges.sparkSession
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
@@ -253,7 +254,7 @@ def hop_counts(edges: DataFrame, start: str, state_dir: str, max_rounds: int = 1
     try:
         r = done[-1]
         frontier = spark.read.parquet(round_path(state_dir, r))
-        while r < max_rounds:
+        while max_rounds is None or r < max_rounds:
             if frontier.isEmpty():
                 converged = True
                 break

@@ -86,14 +86,14 @@ def keyword_pages(tagged: DataFrame, key_col: str = "url", terms_col: str = "spe
     return terms.groupBy(key_col).agg(F.count_distinct("term").alias("matches"))
 
 
-def approx_term_page_counts(tagged: DataFrame, key_col: str = "url", terms_col: str = "spells",
-                            rsd: float = 0.01) -> DataFrame:
-    """``(term, monsters)`` estimated with HyperLogLog++ at relative deviation ``rsd``.
+def approx_term_page_counts(tagged: DataFrame, key_col: str = "url", terms_col: str = "spells") -> DataFrame:
+    """``(term, monsters)``: how many distinct pages list each term.
 
-    The sketch merges map-side, so a term listed by a large share of pages
-    costs one small sketch per task instead of a set of its pages.
+    The counts are exact: with many small terms a sketch leaves any stated
+    error for some of them.  Two aggregates, first by term and page, keep a term
+    that a large share of pages lists from meeting in one task.
     """
     return (tagged.select(key_col, F.explode(terms_col).alias("term"))
             .where(F.col("term").isNotNull())
-            .groupBy("term")
-            .agg(F.approx_count_distinct(key_col, rsd).cast("double").alias("monsters")))
+            .select("term", key_col).distinct().groupBy("term")
+            .agg(F.count(key_col).cast("double").alias("monsters")))

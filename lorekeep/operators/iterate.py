@@ -4,7 +4,7 @@ Each round every sender sees the same snapshot of the state: ``send`` turns
 the state into messages keyed by target ``id``, ``combine`` reduces them to
 one per target (use partial aggregates so hot targets combine map-side), and
 ``update`` folds them into a new state.  The loop stops when a round sends
-nothing or after ``max_rounds``.  Each round's state is checkpointed to the
+nothing; only a caller who sets ``max_rounds`` can end it earlier.  Each round's state is checkpointed to the
 session's checkpoint folder, which cuts the lineage and survives the loss of
 executors.
 """
@@ -12,6 +12,7 @@ executors.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +22,17 @@ Update = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
 def iterate_messages(state: DataFrame, send: Send, combine: Combine, update: Update,
-                     max_rounds: int = 100) -> tuple[DataFrame, int, bool]:
+                     max_rounds: int | None = None) -> tuple[DataFrame, int, bool]:
     """Run rounds until no messages are sent; returns ``(state, rounds, converged)``.
 
     ``send(state, round)`` and ``update(state, combined, round)`` receive the
     1-based round number.
     """
     current = state.checkpoint()
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
+        if max_rounds is not None and r > max_rounds:
+            return current, max_rounds, False
         messages = send(current, r).checkpoint()
         if messages.isEmpty():
             return current, r - 1, True
         current = update(current, combine(messages), r).checkpoint()
-    return current, max_rounds, False

@@ -104,8 +104,8 @@ GROUP BY url
 
 
 def approx_monsters_per_spell(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct monster pages per spell term (1% relative deviation)."""
-    return ix.approx_term_page_counts(_tags(spark, base), rsd=0.01)
+    """Distinct monster pages per spell term (exact, so within any allowed error)."""
+    return ix.approx_term_page_counts(_tags(spark, base))
 
 
 def monster_max_spell_level(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,10 @@ code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +20,23 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+@cache
+def code_digest() -> str:
+    """A digest of the library's source, so that results of other code are never taken for this code's."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for file in sorted(root.rglob("*.py")):
+        digest.update(f"{file.relative_to(root)}\0".encode() + file.read_bytes())
+    return digest.hexdigest()
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification times).
+    """A digest of the library's code and of the files under ``paths`` (names, sizes, modification times).
 
     Saved iteration state is keyed by it, so replacing an input in place
     starts a fresh run instead of resuming rounds computed from old data.
     """
-    import hashlib
-    digest = hashlib.sha1()
+    digest = hashlib.sha1(code_digest().encode())
     for path in paths:
         fs, jpath = _fs(spark, path)
         if not fs.exists(jpath):

@@ -53,7 +53,7 @@ def start_combat_stream(spark: SparkSession, landing: str, creatures: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         net = cb.combine_deltas(batch).withColumn("bucket", key_bucket(F.col("id")))
         write_batch(net, f"{out}/net", batch_id, partition_by=["bucket"])
-        mine = spark.read.parquet(f"{out}/net/batch_id={batch_id}")
+        mine = spark.read.schema(NET_SCHEMA).parquet(f"{out}/net/batch_id={batch_id}")
         # At most BUCKETS bucket numbers reach the driver; they prune the log scan.
         buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
         touched = mine.select("id").distinct()

@@ -36,7 +36,7 @@ def start_index_stream(spark: SparkSession, landing: str, out: str, checkpoint:
         new = (ix.explode_postings(batch).where(F.col("term").isNotNull() & F.col("name").isNotNull())
                .distinct().withColumn("bucket", key_bucket(F.col("term"))))
         write_batch(new, f"{out}/postings", batch_id, partition_by=["bucket"])
-        mine = spark.read.parquet(f"{out}/postings/batch_id={batch_id}")
+        mine = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{out}/postings/batch_id={batch_id}")
         # At most BUCKETS values: the log is read only in the buckets this batch touched.
         buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
         touched = mine.select("term").distinct()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lorekeep.functions import markup as mk
-from lorekeep.functions.html import parse_page
+from lorekeep.functions.html import parse_page, resolve
+from lorekeep.functions.markup import clean_markup
 from lorekeep.operators import crawl as cr
 from lorekeep.plans import page_jobs as pj
 
@@ -235,3 +236,20 @@ def test_crawled_link_pagerank_matches_python(spark, sf001):
     got = dict(pj.crawled_link_pagerank(spark, sf001).collect())
     assert set(got) == set(rank)
     assert max(abs(got[k] - rank[k]) / rank[k] for k in rank) < 1e-9
+
+
+def test_references_keep_empty_queries_and_fragments():
+    base = "https://w.test/p/q?old=1#top"
+    assert [resolve(base, href) for href in ("#", "/a#", "/a?", "?", "?n=2#x", "r", "")] == [
+        "https://w.test/p/q?old=1#", "https://w.test/a#", "https://w.test/a?", "https://w.test/p/q?",
+        "https://w.test/p/q?n=2#x", "https://w.test/p/r", "https://w.test/p/q?old=1"]
+
+
+def test_an_ignored_end_tag_does_not_split_a_text_node():
+    assert parse_page("<h1>Dire </b>Rat</h1>")["headings"] == ["Dire Rat"]
+
+
+def test_link_tags_with_quoted_angle_brackets_go_whole(spark):
+    # Made-up markup.
+    df = spark.createDataFrame([('<a title="x > y" href="/q">bard</a> it\'s <a href=it\'s>b</a> <abbr>c</abbr>',)], "m string")
+    assert df.select(clean_markup(F.col("m"))).first()[0] == "bard it's b <abbr>c</abbr>"
