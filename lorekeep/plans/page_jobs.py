@@ -17,6 +17,7 @@ from lorekeep.operators import catalog as cat
 from lorekeep.operators import crawl as cr
 from lorekeep.operators import graph as g
 from lorekeep.operators import index as ix
+from lorekeep.operators.catalog import WIZARD
 from lorekeep.plans import keep_result, result_dir
 from lorekeep.session import output_dir
 from lorekeep.sources.storage import commit_version, fingerprint, is_committed, read_versioned, save_table
@@ -247,6 +248,20 @@ def catalog_merge_recrawl(spark: SparkSession, base: str) -> DataFrame:
     return read_versioned(spark, path)
 
 
+def spell_level_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Merged catalog rows per source page and wizard level, to check the merge end to end.
+
+    The wizard level may stand under any spelling of the class name, spaces
+    aside; a row whose spellings disagree counts under each of its levels.
+    """
+    levels = F.array_distinct(F.transform(
+        F.filter(F.map_entries("levels"), lambda e: (F.replace(e["key"], F.lit(" "), F.lit("")) == WIZARD) & e["value"].isNotNull()),
+        lambda e: e["value"]))
+    found = catalog_merge_recrawl(spark, base).select("source_url", "origin", F.explode(levels).alias("level"))
+    return found.groupBy("source_url", "level", "origin").agg(F.count("*").alias("spells")).select(
+        "source_url", "level", "spells", "origin")
+
+
 def crawl_status_report(spark: SparkSession, base: str) -> DataFrame:
     """Fetch health per spider and site section (the first two path segments).
 

@@ -253,3 +253,13 @@ def test_link_tags_with_quoted_angle_brackets_go_whole(spark):
     # Made-up markup.
     df = spark.createDataFrame([('<a title="x > y" href="/q">bard</a> it\'s <a href=it\'s>b</a> <abbr>c</abbr>',)], "m string")
     assert df.select(clean_markup(F.col("m"))).first()[0] == "bard it's b <abbr>c</abbr>"
+
+
+def test_levels_by_source_count_merged_rows(spark, odd):
+    want = {}
+    for r in pj.catalog_merge_recrawl(spark, odd).collect():
+        for level in {v for k, v in (r.levels or {}).items() if k.replace(" ", "") == "sorcerer/wizard" and v is not None}:
+            key = (r.source_url, level, r.origin)
+            want[key] = want.get(key, 0) + 1
+    got = {(r.source_url, r.level, r.origin): r.spells for r in pj.spell_level_by_source(spark, odd).collect()}
+    assert got == want and len(got) > 0
