@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lorekeep.llm.components import connect
 from lorekeep.llm.tables import stored
@@ -244,10 +245,11 @@ def _still_open(signed: DataFrame, groups: DataFrame, percent: int, crowd: int)
     holders = (signed.where("n_shingles > 0").select("same", "n_shingles", "prefix").join(known, "same", "left")
                .select("same", F.col("n_shingles").alias("n"), F.coalesce("grp", "same").alias("grp"),
                        F.explode("prefix").alias("shingle")))
-    torn = holders.groupBy("shingle").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("shingle")
-    held = stored(holders.join(torn, "shingle").distinct(), "open-shingles")
-    sizes = held.groupBy("shingle").agg((F.count("*") > crowd).alias("crowded"))
-    held = held.join(sizes, "shingle")
+    # One shuffle by shingle serves the choice of shingles, the removal of copies and the count.
+    same_shingle = Window.partitionBy("shingle")
+    torn = F.min("grp").over(same_shingle) < F.max("grp").over(same_shingle)
+    held = holders.withColumn("torn", torn).where("torn").drop("torn").distinct()
+    held = stored(held.withColumn("crowded", F.count("*").over(same_shingle) > crowd), "open-shingles")
     few = held.where("not crowded").select("shingle", "same", "n", "grp")
     other = few.toDF("shingle", "same_b", "n_b", "grp_b")
     # Of two sets with n and n_b shingles, at least this many must be shared among the first ones.
