@@ -10,12 +10,13 @@ matches: equal strings become neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lorekeep.llm.repeats import WHOLE, find_repeats, merged_spans
 from lorekeep.llm.text_units import SpanHash, byte_values
@@ -112,16 +113,17 @@ def _settle(width: int, batch_bytes: int, shard_bytes: int):
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, gram: int = 32, text: str = "text",
                           key: str = "doc_id", batch_bytes: int = 500_000,
-                          shard_bytes: int = 2_000_000, hot_runs: int = 20_000) -> DataFrame:
+                          shard_bytes: int = 2_000_000, hot_runs: int = 20_000, carry: Sequence[str] = ()) -> DataFrame:
     """Cut out of every text the strings of ``min_bytes`` or more UTF-8 bytes that also stand elsewhere.
 
     "Elsewhere" is any other place of the corpus, the same text included, and
     strings are judged on the input: all copies go, the first one too.  Returns
     ``key``, ``n_bytes``, ``n_removed``, ``spans`` (removed bytes, start and
     end, flat, as maximal runs) and ``kept``, the other bytes in order; a cut
-    may fall inside a character.  A null, empty or short text is kept whole.
-    Rows with a null key are left out, since no result could name them; rows
-    with equal keys and texts are copies of each other.
+    may fall inside a character.  Columns of ``docs`` named in ``carry`` follow
+    unchanged, which saves joining them on again.  A null, empty or short text
+    is kept whole.  Rows with a null key are left out, since no result could
+    name them; rows with equal keys and texts are copies of each other.
     """
     if gram < 8 or gram > min_bytes:
         raise ValueError("gram must lie between 8 and min_bytes")
@@ -148,9 +150,11 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, gram: int = 32,
                 n, gone, removed, left = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(n, pa.int64()), pa.array(gone, pa.int64()),
-                     pa.array(removed, pa.list_(pa.int32())), pa.array(left, pa.binary())],
-                    names=[key, "n_bytes", "n_removed", "spans", "kept"])
-
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, f"{key} long, n_bytes long, n_removed long, spans array<int>, kept binary")
+                     pa.array(removed, pa.list_(pa.int32())), pa.array(left, pa.binary()), *batch.columns[3:]],
+                    names=[key, "n_bytes", "n_removed", "spans", "kept", *carry])
+
+    carried = [F.col(name).alias(f"carried_{i}") for i, name in enumerate(carry)]
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), *carried)
+    schema = StructType.fromDDL(f"{key} long, n_bytes long, n_removed long, spans array<int>, kept binary")
+    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans", *texts.columns[2:])
+            .mapInArrow(cut, StructType(schema.fields + [docs.schema[name] for name in carry])))

@@ -74,6 +74,14 @@ def test_repeated_bytes_match_brute_force(docs, hot_runs):
     assert got == brute.repeated_bytes(made_up_texts(), 40)
 
 
+def test_named_columns_follow_the_cut(spark):
+    passage = "0123456789" * 5
+    rows = [(1, "a" + passage, "x"), (2, passage + "b", None), (3, None, "z")]
+    found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_bytes=50,
+                                  carry=["source"]).collect()
+    assert sorted((r.doc_id, bytes(r.kept), r.source) for r in found) == [(1, b"a", "x"), (2, b"b", None), (3, b"", "z")]
+
+
 def test_automaton_knows_the_longest_match_elsewhere():
     automaton = SuffixAutomaton()
     first, second = automaton.add(list("abcab")), automaton.add(list("xbca"))
