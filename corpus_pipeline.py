@@ -36,18 +36,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages of 200 or more bytes that stand elsewhere too; documents with nothing left go."""
-    cut = remove_repeated_bytes(docs, min_bytes=200).where("n_removed > 0")
+    cut = remove_repeated_bytes(docs, min_bytes=200, carry=["lang", "source"])
     # A cut may leave part of a character, which becomes a replacement character and goes as well.
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    changed = cut.select("doc_id", left.alias("left"))
-    text = F.coalesce("left", "text")
-    return (docs.select(COLUMNS).join(changed, "doc_id", "left").withColumn("text", text)
+    kept = F.col("kept").cast("string")
+    left = F.translate(F.make_valid_utf8(kept), "\N{REPLACEMENT CHARACTER}", "")
+    return (cut.withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(kept))
             .where(F.col("text").rlike("\\S")).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
     leaks = find_contamination(docs, read_table(spark, base, "benchmark")).select("doc_id").distinct()
+    leaks = stored(leaks, "leaks")  # a short list of known size lets the documents stay where they are
     return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti")
 
 
