@@ -81,30 +81,28 @@ def fixed_partitioning(spark):
 
 
 def _prepare(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Cached round input ``(src, dst, w, dst_is_src)``, hash-partitioned on ``src``.
+    """Cached round input ``(src, dst, w, marks_source)``, hash-partitioned on ``src``.
 
-    Repeated links are merged into weighted edges, each edge knows whether its
-    target is a source, and every source gets a zero-weight marker edge to
-    itself so that it appears in every round's output even when it receives
-    nothing.  A round is then one join with the sending ranks and one partial
-    aggregate per target; no per-round join with the source list is needed.
+    Repeated links are merged into weighted edges, and every source gets a
+    weightless marker edge to itself.  The marker tells a round's aggregate that
+    the page is a source, and keeps it in the output when it receives nothing.
+    A round is then one join with the sending ranks and one partial aggregate
+    per target; no per-round join with the source list is needed.
     """
     spark = edges.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     srcs = sources.select(F.col("id").alias("src"))
-    flags = srcs.select(F.col("src").alias("dst"), F.lit(True).alias("dst_is_src"))
-    weighted = link_weights(edges).join(flags, "dst", "left").select(
-        "src", "dst", "w", F.coalesce(F.col("dst_is_src"), F.lit(False)).alias("dst_is_src"))
+    weighted = link_weights(edges).select("src", "dst", "w", F.lit(False).alias("marks_source"))
     markers = srcs.select("src", F.col("src").alias("dst"), F.lit(None).cast("double").alias("w"),
-                          F.lit(True).alias("dst_is_src"))
+                          F.lit(True).alias("marks_source"))
     return weighted.unionByName(markers).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _round(prepared: DataFrame, src_ranks: DataFrame, base: float, damping: float) -> DataFrame:
     """One round: ``(id, is_src, total, rank)`` from the sending ranks ``(src, rank)``."""
     sent = prepared.join(src_ranks, "src").select(
-        F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("c"), "dst_is_src")
-    agg = sent.groupBy("id").agg(F.sum("c").alias("total"), F.max("dst_is_src").alias("is_src"))
+        F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("c"), "marks_source")
+    agg = sent.groupBy("id").agg(F.sum("c").alias("total"), F.max("marks_source").alias("is_src"))
     rank = (F.when(F.col("is_src"), F.lit(base)).otherwise(F.lit(0.0))
             + F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0)))
     return agg.select("id", "is_src", "total", rank.alias("rank"))
