@@ -222,7 +222,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     alike = connect(_to_leader(signed.select("same", F.explode("bands").alias("band")), "band"), "same", "leader")
     links = stored(linked(alike.select(F.col("root").alias("cluster"), F.col("node").alias("same"))), "links")
     groups = connect(links, "same", "linked")
-    more = stored(linked(_still_open(signed, groups, percent, crowd)), "more-links")
+    more = stored(linked(_still_open(signed, groups, percent, crowd, cluster_sets)), "more-links")
     groups = connect(links.unionByName(more), "same", "linked").select(F.col("node").alias("same"), "root")
 
     least = one_each.join(groups, "same", "left").withColumn("root", F.coalesce("root", "same"))
@@ -239,7 +239,8 @@ def _to_leader(holders: DataFrame, by: str) -> DataFrame:
     return holders.join(leaders.select(by, "leader"), by).where("same <> leader").select("same", "leader").distinct()
 
 
-def _still_open(signed: DataFrame, groups: DataFrame, percent: int, crowd: int) -> DataFrame:
+def _still_open(signed: DataFrame, groups: DataFrame, percent: int, crowd: int,
+                cluster_sets: int) -> DataFrame:
     """Clusters of sets from different groups that by their first shingles could still be linked."""
     known = groups.select(F.col("node").alias("same"), F.col("root").alias("grp"))
     holders = (signed.where("n_shingles > 0").select("same", "n_shingles", "prefix").join(known, "same", "left")
@@ -258,8 +259,23 @@ def _still_open(signed: DataFrame, groups: DataFrame, percent: int, crowd: int)
     pairs = (few.join(other, "shingle").where("same < same_b and grp <> grp_b")
              .where((100 * F.col("n") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n")))
              .groupBy("same", "same_b", "n", "n_b").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed))
-    together = pairs.select(F.xxhash64("same", "same_b").alias("cluster"), F.explode(F.array("same", "same_b")).alias("same"))
-    return together.unionByName(held.where("crowded").select(F.col("shingle").alias("cluster"), "same"))
+    # Shingles of one passage have the same holders, who need to meet only once.
+    crowds = held.where("crowded").select(F.bit_xor(F.xxhash64("same")).over(same_shingle).alias("cluster"), "same").distinct()
+    return _pairs_together(stored(pairs.select("same", "same_b"), "open-pairs"), cluster_sets).unionByName(crowds)
+
+
+def _pairs_together(pairs: DataFrame, cluster_sets: int) -> DataFrame:
+    """Clusters in which both sets of every pair meet.
+
+    Pairs that hang together form one cluster, so that a set in many pairs is
+    read once.  Where that would exceed ``cluster_sets``, each pair stays alone.
+    """
+    chains = connect(pairs, "same", "same_b")
+    small = chains.join(chains.groupBy("root").agg(F.count("*").alias("sets")), "root").where(F.col("sets") <= cluster_sets)
+    small = stored(small.select(F.col("root").alias("cluster"), F.col("node").alias("same")), "pair-chains")
+    alone = pairs.join(small.select("same"), "same", "left_anti")
+    return small.unionByName(alone.select(F.xxhash64("same", "same_b").alias("cluster"),
+                                          F.explode(F.array("same", "same_b")).alias("same")))
 
 
 def _join_clusters(texts: DataFrame, one_each: DataFrame, clusters: DataFrame, shingle_words: int, percent: int,
