@@ -294,7 +294,7 @@ def _join_clusters(texts: DataFrame, one_each: DataFrame, clusters: DataFrame, s
              .select("doc_id", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     placed = stored(dealt.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "low", "high")).alias("tasks")),
                     "cluster-tasks")
-    held = (texts.join(placed, "doc_id").select(F.explode("tasks").alias("task"), "text")
+    held = (_likely_among(texts, placed).join(placed, "doc_id").select(F.explode("tasks").alias("task"), "text")
             .select("task.cluster", "task.low", "task.high", "text"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,6 +317,20 @@ def _join_clusters(texts: DataFrame, one_each: DataFrame, clusters: DataFrame, s
     return held.repartition(*task).sortWithinPartitions(*task).mapInArrow(join, "same long, linked long")
 
 
+def _likely_among(texts: DataFrame, wanted: DataFrame, words: int = 1 << 19) -> DataFrame:
+    """``texts`` without most rows whose ``doc_id`` is not in ``wanted``, so that few texts are shuffled to join it.
+
+    Every wanted id sets one bit of a table of ``words`` 64-bit rows, which is
+    small enough to broadcast however many ids there are.  Rows that hit
+    another id's bit stay and are left to the join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(words * 64))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {words * 64}) % 64 as int))")
+    table = wanted.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    hit = (F.shiftright(place, 6) == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(table), hit, "left_semi")
+
+
 def _bands(own: np.ndarray) -> np.ndarray:
     """Hashes of four minima each; the minima are those of sixty-four equal parts of the hash range."""
     least = own[np.searchsorted(own, _PARTS) % len(own)].reshape(-1, len(_WEIGHTS))
