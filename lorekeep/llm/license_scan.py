@@ -1,11 +1,13 @@
-"""Find license notices: exact phrases, and lines that contain most of a notice's words.
-
-The second part is a set-similarity join between lines and notice templates.
-Template words are ordered by how many lines of the whole corpus hold them,
-rarest first.  A line can only reach the containment threshold if it holds
-one of a template's rarest few words (its prefix), has enough words, and if
-enough template words are left after the first one it shares; only lines that
-pass all three are compared in full.
+"""Find license notices: exact phrases, and neighbouring lines that contain most of a notice's words.
+
+The second part is a set-similarity join between runs of lines and notice
+templates; notices are often wrapped, so a run may have as many lines as the
+template has words.  A run ends where a line break parts two sentences, or else
+a German "mit" near some other license would pass for the MIT notice.  Template words are ordered by how many lines of the whole
+corpus hold them, rarest first.  A run can only reach the containment threshold
+if it holds one of a template's rarest few words (its prefix), has enough
+words, and if enough template words are left after each one it lacks; only
+where the lines around a prefix word pass all three are runs compared in full.
 """
 
 from __future__ import annotations
@@ -71,32 +73,98 @@ class TemplateIndex:
     """Templates as word lists in global frequency order, with an index of their prefixes."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]], frequency: Mapping[bytes, int], threshold: float) -> None:
-        self.templates: list[tuple[str, list[bytes], int]] = []
-        self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.templates: list[tuple[str, list[bytes], int, int]] = []
+        self.prefixes: dict[bytes, list[int]] = defaultdict(list)
         for label, texts in templates.items():
             for words in map(normalised_words, texts):
                 ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
                 needed = max(1, math.ceil(threshold * len(ordered) - 1e-9))
-                for position, word in enumerate(ordered[:len(ordered) - needed + 1]):
-                    self.prefixes[word].append((len(self.templates), position))
-                self.templates.append((label, ordered, needed))
+                for word in ordered[:len(ordered) - needed + 1]:
+                    self.prefixes[word].append(len(self.templates))
+                self.templates.append((label, ordered, needed, len(words)))
         self.rare = set(self.prefixes)
 
-    def matches(self, line: set[bytes]) -> dict[str, float]:
-        """Label -> containment of its best template, for those that reach the threshold."""
-        first: dict[int, int] = {}
-        for word in self.rare & line:
-            for template, position in self.prefixes[word]:
-                first[template] = min(position, first.get(template, position))
-        found: dict[str, float] = {}
-        for template, position in first.items():
-            label, ordered, needed = self.templates[template]
-            if len(line) < needed or len(ordered) - position < needed:
-                continue
-            shared = len(line.intersection(ordered))
-            if shared >= needed:
-                found[label] = max(found.get(label, 0.0), shared / len(ordered))
-        return found
+    def matches(self, lines: Sequence[list[bytes]]) -> Iterator[tuple[str, float, range]]:
+        """Label, containment and lines of every run that reaches a template's threshold (see ``_runs``)."""
+        near: dict[int, list[int]] = defaultdict(list)
+        for number, line in enumerate(lines):
+            for word in self.rare.intersection(line):
+                for template in self.prefixes[word]:
+                    near[template].append(number)
+        for template, places in near.items():
+            label, ordered, needed, longest = self.templates[template]
+            for reach in _reaches(places, longest, len(lines)):
+                around = lines[reach.start:reach.stop]
+                held = set().union(*around)
+                if len(held) < needed or not _enough_left(ordered, held, needed):
+                    continue
+                shared = [held.intersection(ordered).intersection(line) for line in around]
+                for run, n_words in _runs(shared, needed, longest):
+                    yield label, n_words / len(ordered), range(reach.start + run.start, reach.start + run.stop)
+
+
+def _passages(text: str, data: bytes) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """Numbered lines with words, parted where one line ends a sentence and the next begins with a capital letter."""
+    passage: list[tuple[int, list[bytes]]] = []
+    ended = False
+    for number, (line, words) in enumerate(zip(text.split("\n"), map(bytes.split, data.split(b"\n")), strict=True)):
+        if not words:
+            continue
+        if ended and next(filter(str.isalnum, line), "").isupper():
+            yield passage
+            passage = []
+        passage.append((number, words))
+        ended = line.rstrip(" \t\r\"')]*/").endswith((".", "!", "?"))
+    yield passage
+
+
+def _reaches(places: Sequence[int], longest: int, n_lines: int) -> list[range]:
+    """The lines that runs of up to ``longest`` lines around the ascending ``places`` can touch, overlaps merged."""
+    merged: list[range] = []
+    for place in places:
+        first, end = max(0, place - longest + 1), min(n_lines, place + longest)
+        if merged and first < merged[-1].stop:
+            merged[-1] = range(merged[-1].start, end)
+        else:
+            merged.append(range(first, end))
+    return merged
+
+
+def _enough_left(ordered: Sequence[bytes], held: set[bytes], needed: int) -> bool:
+    spare = len(ordered) - needed
+    for word in ordered:
+        if word not in held:
+            spare -= 1
+            if spare < 0:
+                return False
+    return True
+
+
+def _runs(shared: Sequence[set[bytes]], needed: int, longest: int) -> Iterator[tuple[range, int]]:
+    """The shortest runs of up to ``longest`` lines with ``needed`` distinct words, and how many words each has.
+
+    Lines right before and after a run that add words to it are part of it.
+    """
+    latest: dict[bytes, int] = {}
+    for number, words in enumerate(shared):
+        if not words:
+            continue
+        latest.update(dict.fromkeys(words, number))
+        if len(latest) < needed:
+            continue
+        first = sorted(latest.values(), reverse=True)[needed - 1]
+        if first <= number - longest:
+            continue
+        latest.clear()  # the next run starts after this one
+        end = number + 1
+        held = set().union(*shared[first:end])
+        while first > 0 and not shared[first - 1] <= held:
+            first -= 1
+            held |= shared[first]
+        while end < len(shared) and not shared[end] <= held:
+            held |= shared[end]
+            end += 1
+        yield range(first, end), len(held)
 
 
 def _phrase_places(words: list[bytes], phrases: Mapping[bytes, str]) -> list[tuple[int, str]]:
@@ -117,10 +185,12 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
     ``n_words``; ``n_base``, ``first_word``, ``last_word``: the places of the
     exact phrases (count, smallest and largest start, null without one);
     ``base_labels``: their labels; ``labels``: those and the labels of every
-    template of which a line holds at least ``threshold`` of the distinct
-    words; ``matched_lines``: the lines that do, from 0; ``score``: the
-    largest containment, 1 for a phrase.  A null or empty text has no words
-    and no labels.  Result columns replace columns of the same names.
+    template of which a line, or a run of neighbouring lines, holds at least
+    ``threshold`` of the distinct words; ``matched_lines``: the lines that do,
+    from 0; ``score``: the largest containment, 1 for a phrase.  Lines without
+    words neither end a run nor count as its lines; a line break between two
+    sentences ends it.  A null or empty text has
+    no words and no labels.  Result columns replace columns of the same names.
     """
     exact = {b" " + b" ".join(normalised_words(p)) + b" ": label for p, label in phrases.items()}
     vocabulary = {w for texts in templates.values() for t in texts for w in normalised_words(t)}
@@ -130,22 +200,21 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
         for batch in batches:
             rows = []
             for value in batch.column(at):
-                data = (value.as_py() or "").encode().translate(_WORD_LINES)
+                content = value.as_py() or ""
+                data = content.encode().translate(_WORD_LINES)
                 words = data.split()
                 places = _phrase_places(words, exact)
                 best: dict[str, float] = {}
-                lines = []
+                matched: set[int] = set()
                 if not index.rare.isdisjoint(words):
-                    for number, line in enumerate(data.split(b"\n")):
-                        found = index.matches(set(line.split()))
-                        if found:
-                            lines.append(number)
-                            for label, share in found.items():
-                                best[label] = max(share, best.get(label, 0.0))
+                    for passage in _passages(content, data):
+                        for label, share, run in index.matches([line for _, line in passage]):
+                            matched.update(passage[i][0] for i in run)
+                            best[label] = max(share, best.get(label, 0.0))
                 starts = [start for start, _ in places]
                 base = sorted({label for _, label in places})
                 rows.append((len(words), len(places), min(starts, default=None), max(starts, default=None),
-                             ",".join(base), ",".join(sorted({*base, *best})), lines,
+                             ",".join(base), ",".join(sorted({*base, *best})), sorted(matched),
                              1.0 if places else max(best.values(), default=0.0)))
             added = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)] \
                 if rows else [pa.array([], kind) for kind in kinds]

@@ -184,6 +184,26 @@ def test_license_notices(spark):
     assert got[4].labels == ""
 
 
+def test_wrapped_license_notices(spark):
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+           "file, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    gpl = ("This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n"
+           "(at your option) any later version.")
+    words = "This Source Code Form is subject to the terms of the Mozilla Public License v 2 0".split()
+    rows = [(1, mpl), (2, gpl), (3, "Intro.\n\n# " + mpl.replace("\n", "\n#\n# ")), (4, "\n".join(words)),
+            (5, "\n".join(" ".join([w, *["filler\n"] * 20]) for w in words)), (6, f"{gpl}\n\n{mpl}"),
+            (7, "Das Haus mit Garten.\nLicensed under the Apache License, Version 2.0."),
+            (8, "Subject to the terms of this source code form, the Mozilla Public License v.\n2.0")]
+    got = {r.doc_id: (r.labels, r.matched_lines, round(r.score, 3))
+           for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: ("mpl-2", [0, 1], 1.0), 2: ("gpl-3", [0, 1, 2], 0.833), 3: ("mpl-2", [2, 4], 1.0),
+                   4: ("mpl-2", list(range(17)), 1.0), 5: ("", [], 0.0), 6: ("gpl-3,mpl-2", [0, 1, 2, 5, 6], 1.0),
+                   7: ("apache-2", [1], 1.0), 8: ("mpl-2", [0, 1], 0.938)}
+
+
 def test_token_ids_equal_those_of_the_whole_text(docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ.get("TOKENIZER_DIR")
