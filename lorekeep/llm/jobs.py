@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 
 from lorekeep.llm.byte_repeats import remove_repeated_bytes
 from lorekeep.llm.chat_format import format_conversations, read_back
+from lorekeep.llm.collocations import mine_collocations
 from lorekeep.llm.contamination import find_contamination
+from lorekeep.llm.filter_audit import audit_filters, text_failures
 from lorekeep.llm.language_id import held_out, identify_languages, language_samples
 from lorekeep.llm.license_scan import scan_licenses
 from lorekeep.llm.line_quality import clean_lines, text_measures
 from lorekeep.llm.near_copies import group_near_copies
+from lorekeep.llm.piece_bpe import decode_pieces, encode_pieces
 from lorekeep.llm.shard_packing import pack_shards
 from lorekeep.llm.word_bpe import decode_ids, encode_texts
 from lorekeep.llm.word_repeats import remove_repeated_words
 from lorekeep.sources.tables import read_table
 
 
-def default_tokenizer() -> str:
-    """The word vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -91,12 +94,35 @@ def token_digests(spark: SparkSession, base: str, tokenizer_file: str | None = N
     """Encode every document with a word vocabulary, decode it again and digest both."""
     path = tokenizer_file or default_tokenizer()
     ids = encode_texts(_documents(spark, base), path).select("doc_id", "ids")
-    return decode_ids(ids, path).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _digested(decode_ids(ids, path))
+
+
+def piece_digests(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document into sentence pieces with an end id, decode it again and digest both."""
+    path = model_file or default_tokenizer("piece_bpe_32k.model")
+    ids = encode_pieces(_documents(spark, base), path).select("doc_id", "ids")
+    return _digested(decode_pieces(ids, path))
+
+
+def _digested(tokens: DataFrame) -> DataFrame:
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
     """Group documents whose 4-word shingles agree to 85 % or more."""
     return group_near_copies(_documents(spark, base), shingle_words=4, percent=85)
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five text filters removes per language, in all 120 orders, and which good and toxic documents go."""
+    labels = read_table(spark, base, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = text_failures(_documents(spark, base, "lang")).join(labels, "doc_id", "left")
+    return audit_filters(judged, "ABCDE", part="lang")
+
+
+def language_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hang together most in each language."""
+    return mine_collocations(read_table(spark, base, "documents").select("text", "lang"))
