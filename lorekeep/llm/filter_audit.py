@@ -122,6 +122,7 @@ def text_failures(docs: DataFrame, key: str = "doc_id", text: str = "text", part
         whole.rlike(r"[#$%&*|]").alias("D"), F.unhex(F.sha2(whole, 256)).alias("print"))
     judged = stored(judged, "text-failures")
     copied = judged.groupBy("print").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copied = stored(copied, "copied-texts")  # Spark can then split a text that very many documents share
     copy = F.coalesce(F.col("id") > F.col("first"), F.lit(False))
     return (judged.join(copied.select("print", "first"), "print", "left")
             .select(F.col("id").alias(key), F.col("part").alias(part), "A", "B", "C", "D", copy.alias("E")))

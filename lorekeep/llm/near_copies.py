@@ -14,7 +14,6 @@ is found in two rounds:
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -28,6 +27,7 @@ from lorekeep.llm.components import connect
 from lorekeep.llm.tables import stored
 from lorekeep.llm.text_units import SpanHash, Words, mix, text_chunks
 
+LOT_SHINGLES = 4_000_000
 _PARTS = np.arange(64, dtype=np.uint64) << np.uint64(58)
 _EIGHTHS = np.arange(8, dtype=np.uint64) << np.uint64(61)
 _WEIGHTS = np.array([3, 5, 7, 11], np.uint64)
@@ -61,13 +61,23 @@ def _signature(own: np.ndarray) -> int:
 def common_shingles(texts: DataFrame, width: int, limit: int, least: int = 4) -> np.ndarray:
     """The corpus's ``limit`` most frequent shingles, most frequent last.
 
-    Every text is counted.  Each lot of texts that a task receives reports the
-    shingles that ``least`` or more of them hold, and these are summed up.
+    Every text is counted.  Each lot of texts, about ``LOT_SHINGLES`` shingles,
+    reports those that ``least`` or more of them hold, and these are summed up.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        sets, held = [], 0
         for batch in batches:
-            sets = [own for _, own in shingle_sets(batch.column(0), width)]
+            for _, own in shingle_sets(batch.column(0), width):
+                sets.append(own)
+                held += len(own)
+                if held >= LOT_SHINGLES:
+                    yield sets
+                    sets, held = [], 0
+        yield sets
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in lots(batches):
             for low, high in zip(_EIGHTHS, [*_EIGHTHS[1:], None], strict=True):  # by value, to sort less at once
                 part = [own[np.searchsorted(own, low):None if high is None else np.searchsorted(own, high)] for own in sets]
                 if not part:
@@ -172,12 +182,13 @@ class _Node:
 
 def linked_groups(sets: list[np.ndarray], share: tuple[int, int]) -> list[int]:
     """A group number for each set; sets are in one group if links lead from one to the other."""
-    frequency = Counter(np.concatenate(sets).tolist())
+    _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Common shingles first, so that near copies share long paths.
-    rank = {shingle: i for i, (shingle, _) in enumerate(sorted(frequency.items(), key=lambda x: (-x[1], x[0])))}
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
     tree = PrefixTree(len(rank), share)
-    for own in sets:
-        tree.add(np.sort(np.fromiter((rank[s] for s in own.tolist()), np.int64, len(own))))
+    for own in np.split(number, np.cumsum([len(own) for own in sets[:-1]])):
+        tree.add(np.sort(rank[own]))
     return tree.groups()
 
 
