@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lorekeep.functions import markup as mk
 from lorekeep.functions.html import ALL_PARTS, parse_pages
@@ -157,3 +158,21 @@ def extract_block(pages: DataFrame, css_class: str = "article-content", tag: str
         "page_id", "url", parse_pages(F.col("html"), F.col("url"), ["markup"], container_class=css_class,
                                       container_tag=tag).alias("p"))
     return p.select("page_id", "url", F.col("p.markup").alias("markup"))
+
+
+def failed_fetches(pages: DataFrame) -> DataFrame:
+    """Each failed fetch with the next fetch of its url and the time of the next success.
+
+    ``(page_id, url, status, fetched_at, retry_id, recovered_at)``.  Fetches
+    follow each other by time, then by ``page_id``; ``retry_id`` is null after
+    the last one, and ``recovered_at`` where no success follows.  Only whether
+    a body is there leaves the scan, never the body.
+    """
+    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetches = pages.select("page_id", "url", "status", "fetched_at", ok.alias("ok")).distinct()
+    # Read from the latest fetch backwards, what lies ahead of a fetch has been seen already.
+    later = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    success = F.last(F.when(F.col("ok"), F.col("fetched_at")), ignorenulls=True)
+    return (fetches.withColumn("retry_id", F.lag("page_id").over(later))
+            .withColumn("recovered_at", success.over(later.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(~F.col("ok")).drop("ok"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.operators import combat as cb
+from lorekeep.operators import encounters as en
 from lorekeep.operators import stance as st
 from lorekeep.plans import keep_result, result_dir
 from lorekeep.sources.tables import read_table
@@ -163,13 +164,13 @@ WHERE i.kind IN (1, 2)
 """
 
 
-def _opposed(spark: SparkSession, base: str, extra=()) -> DataFrame:
-    return st.related_pairs(_creatures(spark, base), _stance(spark, base), st.OPPOSED, extra)
+def _foes(spark: SparkSession, base: str, *extra: str) -> DataFrame:
+    return st.living_relations(read_table(spark, base, "relation_vectors"), _creatures(spark, base), st.OPPOSED, extra)
 
 
 def opposed_pair_distances(spark: SparkSession, base: str) -> DataFrame:
     """Grid distance from every living creature to each living creature it opposes."""
-    return _opposed(spark, base)
+    return st.related_pairs(_foes(spark, base))
 
 
 OPPOSED_PAIR_DISTANCES_SQL = f"""
@@ -182,10 +183,7 @@ WHERE e.kind = 1 AND NOT a.dead AND NOT b.dead
 
 def nearest_foes(spark: SparkSession, base: str) -> DataFrame:
     """Each living creature's k nearest living foes, k = its number of melee attacks."""
-    pairs = _opposed(spark, base, extra=["melee_touch"]).withColumn("k", F.size("melee_touch"))
-    top = st.top_k_per_key(pairs, "src", [F.col("distance"), F.col("dst")], F.col("k"))
-    return top.select(F.col("src").alias("id"), F.col("dst").alias("neighbour_id"), "distance",
-                      F.col("rank").cast("int").alias("rank"))
+    return st.nearest_relations(_foes(spark, base, "melee_touch"), F.size("melee_touch"))
 
 
 NEAREST_FOES_SQL = f"""
@@ -200,8 +198,8 @@ WHERE rank <= k
 
 def closest_foe(spark: SparkSession, base: str) -> DataFrame:
     """Each living creature's single nearest living foe."""
-    near = st.nearest_per_key(_opposed(spark, base))
-    return near.select(F.col("src").alias("id"), F.col("dst").alias("neighbour_id"), "distance")
+    nearest = _foes(spark, base).select("src", F.array_min("others").alias("other")).where(F.col("other").isNotNull())
+    return nearest.select(F.col("src").alias("id"), F.col("other.dst").alias("neighbour_id"), "other.distance")
 
 
 CLOSEST_FOE_SQL = f"""
@@ -212,7 +210,8 @@ FROM ({OPPOSED_PAIR_DISTANCES_SQL}) GROUP BY src
 
 def foes_in_reach(spark: SparkSession, base: str) -> DataFrame:
     """Every living foe of each living creature labelled 'near' or 'far' by its reach."""
-    pairs = _opposed(spark, base, extra=["melee_range", "ranged_range"])
+    reach = ["melee_range", "ranged_range"]
+    pairs = st.related_pairs(_foes(spark, base, *reach), reach)
     return st.reach_bands(pairs).select(F.col("src").alias("id"), F.col("dst").alias("neighbour_id"),
                                         "distance", "band")
 
@@ -329,3 +328,32 @@ p AS (SELECT x.creature_id AS id, y.creature_id AS neighbour_id, x.melee_range,
 SELECT id, neighbour_id, distance, CASE WHEN distance <= melee_range THEN 'near' ELSE 'far' END AS band
 FROM p WHERE distance <= melee_range OR (distance > melee_range AND distance < ranged_range)
 """
+
+
+def creature_falls(spark: SparkSession, base: str) -> DataFrame:
+    """Every fall of a creature, with the attacker who dealt it the most damage in that round."""
+    state = cb.creature_state(_creatures(spark, base))
+    hits = cb.dedup_log(_log(spark, base), columns=["source_id", "target_id", "round", "action", "delta"])
+    return en.falls_with_attackers(en.falls(state, _replay(spark, base)), en.strongest_attackers(hits))
+
+
+CREATURE_FALLS_SQL = f"""
+WITH states AS (
+  SELECT r.*, coalesce(lag(r.active) OVER (PARTITION BY r.id ORDER BY r.round), NOT c.dead) AS stood
+  FROM ({COMBAT_LOG_REPLAY_SQL}) r JOIN creatures c ON c.creature_id = r.id),
+hits AS (
+  SELECT target_id, round, source_id, (-sum(delta))::BIGINT AS damage
+  FROM (SELECT DISTINCT ON (log_id) * FROM combat_log)
+  WHERE action IN ('melee', 'ranged') AND source_id IS NOT NULL AND delta < 0 GROUP BY ALL),
+worst AS (SELECT DISTINCT ON (target_id, round) * FROM hits ORDER BY target_id, round, damage DESC, source_id)
+SELECT s.id, s.round, s.hp, w.source_id AS felled_by, w.damage
+FROM states s LEFT JOIN worst w ON w.target_id = s.id AND w.round = s.round WHERE s.stood AND NOT s.active
+"""
+
+
+def encounter_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """When each encounter was first over, nobody standing having a standing foe, and who had survived by then."""
+    creatures = _creatures(spark, base)
+    states = en.all_states(cb.creature_state(creatures), _replay(spark, base))
+    ends = en.first_peace(read_table(spark, base, "relation_vectors"), creatures, states)
+    return en.survivors(states, ends)

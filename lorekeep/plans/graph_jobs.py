@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.operators import graph as g
+from lorekeep.operators import islands
 from lorekeep.session import output_dir
 from lorekeep.plans import keep_result, result_dir
 from lorekeep.sources.storage import fingerprint
@@ -131,3 +132,9 @@ WITH c AS (SELECT dst AS url, CAST(count(*) AS DOUBLE) AS in_links
 SELECT url, in_links, CAST(row_number() OVER (ORDER BY in_links DESC, url) AS INTEGER) AS rank
 FROM c ORDER BY in_links DESC, url LIMIT 100
 """
+
+
+def link_islands(spark: SparkSession, base: str) -> DataFrame:
+    """Pages grouped into islands joined by links in either direction, to find parts cut off from the rest."""
+    links = _edges(spark, base).select("src", "dst")
+    return islands.link_islands(_sources(spark, base), links)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lorekeep.functions.text import normalise_name, without_spaces
 from lorekeep.operators import index as ix
 from lorekeep.operators.catalog import WIZARD
+from lorekeep.operators.companions import companions
 from lorekeep.plans import keep_result, result_dir
 from lorekeep.sources.storage import is_committed, save_text_lines
 from lorekeep.sources.tables import read_table
@@ -152,3 +153,21 @@ SELECT t.url, count(k.nterm) AS matched, CAST(max(k.lvl) AS INTEGER) AS max_leve
 FROM terms t LEFT JOIN known k ON t.nterm = k.nterm
 GROUP BY t.url
 """
+
+
+def spell_companions(spark: SparkSession, base: str) -> DataFrame:
+    """For each spell, the five spells that most typically stand beside it on monster pages."""
+    listed = read_table(spark, base, "monster_tags").select("url", F.explode("spells").alias("term"))
+    return companions(listed, k=5)
+
+
+SPELL_COMPANIONS_SQL = """
+WITH t AS (SELECT DISTINCT url, term FROM (SELECT url, unnest(spells) AS term FROM monster_tags) WHERE term IS NOT NULL),
+n AS (SELECT term, count(*) AS n FROM t GROUP BY term),
+p AS (SELECT a.term, b.term AS companion, count(*) AS together
+      FROM t a JOIN t b ON a.url = b.url AND a.term <> b.term GROUP BY ALL),
+s AS (SELECT p.*, p.together / (x.n + y.n - p.together) AS share
+      FROM p JOIN n x ON x.term = p.term JOIN n y ON y.term = p.companion)
+SELECT *, CAST(row_number() OVER (PARTITION BY term ORDER BY share DESC, companion) AS INTEGER) AS rank
+FROM s QUALIFY rank <= 5
+"""

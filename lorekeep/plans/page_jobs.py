@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.functions import markup as mk
-from lorekeep.functions.text import cut_fragment
+from lorekeep.functions.text import cut_fragment, normalise_name
 from lorekeep.operators import catalog as cat
 from lorekeep.operators import crawl as cr
 from lorekeep.operators import graph as g
@@ -298,3 +298,27 @@ SELECT spider, section, count(*) AS urls, sum(responses)::BIGINT AS responses,
        count(*) FILTER (WHERE any_ok) AS ok_urls, count(*) FILTER (WHERE NOT latest_ok) AS latest_failed
 FROM u GROUP BY spider, section
 """
+
+
+def failed_fetch_retries(spark: SparkSession, base: str) -> DataFrame:
+    """Each failed fetch with its retry and the page's recovery, to tell passing failures from lasting ones."""
+    return cr.failed_fetches(_pages(spark, base))
+
+
+FAILED_FETCH_RETRIES_SQL = """
+WITH f AS (SELECT DISTINCT page_id, url, status, fetched_at, status = 200 AND html IS NOT NULL AS ok FROM crawled_pages)
+SELECT a.page_id, a.url, a.status, a.fetched_at,
+       (SELECT arg_min(b.page_id, (b.fetched_at, b.page_id)) FROM f b
+        WHERE b.url = a.url AND (b.fetched_at, b.page_id) > (a.fetched_at, a.page_id)) AS retry_id,
+       (SELECT min(b.fetched_at) FROM f b
+        WHERE b.url = a.url AND b.ok AND (b.fetched_at, b.page_id) > (a.fetched_at, a.page_id)) AS recovered_at
+FROM f a WHERE NOT a.ok
+"""
+
+
+def monsters_to_castable_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Monsters that list wizard spells of level 0 to 4 castable without somatic or material components."""
+    castable = pages_to_castable_spells(spark, base).select(normalise_name("name").alias("spell")).distinct()
+    listed = monster_pages_to_tags(spark, base).select("url", "name", F.explode("spells").alias("spell"))
+    found = listed.withColumn("spell", normalise_name("spell")).join(castable, "spell")
+    return found.groupBy("url").agg(F.first("name").alias("name"), F.array_sort(F.collect_set("spell")).alias("spells"))

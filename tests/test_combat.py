@@ -27,6 +27,7 @@ CASES = [
     (cj.closest_foe, cj.CLOSEST_FOE_SQL),
     (cj.foes_in_reach, cj.FOES_IN_REACH_SQL),
     (cj.mutual_nearest_foes, cj.MUTUAL_NEAREST_FOES_SQL),
+    (cj.creature_falls, cj.CREATURE_FALLS_SQL),
     (cj.nearest_rivals, cj.NEAREST_RIVALS_SQL),
     (cj.rivals_in_reach, cj.RIVALS_IN_REACH_SQL),
 ]
