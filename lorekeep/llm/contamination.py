@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from lorekeep.llm.text_units import SpanHash, Words, text_chunks
+from lorekeep.llm.tables import stored
+from lorekeep.llm.text_units import SpanHash, Words, mix, text_chunks
 
 # Words are digits, letters and all non-ASCII characters, lower-cased.
+_GAP = np.uint64(1 << 40)
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
@@ -28,52 +30,69 @@ _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Non-overlapping matches, longest first: ``(start in item, start in text, length)``.
 
-    For each length, from the longest possible down, the rolling hashes of all
-    free runs of both sides are compared.  Equal lengths go by their place in
-    the item, then in the text.
+    A match holds matches of every smaller length, so the longest one is found
+    by halving, with the running hashes of all free runs of both sides.  Equal
+    lengths go by their place in the item, then in the text.
     """
     free = [np.ones(len(item), bool), np.ones(len(text), bool)]
     rolling = [SpanHash(item), SpanHash(text)]
-    tiles = []
-    for length in range(min(len(item), len(text)), least - 1, -1):
-        grams = [side.grams(length) for side in rolling]
-        open_at = []
-        for side in free:
+
+    def matching(length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Starts and hashes of the free runs of each side that the other side has too."""
+        sides = []
+        for side, hashes in zip(free, rolling, strict=True):
             taken = np.concatenate([[0], np.cumsum(~side)])
-            open_at.append(np.flatnonzero(taken[length:] == taken[:-length]))
-        common = np.intersect1d(grams[0][open_at[0]], grams[1][open_at[1]])
-        if not len(common):
-            continue
+            starts = np.flatnonzero(taken[length:] == taken[:-length])
+            sides.append((starts, hashes.grams(length)[starts]))
+        common = np.intersect1d(sides[0][1], sides[1][1])
+        return [(starts[known], grams[known]) for starts, grams in sides for known in [np.isin(grams, common)]]
+
+    tiles, longest = [], min(len(item), len(text))
+    while longest >= least:
+        low, high = least - 1, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if len(matching(middle)[0][0]) else (low, middle - 1)
+        if low < least:
+            break
+        own, other = matching(low)
         places = defaultdict(list)
-        for start in open_at[1][np.isin(grams[1][open_at[1]], common)].tolist():
-            places[grams[1][start]].append(start)
-        for start in open_at[0][np.isin(grams[0][open_at[0]], common)].tolist():
-            if not free[0][start:start + length].all():
+        for start, gram in zip(other[0].tolist(), other[1].tolist(), strict=True):
+            places[gram].append(start)
+        for start, gram in zip(own[0].tolist(), own[1].tolist(), strict=True):
+            if not free[0][start:start + low].all():
                 continue
-            for other in places[grams[0][start]]:
-                if free[1][other:other + length].all():
-                    free[0][start:start + length] = False
-                    free[1][other:other + length] = False
-                    tiles.append((start, other, length))
+            for at, place in enumerate(places[gram]):
+                if free[1][place:place + low].all():
+                    free[0][start:start + low] = False
+                    free[1][place:place + low] = False
+                    tiles.append((start, place, low))
+                    del places[gram][:at + 1]  # those before it are taken for good
                     break
+            else:
+                places[gram].clear()
+        longest = low - 1
     return tiles
 
 
 class _Items:
-    """A block of benchmark items: their words, and which items hold each seed."""
+    """A block of benchmark items: their words, and sorted seeds beside the items that hold them."""
 
     def __init__(self, rows: list[tuple[int, str]], least: int) -> None:
         self.words = {}
-        by_seed: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
+        by_width: dict[int, list[tuple[np.ndarray, int]]] = defaultdict(list)
         for number, text in rows:
             data = np.frombuffer(text.encode(), np.uint8)
             words = Words(data, np.array([0, len(data)]), lower=True, space=_BETWEEN).hashes
             if len(words):
                 self.words[number] = words
                 width = min(least, len(words))
-                for seed in SpanHash(words).grams(width).tolist():
-                    by_seed[width][seed].add(number)
-        self.seeds = {width: (np.array(sorted(seeds), np.uint64), seeds) for width, seeds in by_seed.items()}
+                by_width[width].append((np.unique(SpanHash(words).grams(width)), number))
+        self.seeds = {}
+        for width, held in by_width.items():
+            seeds = np.concatenate([own for own, _ in held])
+            order = np.argsort(seeds, kind="stable")
+            self.seeds[width] = seeds[order], np.repeat([number for _, number in held], [len(own) for own, _ in held])[order]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.6, min_tile: int = 5,
@@ -85,8 +104,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
     item shorter than ``min_tile`` words must occur whole.  Null and wordless
     texts and items match nothing, repeated rows give repeated pairs, and
     empty tables give an empty result.  The benchmark is sent to the documents
-    in blocks of about ``block_bytes``; a larger one means more passes, not
-    larger ones.
+    in blocks of about ``block_bytes``.  A larger one means more passes, whose
+    pairs are stored one after the other, so the driver holds one block at a time.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length(item_text)), F.lit(0))).first()[0]
     blocks = 1 + size // block_bytes
@@ -100,6 +119,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_coverage: floa
         names = [row[0] for row in rows]
         items = _Items([(number, row[1]) for number, row in enumerate(rows)], min_tile)
         pairs = texts.mapInArrow(_tile(items, names, min_tile, min_coverage, key, item_key, to_arrow_type(kind)), schema)
+        pairs = stored(pairs, "leaks-of-block") if blocks > 1 else pairs
         found = pairs if found is None else found.unionByName(pairs)
     return found
 
@@ -119,7 +139,9 @@ def _tile(items: _Items, names: list, least: int, min_coverage: float, key: str,
                     np.add.at(near, np.maximum(starts - len(own), 0), 1)
                     np.add.at(near, np.minimum(starts + len(own), len(near) - 1), -1)
                     inside = np.flatnonzero(np.cumsum(near)[:-1] > 0)
-                    part = words.hashes[low + inside].copy()
+                    # Where words were left out, a value that no item holds keeps matches from running across.
+                    gaps = np.flatnonzero(np.diff(inside) > 1) + 1
+                    part = np.insert(words.hashes[low + inside], gaps, mix(gaps.astype(np.uint64) + _GAP))
                     tiles = greedy_tiles(own, part, min(least, len(own)))
                     coverage = sum(length for _, _, length in tiles) / len(own)
                     if coverage >= min_coverage:
@@ -138,15 +160,13 @@ def _tile(items: _Items, names: list, least: int, min_coverage: float, key: str,
 def _seed_hits(words: Words, items: _Items) -> dict[tuple[int, int], list[int]]:
     """For each (text, item) that share seeds, the places of those seeds among the chunk's words."""
     hits: dict[tuple[int, int], list[int]] = defaultdict(list)
-    for width, (sorted_seeds, holders) in items.seeds.items():
+    for width, (seeds, holders) in items.seeds.items():
         grams = SpanHash(words.hashes).grams(width)
-        if not len(grams):
-            continue
-        at = np.minimum(np.searchsorted(sorted_seeds, grams), len(sorted_seeds) - 1)
-        places = np.flatnonzero(sorted_seeds[at] == grams)
+        first, end = np.searchsorted(seeds, grams), np.searchsorted(seeds, grams, side="right")
+        places = np.flatnonzero(first < end)
         docs = np.searchsorted(words.bounds, places, side="right") - 1
         for place, doc in zip(places.tolist(), docs.tolist(), strict=True):
             if place + width <= words.bounds[doc + 1]:
-                for item in holders[int(grams[place])]:
+                for item in holders[first[place]:end[place]].tolist():
                     hits[doc, item].append(place)
     return hits

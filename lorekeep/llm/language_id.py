@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")  # also finds numbers such as a half or a superscript two
 
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -44,6 +44,10 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
             for name, rows in sorted(pieces.items())}
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMBER.finditer(text))
+
+
 class _Compressors:
     """One compressor per language.
 
@@ -93,7 +97,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], text: str = "
             names, scores = [], []
             for value in batch.column(at):
                 value = value.as_py()
-                if not samples or not value or not _LETTER.search(value):
+                if not samples or not value or not has_letter(value):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Templates = Mapping[str, Sequence[tuple[str, str]]]
+
 # Phrase -> label, in normalised words.
 PHRASES = {
     "under the mit license": "mit",
@@ -27,16 +29,33 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label -> usual wordings of the notice.
+# Label -> usual wordings of the notice, each after the words that tell its license from others.
 TEMPLATES = {
-    "mit": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "apache-2": ["Licensed under the Apache License, Version 2.0"],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0",
-                 "Creative Commons Attribution NonCommercial 4.0 International License"],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "gpl-3": ["This work is licensed under the GNU General Public License, version 3"],
-    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "mit": [("mit", "Released under the MIT License"),
+            ("granted free charge obtaining",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software")],
+    "apache-2": [("apache 2", "Licensed under the Apache License, Version 2.0")],
+    "bsd": [("bsd", "Released under the BSD License"),
+            ("redistribution source binary forms",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted")],
+    "isc": [("isc", "Released under the ISC License"),
+            ("purpose with without fee",
+             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted")],
+    "mpl-2": [("mozilla 2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0")],
+    "gpl-2": [("gnu general 2", "This work is licensed under the GNU General Public License, version 2")],
+    "gpl-3": [("gnu general 3", "This work is licensed under the GNU General Public License, version 3")],
+    "lgpl-2.1": [("gnu lesser general 2 1", "This work is licensed under the GNU Lesser General Public License, version 2.1")],
+    "lgpl-3": [("gnu lesser general 3", "This work is licensed under the GNU Lesser General Public License, version 3")],
+    "agpl-3": [("gnu affero general 3", "This work is licensed under the GNU Affero General Public License, version 3")],
+    "cc-by": [("cc by", "Licensed under CC BY 4.0"),
+              ("creative commons attribution",
+               "This work is licensed under a Creative Commons Attribution 4.0 International License")],
+    "cc-by-sa": [("cc by sa", "Licensed under CC BY-SA 4.0"),
+                 ("creative commons attribution sharealike",
+                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License")],
+    "cc-by-nc": [("cc by nc", "Licensed under CC BY-NC 4.0"),
+                 ("creative commons attribution noncommercial",
+                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License")],
 }
 
 # Digits, letters (lower-cased) and all non-ASCII characters belong to words.
@@ -72,35 +91,48 @@ def word_frequencies(docs: DataFrame, words: set[bytes], text: str = "text") ->
 class TemplateIndex:
     """Templates as word lists in global frequency order, with an index of their prefixes."""
 
-    def __init__(self, templates: Mapping[str, Sequence[str]], frequency: Mapping[bytes, int], threshold: float) -> None:
-        self.templates: list[tuple[str, list[bytes], int, int]] = []
+    def __init__(self, templates: Templates, frequency: Mapping[bytes, int], threshold: float) -> None:
+        self.templates: list[tuple[str, frozenset[bytes], list[bytes], int, int]] = []
         self.prefixes: dict[bytes, list[int]] = defaultdict(list)
         for label, texts in templates.items():
-            for words in map(normalised_words, texts):
+            for telling, wording in texts:
+                words = normalised_words(wording)
                 ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
                 needed = max(1, math.ceil(threshold * len(ordered) - 1e-9))
                 for word in ordered[:len(ordered) - needed + 1]:
                     self.prefixes[word].append(len(self.templates))
-                self.templates.append((label, ordered, needed, len(words)))
+                self.templates.append((label, frozenset(normalised_words(telling)), ordered, needed, len(words)))
         self.rare = set(self.prefixes)
 
     def matches(self, lines: Sequence[list[bytes]]) -> Iterator[tuple[str, float, range]]:
-        """Label, containment and lines of every run that reaches a template's threshold (see ``_runs``)."""
+        """Label, containment and lines of every run that is a notice.
+
+        It holds a template's telling words and enough of the others, and none
+        of its lines is part of a notice that tells more: "Lesser General
+        Public" is not also "General Public".
+        """
+        found = list(self._runs_of_templates(lines))
+        for telling, label, share, run in found:
+            if not any(telling < more and run.start < other.stop and other.start < run.stop for more, _, _, other in found):
+                yield label, share, run
+
+    def _runs_of_templates(self, lines: Sequence[list[bytes]]) -> Iterator[tuple[frozenset[bytes], str, float, range]]:
         near: dict[int, list[int]] = defaultdict(list)
         for number, line in enumerate(lines):
             for word in self.rare.intersection(line):
                 for template in self.prefixes[word]:
                     near[template].append(number)
         for template, places in near.items():
-            label, ordered, needed, longest = self.templates[template]
+            label, telling, ordered, needed, longest = self.templates[template]
             for reach in _reaches(places, longest, len(lines)):
                 around = lines[reach.start:reach.stop]
                 held = set().union(*around)
-                if len(held) < needed or not _enough_left(ordered, held, needed):
+                if len(held) < needed or not telling <= held or not _enough_left(ordered, held, needed):
                     continue
                 shared = [held.intersection(ordered).intersection(line) for line in around]
                 for run, n_words in _runs(shared, needed, longest):
-                    yield label, n_words / len(ordered), range(reach.start + run.start, reach.start + run.stop)
+                    if telling <= set().union(*shared[run.start:run.stop]):
+                        yield telling, label, n_words / len(ordered), range(reach.start + run.start, reach.start + run.stop)
 
 
 def _passages(text: str, data: bytes) -> Iterator[list[tuple[int, list[bytes]]]]:
@@ -179,21 +211,21 @@ def _phrase_places(words: list[bytes], phrases: Mapping[bytes, str]) -> list[tup
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str] = PHRASES,
-                  templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+                  templates: Templates = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add to every row what license notices its text holds.
 
     ``n_words``; ``n_base``, ``first_word``, ``last_word``: the places of the
     exact phrases (count, smallest and largest start, null without one);
     ``base_labels``: their labels; ``labels``: those and the labels of every
     template of which a line, or a run of neighbouring lines, holds at least
-    ``threshold`` of the distinct words; ``matched_lines``: the lines that do,
+    ``threshold`` of the distinct words and all of the telling ones; ``matched_lines``: the lines that do,
     from 0; ``score``: the largest containment, 1 for a phrase.  Lines without
     words neither end a run nor count as its lines; a line break between two
     sentences ends it.  A null or empty text has
     no words and no labels.  Result columns replace columns of the same names.
     """
     exact = {b" " + b" ".join(normalised_words(p)) + b" ": label for p, label in phrases.items()}
-    vocabulary = {w for texts in templates.values() for t in texts for w in normalised_words(t)}
+    vocabulary = {w for texts in templates.values() for _, wording in texts for w in normalised_words(wording)}
     index = TemplateIndex(templates, word_frequencies(docs, vocabulary, text), threshold)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
