@@ -51,6 +51,7 @@ TABLE_SCOPE_BOUNDARY = frozenset("html table template".split())
 BUTTON_SCOPE_BOUNDARY = SCOPE_BOUNDARY | {"button"}
 LIST_SCOPE_BOUNDARY = SCOPE_BOUNDARY | {"ol", "ul"}
 SECTIONS = frozenset("tbody thead tfoot".split())
+TABLE_PARTS = {"caption", "col", "colgroup", "td", "th", "tr", *SECTIONS}
 SCOPES = ("list", "article", "all")
 
 
@@ -200,6 +201,7 @@ class PageParser(HTMLParser):
 
     # -- stack -------------------------------------------------------------
     def _push(self, el: _El) -> None:
+        self._flush_text()
         parent = self.stack[-1] if self.stack else None
         if parent is not None and parent.is_container and not self.container_done:
             el.container_child = True
@@ -210,6 +212,7 @@ class PageParser(HTMLParser):
         self.stack.append(el)
 
     def _pop(self, end: int) -> _El:
+        self._flush_text()
         el = self.stack.pop()
         if el.tag == "h1":
             self.h1_depth -= 1
@@ -247,7 +250,9 @@ class PageParser(HTMLParser):
         self._start(tag, attrs, self_closing=True)
 
     def _start(self, tag: str, attrs, self_closing: bool) -> None:
-        self._flush_text()
+        """Open an element.  A tag that opens none is ignored and leaves the text around it in one node."""
+        if tag in TABLE_PARTS and not self._in_scope("table", TABLE_SCOPE_BOUNDARY):
+            return
         here = self._offset()
         if tag in CLOSES_P or (tag == "table" and not self.quirks):
             if self._in_scope("p", BUTTON_SCOPE_BOUNDARY):
@@ -263,12 +268,8 @@ class PageParser(HTMLParser):
         if tag in ("td", "th"):
             if self._in_scope(("td", "th"), TABLE_SCOPE_BOUNDARY):
                 self._pop_until(("td", "th"), here)
-            if not self._in_scope("table", TABLE_SCOPE_BOUNDARY):
-                return  # a cell outside any table is ignored
             self._ensure_row(here)
         elif tag == "tr":
-            if not self._in_scope("table", TABLE_SCOPE_BOUNDARY):
-                return
             if self._in_scope("tr", TABLE_SCOPE_BOUNDARY):
                 self._pop_until("tr", here)
             if self._current() == "table":
@@ -306,6 +307,7 @@ class PageParser(HTMLParser):
             el.is_container = True
             self.container_found = True
         if tag in VOID:
+            self._flush_text()
             parent = self.stack[-1] if self.stack else None
             if parent is not None and parent.is_container and not self.container_done:
                 raw = self.get_starttag_text() or ""
@@ -344,11 +346,7 @@ class PageParser(HTMLParser):
             self._close_to({tag}, here, end)
 
     def _close_to(self, tags: set[str], here: int, end: int) -> None:
-        """Pop implicitly closed elements at ``here``, then the matched one at ``end``.
-
-        Only here does an end tag take effect, and only then does it end a text node.
-        """
-        self._flush_text()
+        """Pop implicitly closed elements at ``here``, then the matched one at ``end``."""
         while self.stack:
             if self.stack[-1].tag in tags:
                 self._pop(end)
