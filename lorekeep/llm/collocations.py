@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lorekeep.llm.tables import stored
+from lorekeep.llm.tables import in_small_batches, stored
 from lorekeep.llm.text_units import SpanHash, Words, mix, text_chunks
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 MARK_BITS = 27  # the marks take 16 MB, however many phrases they stand for
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _APART = _BREAK | np.isin(np.arange(256), list(b" \t"))
@@ -140,7 +140,7 @@ def mine_collocations(docs: DataFrame, top: int = 2000, least: int = 10, text: s
     A null language is ``und``, and a null text has no words.  Repeated rows
     count as often as they stand there.  A language without such phrases has no rows.
     """
-    texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
+    texts = in_small_batches(docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")))
     words = stored(_count(texts, 1).where((F.col("f") >= least) | (F.col("phrase") == "")), "word-counts")
     totals = words.where("phrase = ''").select("lang", F.col("f").alias("n"))
     words = words.where("phrase <> ''")
