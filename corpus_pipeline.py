@@ -15,35 +15,28 @@ from lorekeep.llm.contamination import find_contamination
 from lorekeep.llm.jobs import default_tokenizer
 from lorekeep.llm.language_id import identify_languages, language_samples
 from lorekeep.llm.near_copies import group_near_copies
-from lorekeep.llm.tables import stored
+from lorekeep.llm.tables import in_small_batches, stored
 from lorekeep.llm.word_bpe import decode_ids, encode_texts
 from lorekeep.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-BATCH_BYTES = "4m"
-
-
-def _whole_texts(docs: DataFrame) -> DataFrame:
-    """``docs``, whose texts will reach Python workers in batches of a few MB however long they are."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return docs.select(COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents whose language is recognised, and set ``lang`` to it."""
-    found = identify_languages(_whole_texts(docs), language_samples(docs))
+    found = identify_languages(in_small_batches(docs.select(COLUMNS)), language_samples(docs))
     return found.where("accepted").withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Of each group of near copies (5-word shingles, 80 %) keep the document with the smallest id."""
-    groups = group_near_copies(_whole_texts(docs), shingle_words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
+    groups = group_near_copies(in_small_batches(docs.select(COLUMNS)), shingle_words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     return docs.select(COLUMNS).join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages of 200 or more bytes that stand elsewhere too; documents with nothing left go."""
-    cut = remove_repeated_bytes(_whole_texts(docs), min_bytes=200, carry=["lang", "source"])
+    cut = remove_repeated_bytes(in_small_batches(docs.select(COLUMNS)), min_bytes=200, carry=["lang", "source"])
     # A cut may leave part of a character, which becomes a replacement character and goes as well.
     # Those that the text had before are set aside meanwhile, as a code point that stands for no character.
     kept, broken, aside = F.col("kept").cast("string"), "\N{REPLACEMENT CHARACTER}", "\uFDD0"
@@ -54,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
-    leaks = find_contamination(_whole_texts(docs), read_table(spark, base, "benchmark")).select("doc_id").distinct()
+    leaks = find_contamination(in_small_batches(docs.select(COLUMNS)), read_table(spark, base, "benchmark")).select("doc_id").distinct()
     leaks = stored(leaks, "leaks")  # a short list of known size lets the documents stay where they are
     return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti")
 
@@ -62,7 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 def encode_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace each text by its token ids and the text that they decode to."""
     path = default_tokenizer()
-    return decode_ids(encode_texts(_whole_texts(docs), path).drop("text"), path)
+    return decode_ids(encode_texts(in_small_batches(docs.select(COLUMNS)), path).drop("text"), path)
 
 
 STAGES = [
