@@ -263,3 +263,10 @@ def test_levels_by_source_count_merged_rows(spark, odd):
             want[key] = want.get(key, 0) + 1
     got = {(r.source_url, r.level, r.origin): r.spells for r in pj.spell_level_by_source(spark, odd).collect()}
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize(("html", "nodes"), [
+    ("<h1>Dire <td>Rat</h1>", ["Dire Rat"]), ("<h1>Dire <tbody>R<col>at</h1>", ["Dire Rat"]), ("<h1>Dire <b>Rat</b></h1>", ["Dire ", "Rat"]),
+    ("<h1>Dire<br>Rat</h1>", ["Dire", "Rat"]), ("<h1>Dire </i>Rat</h1>", ["Dire Rat"])])
+def test_ignored_tags_leave_text_whole(html, nodes):
+    assert parse_page(html)["headings"] == nodes

@@ -83,3 +83,24 @@ def test_band_small_case(spark):
     near_only = spark.createDataFrame([(0, 0, 0, 3, 0)], "id bigint, x int, y int, near int, far int")
     got = {r.neighbour_id: r.band for r in sp.distance_band_join(near_only, sites, "near", "far").collect()}
     assert got == {1: "near", 2: "near", 3: "near"}
+
+
+def test_a_huge_radius_probes_only_occupied_cells(spark):
+    sites = spark.createDataFrame([(i, 0, i * 100, i * 50) for i in range(20)] + [(99, 1, 5, 5)], "id bigint, grp int, x int, y int")
+    probes = sp.occupied_probes(sites, sites, 10, F.lit(1_000_000), ["grp"])
+    assert {r.id: r["count"] for r in probes.groupBy("id").count().collect()} == {**{i: 20 for i in range(20)}, 99: 1}
+    wide = sites.withColumn("near", F.lit(0)).withColumn("far", F.lit(1_000_000_000))
+    pairs = sp.distance_band_join(wide, wide, "near", "far", group=["grp"], cell=10)
+    assert pairs.count() == 20 * 19
+
+
+def test_a_group_short_of_neighbours_is_settled_once_covered(spark, monkeypatch):
+    # Group 1 has two rows close together; group 0 spreads far out.
+    rows = [(1, 1, 0, 0), (2, 1, 3, 0)] + [(10 + i, 0, i * 1000, 0) for i in range(5)]
+    sites = spark.createDataFrame(rows, "id bigint, grp int, x int, y int")
+    searched, search = [], sp.neighbourhood_pairs
+    monkeypatch.setattr(sp, "neighbourhood_pairs", lambda left, *a, **b: (searched.append(left), search(left, *a, **b))[1])
+    got = sp.knn_join(sites, sites, 3, group=["grp"], cell=4).collect()
+    assert {(r.id, r.neighbour_id, r["rank"]) for r in got if r.id < 10} == {(1, 2, 1), (2, 1, 1)}
+    assert len(got) == 2 + 5 * 3
+    assert all(row.grp == 0 for row in searched[1].select("grp").collect())
