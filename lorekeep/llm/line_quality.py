@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
-# A sentence's end: closing punctuation, quotes and brackets may follow.
-SENTENCE_END = "[.!?…:;][\"'”’»)\\]]*$"
+# A sentence's end in Latin, Greek, Cyrillic, East Asian, Indic, Arabic, Armenian, Ethiopic, Tibetan, Burmese and Khmer
+# writing; closing quotes and brackets may follow.
+SENTENCE_END = "[.!?…:;。！？：；｡।॥؟؛۔։።፧།။។][\"'”’»)\\]」』】）》〉]*$"
 SEPARATORS = "|»>•"
 BOILERPLATE = ("all rights reserved", "terms of use", "privacy policy", "accept cookies", "enable javascript",
                "click here", "sign up for our newsletter")

@@ -18,6 +18,7 @@ from lorekeep.llm.contamination import find_contamination, greedy_tiles
 from lorekeep.llm.filter_audit import audit_filters, text_failures
 from lorekeep.llm.language_id import identify_languages
 from lorekeep.llm.license_scan import scan_licenses
+from lorekeep.llm.line_quality import clean_lines
 from lorekeep.llm.piece_bpe import PieceEncoder, decode_pieces, encode_pieces
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -190,6 +191,12 @@ def test_numbers_are_not_letters(spark):
     assert got == {1: "und", 2: "aa"}
 
 
+def test_sentences_end_in_every_script(spark):
+    texts = ["今天天气很好。", "「你好吗？」", "यह एक वाक्य है।", "كيف حالك؟", "No end here"]
+    got = {r.text: r.enough_left for r in clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {**dict.fromkeys(texts[:-1], True), texts[-1]: False}
+
+
 def test_each_license_gets_its_own_label(spark):
     notices = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
