@@ -3,10 +3,10 @@
 Redelivered events are dropped by a streaming de-duplication on ``log_id``
 (its state lives in the checkpoint, so a restart still remembers them).  Each
 micro-batch reduces its events to net changes per (creature, round) -- sums
-and greatest positions, both mergeable -- and logs them; then it replays the
-touched creatures from all their logged net changes and logs their new
-final state.  A late event is just another change to its own round, so the
-replay of its creature absorbs it whenever it arrives.
+and greatest positions, both mergeable -- and adds them to the stored changes
+without reading earlier ones (see :mod:`lorekeep.streaming.merge_log`).  A
+late event is just another change to its own round.  Readers replay the merged
+changes, one row per creature and round, from the creatures' starting states.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lorekeep.operators import combat as cb
-from lorekeep.streaming.upsert_log import (COMPACT_EVERY, compact_latest, key_bucket, latest_per_key, read_log,
-                                          use_rocksdb_state, write_batch)
+from lorekeep.streaming.merge_log import add_batch, read_merged
+from lorekeep.streaming.upsert_log import use_rocksdb_state
 
 LOG_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("encounter_id", T.LongType()),
@@ -28,42 +28,23 @@ LOG_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampNTZType())])
 NET_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("round", T.IntegerType()), T.StructField("delta", T.LongType()),
-    T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("encounter_id", T.LongType()), T.StructField("hp", T.LongType()),
-    T.StructField("active", T.BooleanType()), T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType()),
-    T.StructField("rounds", T.IntegerType())])
+    T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
 
 
 def merge_net(net: DataFrame) -> DataFrame:
     """Merge logged net changes of the same (id, round): sum, and the greatest position."""
-    agg = net.groupBy("id", "round").agg(F.sum("delta").alias("delta"),
-                                         F.max(cb.pack_position(F.col("x"), F.col("y"))).alias("pos"))
-    x, y = cb.unpack_position(F.col("pos"))
-    return agg.select("id", "round", "delta", x.alias("x"), y.alias("y"))
+    return cb.combine_deltas(net, key="id")
 
 
-def start_combat_stream(spark: SparkSession, landing: str, creatures: DataFrame, out: str, checkpoint: str,
+def start_combat_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start maintaining ``out/state`` from combat-log rows landing as Parquet files."""
+    """Start maintaining ``out/net`` from combat-log rows landing as Parquet files."""
     use_rocksdb_state(spark)
     events = spark.readStream.schema(LOG_SCHEMA).parquet(landing).dropDuplicates(["log_id"])
-    start = cb.creature_state(creatures)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        net = cb.combine_deltas(batch).withColumn("bucket", key_bucket(F.col("id")))
-        write_batch(net, f"{out}/net", batch_id, partition_by=["bucket"])
-        mine = spark.read.schema(NET_SCHEMA).parquet(f"{out}/net/batch_id={batch_id}")
-        # At most BUCKETS bucket numbers reach the driver; they prune the log scan.
-        buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
-        touched = mine.select("id").distinct()
-        logged = read_log(spark, f"{out}/net", NET_SCHEMA).where(F.col("bucket").isin(buckets))
-        net_all = merge_net(logged.join(touched, "id", "left_semi"))
-        state = start.join(touched, "id", "left_semi")
-        final = cb.final_state(state, cb.replay_deltas(state, net_all)).where(F.col("rounds") > 0)
-        write_batch(final, f"{out}/state", batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            compact_latest(spark, f"{out}/state", STATE_SCHEMA, ["id"], [F.col("batch_id")], batch_id)
+        changes = batch.select(F.col("target_id").alias("id"), "round", "delta", "x", "y")
+        add_batch(changes, f"{out}/net", batch_id, NET_SCHEMA, merge_net)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -71,17 +52,7 @@ def start_combat_stream(spark: SparkSession, landing: str, creatures: DataFrame,
 
 
 def read_state(spark: SparkSession, creatures: DataFrame, out: str) -> DataFrame:
-    """Current state of every creature: its latest logged state, else its starting state."""
-    log = read_log(spark, f"{out}/state", STATE_SCHEMA)
-    latest = latest_per_key(log, ["id"], [F.col("batch_id")], ["hp", "active", "x", "y", "rounds"])
+    """Current state of every creature: its changes replayed by round, else its starting state."""
     start = cb.creature_state(creatures)
-    j = start.join(latest.select("id", *[F.col(c).alias("_" + c) for c in ["hp", "active", "x", "y", "rounds"]]),
-                   "id", "left")
-    has = F.col("_rounds").isNotNull()
-    return j.select(
-        "id", "encounter_id",
-        F.when(has, F.col("_hp")).otherwise(F.col("hp")).alias("hp"),
-        F.when(has, F.col("_active")).otherwise(~F.col("dead")).alias("active"),
-        F.when(has, F.col("_x")).otherwise(F.col("x")).alias("x"),
-        F.when(has, F.col("_y")).otherwise(F.col("y")).alias("y"),
-        F.coalesce(F.col("_rounds"), F.lit(0)).alias("rounds"))
+    changes = read_merged(spark, f"{out}/net", NET_SCHEMA, merge_net)
+    return cb.final_state(start, cb.replay_deltas(start, changes))

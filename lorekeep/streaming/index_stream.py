@@ -1,9 +1,9 @@
 """Maintain the spell index while monster records arrive.
 
-Each micro-batch logs its distinct new postings, then recomputes the index
-rows of only the terms it touched, from all postings of those terms, and
-logs them.  Postings only grow, so the latest logged row of a term is its
-current entry.
+The index is stored as runs of distinct ``(term, name)`` postings.  A
+micro-batch adds its own postings without reading earlier ones; runs merge as
+they add up (see :mod:`lorekeep.streaming.merge_log`), and a reader gathers
+the names of each term from the few runs there are.
 """
 
 from __future__ import annotations
@@ -14,37 +14,22 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lorekeep.operators import index as ix
-from lorekeep.streaming.upsert_log import (COMPACT_EVERY, compact_latest, key_bucket, latest_per_key, read_log,
-                                          write_batch)
+from lorekeep.streaming.merge_log import add_batch, read_merged
 
 TAGS_SCHEMA = T.StructType([T.StructField("name", T.ArrayType(T.StringType())),
                             T.StructField("spells", T.ArrayType(T.StringType())),
                             T.StructField("url", T.StringType())])
-POSTINGS_SCHEMA = T.StructType([T.StructField("term", T.StringType()), T.StructField("name", T.StringType()),
-                                T.StructField("bucket", T.IntegerType())])
-INDEX_SCHEMA = T.StructType([T.StructField("term", T.StringType()),
-                             T.StructField("names", T.ArrayType(T.StringType())),
-                             T.StructField("names_text", T.StringType())])
+POSTINGS_SCHEMA = T.StructType([T.StructField("term", T.StringType()), T.StructField("name", T.StringType())])
 
 
 def start_index_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start maintaining ``out/index`` from tagged records landing as Parquet files."""
+    """Start maintaining ``out/postings`` from tagged records landing as Parquet files."""
     tags = spark.readStream.schema(TAGS_SCHEMA).parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = (ix.explode_postings(batch).where(F.col("term").isNotNull() & F.col("name").isNotNull())
-               .distinct().withColumn("bucket", key_bucket(F.col("term"))))
-        write_batch(new, f"{out}/postings", batch_id, partition_by=["bucket"])
-        mine = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{out}/postings/batch_id={batch_id}")
-        # At most BUCKETS values: the log is read only in the buckets this batch touched.
-        buckets = [r.bucket for r in mine.select("bucket").distinct().collect()]
-        touched = mine.select("term").distinct()
-        postings = read_log(spark, f"{out}/postings", POSTINGS_SCHEMA).where(F.col("bucket").isin(buckets))
-        entries = ix.inverted_index(postings.join(touched, "term", "left_semi").select("term", "name"))
-        write_batch(entries, f"{out}/index", batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            compact_latest(spark, f"{out}/index", INDEX_SCHEMA, ["term"], [F.col("batch_id")], batch_id)
+        new = ix.explode_postings(batch).where(F.col("term").isNotNull() & F.col("name").isNotNull())
+        add_batch(new, f"{out}/postings", batch_id, POSTINGS_SCHEMA, DataFrame.distinct)
 
     writer = tags.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -52,6 +37,5 @@ def start_index_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def read_index(spark: SparkSession, out: str) -> DataFrame:
-    """The current index: the latest logged entry of every term."""
-    log = read_log(spark, f"{out}/index", INDEX_SCHEMA)
-    return latest_per_key(log, ["term"], [F.col("batch_id")], ["names", "names_text"])
+    """The current index: every term with its distinct names, sorted and as one text."""
+    return ix.inverted_index(read_merged(spark, f"{out}/postings", POSTINGS_SCHEMA, DataFrame.distinct))

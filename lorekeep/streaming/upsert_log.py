@@ -12,26 +12,14 @@ from lorekeep.sources.storage import is_committed, list_children
 
 BATCH_COL = "batch_id"
 
-
-BUCKETS = 16
 # Latest-row logs are compacted after every this many micro-batches.
 COMPACT_EVERY = 10
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def key_bucket(key: Column, buckets: int = BUCKETS) -> Column:
-    """A stable hash bucket of a key, used to partition logs for pruning."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the batch overwrites them."""
-    if partition_by:
-        # One task per partition value, so each batch writes one file per bucket.
-        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(f"{root}/{BATCH_COL}={batch_id}")
+    df.write.mode("overwrite").parquet(f"{root}/{BATCH_COL}={batch_id}")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -56,9 +44,8 @@ def _committed_snapshots(spark: SparkSession, root: str) -> list[int]:
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every logged row with its ``batch_id``; empty when nothing was logged yet.
 
-    ``schema`` lists the data columns and any partition columns below the
-    batch folders (such as ``bucket``); ``batch_id`` is added.  When the log
-    has a compacted snapshot, it stands in for every batch up to its own id.
+    ``schema`` lists the data columns; ``batch_id`` is added.  When the log has
+    a compacted snapshot, it stands in for every batch up to its own id.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
     if not any(name.startswith(f"{BATCH_COL}=") for name in list_children(spark, root)):
