@@ -48,6 +48,25 @@ def latest_rows(df: DataFrame, columns: Sequence[str], key: str = "url",
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in columns])
 
 
+def text_versions(fetches: DataFrame) -> DataFrame:
+    """``(url, version, page_id, valid_from, valid_to, fetches, text)``: each url's wordings, one after another.
+
+    ``fetches`` holds one ``(url, page_id, fetched_at, text)`` row per fetch.
+    A version is a longest run of successive fetches with equal text, where two
+    missing texts are equal; a wording that returns is a version of its own.
+    Every step works on the rows of one url in time order, so texts are shuffled once.
+    """
+    in_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    first = (F.row_number().over(in_time) == 1) | ~F.col("text").eqNullSafe(F.lag("text").over(in_time))
+    numbered = (fetches.select("url", "page_id", "fetched_at", "text", first.alias("first"))
+                .withColumn("version", F.sum(F.col("first").cast("int")).over(in_time).cast("int")))
+    runs = numbered.groupBy("url", "version").agg(
+        F.min(F.struct("fetched_at", "page_id")).alias("start"), F.count("*").alias("fetches"), F.first("text").alias("text"))
+    following = F.lead("start.fetched_at").over(Window.partitionBy("url").orderBy("version"))
+    return runs.select("url", "version", "start.page_id", F.col("start.fetched_at").alias("valid_from"),
+                       following.alias("valid_to"), "fetches", "text")
+
+
 def fetch_counts(pages: DataFrame) -> DataFrame:
     """``(url, fetches)``: distinct stored responses per url, any status."""
     return pages.select("url", "page_id").distinct().groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))

@@ -12,7 +12,6 @@ cuts the lineage, and a run that stops resumes from its last saved round.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lorekeep.sources.storage import is_committed, list_children
+from lorekeep.operators.iterate import iterate_messages, round_path, saved_rounds
 
 DAMPING = 0.85
 BASE = 0.15
@@ -112,23 +111,6 @@ def _sending(ranks: DataFrame) -> DataFrame:
     return ranks.where("is_src").select(F.col("id").alias("src"), "rank")
 
 
-_ROUND = re.compile(r"^round=(\d+)$")
-
-
-def saved_rounds(spark, state_dir: str) -> list[int]:
-    """Rounds already saved (and fully committed) under ``state_dir``."""
-    out = []
-    for name in list_children(spark, state_dir):
-        m = _ROUND.match(name)
-        if m and is_committed(spark, f"{state_dir}/{name}"):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def round_path(state_dir: str, r: int) -> str:
-    return f"{state_dir}/round={r:04d}"
-
-
 def pagerank_rounds(edges: DataFrame, sources: DataFrame, state_dir: str, iterations: int = 20,
                     damping: float = DAMPING, base: float = BASE, start: float = START,
                     save_every: int = 1) -> Iterator[tuple[int, DataFrame]]:
@@ -234,38 +216,27 @@ def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_ev
 def hop_counts(edges: DataFrame, start: str, state_dir: str, max_rounds: int | None = None) -> tuple[DataFrame, bool]:
     """Breadth-first hop distance from ``start`` by rounds of message passing.
 
-    Each round sends a message from the newest frontier along its out-links,
-    keeps targets not seen before, and saves them as the round's table.  The
-    loop stops when a round finds nothing new; a rerun resumes after the last
-    saved round.  Returns ``(id, hops)`` and whether it stopped by itself,
-    which only a ``max_rounds`` set by the caller can prevent.
+    In each round the pages found last write to the pages they link to that are
+    still without a distance.  Rounds are saved under ``state_dir``, and a rerun
+    resumes after the last one.  Returns ``(id, hops)`` and whether it stopped by
+    itself, which only a ``max_rounds`` set by the caller can prevent.
     """
-    spark = edges.sparkSession
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     links = links.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    done = saved_rounds(spark, state_dir)
-    if not done:
-        seed = spark.createDataFrame([(start, 0)], "id string, hops int")
-        seed.write.mode("overwrite").parquet(round_path(state_dir, 0))
-        done = [0]
-    converged = False
+
+    def send(found: DataFrame, r: int) -> DataFrame:
+        newest = found.where(F.col("hops") == r - 1).select(F.col("id").alias("src"))
+        return (links.join(newest, "src").select(F.col("dst").alias("id")).distinct()
+                .join(found.select("id"), "id", "left_anti"))
+
+    def update(found: DataFrame, reached: DataFrame, r: int) -> DataFrame:
+        return found.unionByName(reached.select("id", F.lit(r).alias("hops")))
+
     try:
-        r = done[-1]
-        frontier = spark.read.parquet(round_path(state_dir, r))
-        while max_rounds is None or r < max_rounds:
-            if frontier.isEmpty():
-                converged = True
-                break
-            seen = spark.read.parquet(*[round_path(state_dir, i) for i in range(r + 1)]).select("id")
-            reached = (links.join(frontier.select(F.col("id").alias("src")), "src")
-                       .select(F.col("dst").alias("id")).distinct()
-                       .join(seen, "id", "left_anti"))
-            r += 1
-            reached.select("id", F.lit(r).alias("hops")).write.mode("overwrite").parquet(round_path(state_dir, r))
-            frontier = spark.read.parquet(round_path(state_dir, r))
-        rounds = saved_rounds(spark, state_dir)
-        visited = spark.read.parquet(*[round_path(state_dir, i) for i in rounds])
-        return visited.select("id", F.col("hops").cast("int").alias("hops")), converged
+        seed = edges.sparkSession.createDataFrame([(start, 0)], "id string, hops int")
+        # Messages are distinct when sent, so there is nothing left to combine.
+        found, _, converged = iterate_messages(seed, send, lambda messages: messages, update, max_rounds, state_dir)
+        return found, converged
     finally:
         links.unpersist()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.operators import audit
 from lorekeep.operators import combat as cb
 from lorekeep.operators import encounters as en
 from lorekeep.operators import stance as st
@@ -357,3 +358,36 @@ def encounter_outcomes(spark: SparkSession, base: str) -> DataFrame:
     states = en.all_states(cb.creature_state(creatures), _replay(spark, base))
     ends = en.first_peace(read_table(spark, base, "relation_vectors"), creatures, states)
     return en.survivors(states, ends)
+
+
+def combat_log_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged attack with what was wrong about it: who was down, who was no foe, who was out of reach."""
+    creatures = _creatures(spark, base)
+    log = cb.dedup_log(_log(spark, base), columns=["round", "source_id", "target_id", "action"])
+    attacks = log.where(F.col("action").isin(cb.DAMAGING_ACTIONS))
+    return audit.attack_faults(attacks, cb.creature_state(creatures), _replay(spark, base),
+                               read_table(spark, base, "relation_vectors"), creatures)
+
+
+COMBAT_LOG_AUDIT_SQL = f"""
+WITH states AS MATERIALIZED ({COMBAT_LOG_REPLAY_SQL}),
+foes AS ({STANCE_EDGES_SQL}),
+attacks AS (SELECT DISTINCT ON (log_id) * FROM combat_log WHERE action IN ('melee', 'ranged')),
+seen AS (
+  SELECT a.log_id, a.action, s.melee_range AS near, s.ranged_range AS far, f.kind IS NOT NULL AS foe,
+         s.creature_id IS NOT NULL AND t.creature_id IS NOT NULL AS known,
+         coalesce(sb.active, NOT s.dead) AS attacker_up, coalesce(tb.active, NOT t.dead) AS target_up,
+         abs(coalesce(sa.x, s.x)::BIGINT - coalesce(tb.x, t.x)) AS dx, abs(coalesce(sa.y, s.y)::BIGINT - coalesce(tb.y, t.y)) AS dy
+  FROM attacks a LEFT JOIN creatures s ON s.creature_id = a.source_id LEFT JOIN creatures t ON t.creature_id = a.target_id
+  ASOF LEFT JOIN states sb ON sb.id = a.source_id AND a.round > sb.round
+  ASOF LEFT JOIN states sa ON sa.id = a.source_id AND a.round >= sa.round
+  ASOF LEFT JOIN states tb ON tb.id = a.target_id AND a.round > tb.round
+  LEFT JOIN foes f ON f.src = a.source_id AND f.dst = a.target_id AND f.kind = 1),
+measured AS (SELECT *, CASE WHEN known THEN greatest(dx, dy) + least(dx, dy) // 2 END AS distance FROM seen)
+SELECT log_id, distance, CASE WHEN NOT known THEN ['unknown'] ELSE list_filter([
+    CASE WHEN NOT attacker_up THEN 'attacker down' END, CASE WHEN NOT target_up THEN 'target down' END,
+    CASE WHEN NOT foe THEN 'not a foe' END,
+    CASE WHEN NOT (CASE action WHEN 'melee' THEN distance <= near ELSE distance > near AND distance < far END)
+         THEN 'out of reach' END], lambda fault: fault IS NOT NULL) END AS faults
+FROM measured
+"""

@@ -28,6 +28,7 @@ SPELL_LIST_PATH = "/magic/spell-lists/"
 MONSTER_LIST_PATH = "/bestiary/by-cr/"
 SPELL_PAGE_PATH = "/magic/all-spells/"
 MONSTER_PAGE_PATH = "/bestiary/monsters/"
+_FETCH_KEYS = ("url", "page_id", "fetched_at")
 
 
 def _pages(spark: SparkSession, base: str) -> DataFrame:
@@ -68,8 +69,9 @@ def _seed_links(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages(spark, base)
     path = cr.path_of(F.col("url"))
     lists = pages.where(F.coalesce(path.startswith(SPELL_LIST_PATH) | path.startswith(MONSTER_LIST_PATH), F.lit(False)))
-    seeds = cr.latest_fetches(lists, ("page_id", "fetched_at", "html"))
-    links = cr.page_links(cr.parsed(seeds, ["links"], keep=("url",)), keep=("url",))
+    # Parsed where they are read: only links, not bodies, are shuffled to find each list's latest fetch.
+    seeds = cr.latest_rows(cr.parsed(cr.successful(lists), ["links"], keep=_FETCH_KEYS), ["p"])
+    links = cr.page_links(seeds, keep=("url",))
     seed_path = cr.path_of(F.col("url"))
     scope = F.when(seed_path.startswith(SPELL_LIST_PATH), "list").otherwise("article")
     return links.where(F.col("scope") == scope).select("url", "target")
@@ -150,9 +152,6 @@ def _fetches_of(spark: SparkSession, base: str, spider: str, path: str) -> DataF
     return cr.successful(cr.with_path_prefix(_pages(spark, base).where(F.col("spider") == spider), path))
 
 
-_FETCH_KEYS = ("url", "page_id", "fetched_at")
-
-
 def spell_records(spark: SparkSession, base: str) -> DataFrame:
     """Validated records of the latest successful spell page fetch per url.
 
@@ -166,6 +165,17 @@ def spell_records(spark: SparkSession, base: str) -> DataFrame:
     return cr.latest_rows(records, columns + ["fetched_at"]).select("url", *columns)
 
 
+def spell_text_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every wording of each spell's rules text with the time it was valid, stored as a table."""
+    def build() -> DataFrame:
+        pages = _fetches_of(spark, base, "spell", SPELL_PAGE_PATH)
+        fields = cr.article_fields(cr.parsed(pages, ["headings", "markup"], keep=_FETCH_KEYS), list(_FETCH_KEYS))
+        texts = fields.select(*_FETCH_KEYS, F.col("flat").alias("text"))
+        return cr.text_versions(cr.distinct_pages(texts))
+
+    return keep_result(spark, result_dir(spark, "spell_text_history", base, ["crawled_pages"]), build)
+
+
 RECORD_COLUMNS = ["url", "name", "levels", "components", "SR", "status"]
 
 
