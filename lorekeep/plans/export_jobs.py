@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lorekeep.operators import catalog as cat
 from lorekeep.plans import keep_result, result_dir
-from lorekeep.session import scratch_dir
 from lorekeep.sources.spell_exports import (classify_export_lines, good_record_texts, inferred_schema_report,
                                             parse_export_lines, split_classified)
 from lorekeep.sources.storage import is_committed, save_table
@@ -47,6 +46,6 @@ def catalog_schema_report(spark: SparkSession, base: str) -> DataFrame:
     """Leaf paths and types of the schema inferred from the good export records."""
     def build() -> DataFrame:
         good = good_record_texts(read_table(spark, base, "spell_feed"))
-        return inferred_schema_report(spark, good, scratch_dir(spark, "catalog_schema_report"))
+        return inferred_schema_report(spark, good)
 
     return keep_result(spark, result_dir(spark, "catalog_schema_report", base, ["spell_feed"]), build)

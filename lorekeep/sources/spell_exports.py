@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lorekeep.session import scratch_dir
 from lorekeep.sources.storage import remove_own_path
 
 RECORD_FIELDS = [
@@ -145,7 +146,7 @@ def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(flatten_schema(df.schema), "path string, type string")
 
 
-def inferred_schema_report(spark: SparkSession, record_texts: DataFrame, scratch: str) -> DataFrame:
+def inferred_schema_report(spark: SparkSession, record_texts: DataFrame) -> DataFrame:
     """Infer the schema JSON readers would give the record texts; one row per leaf path.
 
     The texts are written once as JSON lines and read back with inference, so
@@ -153,7 +154,8 @@ def inferred_schema_report(spark: SparkSession, record_texts: DataFrame, scratch
     Inference keeps keys exactly as written, so spelling variants of a map key
     become separate struct fields.
     """
-    record_texts.select(F.col("record_text").alias("value")).write.mode("overwrite").text(scratch)
+    scratch = scratch_dir(spark, "inferred_schema_report")
+    record_texts.select(F.col("record_text").alias("value")).write.text(scratch)
     # Keys that differ only in case are distinct fields of the export.
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
