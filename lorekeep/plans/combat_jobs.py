@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.operators import advance as adv
 from lorekeep.operators import audit
 from lorekeep.operators import combat as cb
 from lorekeep.operators import encounters as en
@@ -360,6 +361,11 @@ def encounter_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return en.survivors(states, ends)
 
 
+def advance_to_contact(spark: SparkSession, base: str) -> DataFrame:
+    """Where everybody ends up who walks towards their closest foe, and when that foe first was in melee reach."""
+    return adv.advance(read_table(spark, base, "relation_vectors"), _creatures(spark, base))
+
+
 def combat_log_audit(spark: SparkSession, base: str) -> DataFrame:
     """Every logged attack with what was wrong about it: who was down, who was no foe, who was out of reach."""
     creatures = _creatures(spark, base)
