@@ -14,6 +14,7 @@ pass yields every requested part:
   (children of a ``td`` inside a ``tbody`` inside an ``article``) and ``all``
   -- each with its target resolved against the page URL;
 * ``terms``: distinct text nodes under links whose class has a given token;
+* ``texts``: every text node under an ``h1`` or under that container, once each;
 * ``markup``: the source text of the child elements of the first container
   element (a ``div`` by default) whose class has a given token, concatenated.
 
@@ -151,6 +152,7 @@ class PageParser(HTMLParser):
         self.stack: list[_El] = []
         self.quirks = True
         self.headings: list[str] = []
+        self.texts: list[str] = []
         self.links: list[tuple[str, str]] = []       # (scope, href) in document order per scope
         self.terms: set[str] = set()
         self.container_found = False
@@ -161,6 +163,7 @@ class PageParser(HTMLParser):
         self._text: list[str] = []
         self._text_under_h1 = False
         self._text_under_spell = False
+        self._text_in_container = False
         starts = [0]
         pos = html.find("\n")
         while pos >= 0:
@@ -180,6 +183,8 @@ class PageParser(HTMLParser):
         text = _norm("".join(self._text))
         if self._text_under_h1:
             self.headings.append(text)
+        if self._text_under_h1 or self._text_in_container:
+            self.texts.append(text)
         if self._text_under_spell:
             self.terms.add(text)
         self._text = []
@@ -190,6 +195,7 @@ class PageParser(HTMLParser):
         if not self._text:
             self._text_under_h1 = self.h1_depth > 0
             self._text_under_spell = self.spell_depth > 0
+            self._text_in_container = self.container_found and not self.container_done
         self._text.append(data)
 
     def handle_comment(self, data: str) -> None:
@@ -391,6 +397,7 @@ def parse_page(html: str | None, url: str | None = None, term_class: str = "spel
         "headings": parser.headings,
         "links": links,
         "terms": sorted(parser.terms, key=lambda s: s.encode("utf-8")),
+        "texts": parser.texts,
         "markup": "".join(parser.pieces) if parser.container_found else None,
     }
 
@@ -405,6 +412,7 @@ PART_TYPES = {
     "headings": T.ArrayType(T.StringType()),
     "links": T.ArrayType(LINK_TYPE),
     "terms": T.ArrayType(T.StringType()),
+    "texts": T.ArrayType(T.StringType()),
     "markup": T.StringType(),
 }
 ALL_PARTS = tuple(PART_TYPES)

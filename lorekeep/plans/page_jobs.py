@@ -17,6 +17,7 @@ from lorekeep.operators import catalog as cat
 from lorekeep.operators import crawl as cr
 from lorekeep.operators import graph as g
 from lorekeep.operators import index as ix
+from lorekeep.operators import text_search as ts
 from lorekeep.operators.catalog import WIZARD
 from lorekeep.plans import keep_result, result_dir
 from lorekeep.session import output_dir
@@ -176,6 +177,19 @@ def spell_text_history(spark: SparkSession, base: str) -> DataFrame:
     return keep_result(spark, result_dir(spark, "spell_text_history", base, ["crawled_pages"]), build)
 
 
+def spell_text_search(spark: SparkSession, base: str) -> DataFrame:
+    """Spell pages about frost or wards, scored from a stored index of every word of the latest pages."""
+    out = result_dir(spark, "spell_text_search", base, ["crawled_pages"])
+    if not is_committed(spark, f"{out}/index"):
+        # Line ends that a mail-style export put inside words go before the page is parsed.
+        pages = _fetches_of(spark, base, "spell", SPELL_PAGE_PATH).withColumn("html", F.replace("html", F.lit("=\r\n"), F.lit("")))
+        words = cr.parsed(pages, ["texts"], keep=_FETCH_KEYS).select(*_FETCH_KEYS, ts.words_of(F.col("p.texts")).alias("words"))
+        latest = save_table(cr.latest_rows(words, ["words"]), f"{out}/pages")
+        save_table(ts.page_lengths(latest), f"{out}/lengths")
+        save_table(ts.word_index(latest), f"{out}/index")
+    return ts.search(spark.read.parquet(f"{out}/index"), spark.read.parquet(f"{out}/lengths"), ["frost", "ward"])
+
+
 RECORD_COLUMNS = ["url", "name", "levels", "components", "SR", "status"]
 
 
