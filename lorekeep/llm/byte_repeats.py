@@ -50,7 +50,7 @@ class SuffixFamily:
 
     def _sorted(self, level: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
         first, whole, numbers = level
-        order = np.lexsort((whole, first))  # a merge sort: sorted runs merge in linear time
+        order = np.lexsort((whole, first))
         first, whole, numbers = first[order], whole[order], numbers[order]
         same = (first[1:] == first[:-1]) & (whole[1:] == whole[:-1])
         self._matched[numbers[1:][same]] = True

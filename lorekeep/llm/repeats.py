@@ -27,6 +27,7 @@ RUNS = "doc_id long, start int, size int, anchor long, run long"
 BODIES = "anchor long, run long, copies long, body binary"
 WHOLE = (1 << 31) - 1  # as a span's end: up to the end of the run
 SPANS = "anchor long, run long, spans array<int>"
+COMMON_ANCHORS = 1000  # no more anchors than this are broadcast
 
 
 def _sliding_least(values: np.ndarray, reach: int) -> np.ndarray:
@@ -86,8 +87,8 @@ def find_repeats(docs: DataFrame, units: Callable, body: Callable, settle: Calla
 
     runs = texts.mapInArrow(runs_of, RUNS)
     shared = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("a"), F.max("run").alias("b"))
-              .where("n > 1").select("anchor", F.expr("a <> b").alias("mixed")))
-    runs = stored(runs.join(shared, "anchor"), "repeated-runs")
+              .where("n > 1").select("anchor", "n", F.expr("a <> b").alias("mixed")))
+    runs = stored(_with_shared_anchors(runs, stored(shared, "shared-anchors")), "repeated-runs")
 
     distinct = (runs.where("mixed").groupBy("anchor", "run")
                 .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "size")).alias("at")))
@@ -123,6 +124,21 @@ def find_repeats(docs: DataFrame, units: Callable, body: Callable, settle: Calla
     return whole.unionByName(partly).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
+def _with_shared_anchors(runs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The runs whose anchor is in ``shared``, with its ``mixed``; no anchor's runs have to meet in one task.
+
+    Anchors of more than a thousandth of the shared runs, so at most a thousand
+    anchors, are looked up where the runs are read.  Their runs are then dealt
+    out by place, the others by anchor.
+    """
+    total = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = shared.where(F.col("n") * COMMON_ANCHORS > total).select("anchor", F.col("mixed").alias("known"))
+    marked = runs.join(F.broadcast(common), "anchor", "left").withColumn(
+        "dealt", F.when(F.col("known").isNull(), F.col("anchor")).otherwise(F.xxhash64("doc_id", "start")))
+    found = marked.join(shared.select(F.col("anchor").alias("dealt"), "mixed"), "dealt", "left")
+    return found.select(*runs.columns, F.coalesce("known", "mixed").alias("mixed")).where(F.col("mixed").isNotNull())
+
+
 def _pieces(data: bytes, asked: list[dict], body: Callable) -> Iterator[tuple[dict, bytes]]:
     cut = body(data)
     for w in asked:

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lorekeep.llm import repeats
 from lorekeep.llm.byte_repeats import remove_repeated_bytes
 from lorekeep.llm.chat_format import format_conversations, read_back
 from lorekeep.llm.contamination import find_contamination
@@ -60,15 +61,17 @@ def as_set(df, *columns):
     return {tuple(r) for r in df.select(*columns).collect()}
 
 
-@pytest.mark.parametrize("hot_runs", [20_000, 2])
-def test_repeated_words_match_brute_force(docs, hot_runs):
+@pytest.mark.parametrize(("hot_runs", "common"), [(20_000, 1000), (2, 3)])
+def test_repeated_words_match_brute_force(docs, monkeypatch, hot_runs, common):
+    monkeypatch.setattr(repeats, "COMMON_ANCHORS", common)
     found = remove_repeated_words(docs, min_words=8, gram=4, shard_words=200, hot_runs=hot_runs)
     got = as_set(found, "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
     assert got == brute.repeated_words(made_up_texts(), 8)
 
 
-@pytest.mark.parametrize("hot_runs", [20_000, 2])
-def test_repeated_bytes_match_brute_force(docs, hot_runs):
+@pytest.mark.parametrize(("hot_runs", "common"), [(20_000, 1000), (2, 3)])
+def test_repeated_bytes_match_brute_force(docs, monkeypatch, hot_runs, common):
+    monkeypatch.setattr(repeats, "COMMON_ANCHORS", common)
     found = remove_repeated_bytes(docs, min_bytes=40, gram=16, batch_bytes=500, shard_bytes=3000, hot_runs=hot_runs)
     got = as_set(found, "doc_id", "n_bytes", "n_removed", (F.size("spans") / 2).cast("long"), F.sha2("kept", 256))
     assert got == brute.repeated_bytes(made_up_texts(), 40)
