@@ -17,7 +17,7 @@ from lorekeep.llm.contamination import find_contamination
 from lorekeep.llm.filter_audit import audit_filters, text_failures
 from lorekeep.llm.language_id import held_out, identify_languages, language_samples
 from lorekeep.llm.license_scan import scan_licenses
-from lorekeep.llm.line_quality import clean_lines, text_measures
+from lorekeep.llm.line_quality import clean_lines, corpus_boilerplate, text_measures
 from lorekeep.llm.near_copies import group_near_copies
 from lorekeep.llm.piece_bpe import decode_pieces, encode_pieces
 from lorekeep.llm.shard_packing import pack_shards
@@ -59,7 +59,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def line_quality(spark: SparkSession, base: str) -> DataFrame:
     """Judge every document by its repetitions and by how much of its text fails line by line."""
-    judged = clean_lines(text_measures(_documents(spark, base)))
+    docs = _documents(spark, base)
+    judged = clean_lines(text_measures(docs), boilerplate=corpus_boilerplate(docs))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("enough_left")).alias("kept"), "lost_share")

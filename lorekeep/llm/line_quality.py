@@ -1,7 +1,8 @@
 """Line-first text cleaning with built-in expressions only.
 
 Every line is judged on its own: does it end like a sentence, does it look
-like navigation, does it hold boilerplate wording?  Failing lines are removed,
+like navigation, does it hold boilerplate wording, does it stand in many
+unrelated documents of the corpus?  Failing lines are removed,
 and a document that loses too much of its text that way is rejected whole.
 """
 
@@ -24,6 +25,15 @@ BOILERPLATE = ("all rights reserved", "terms of use", "privacy policy", "accept
                "click here", "sign up for our newsletter")
 
 
+def _whole_rows(docs: DataFrame, text: str) -> DataFrame:
+    """``_row`` with all columns and ``_text``, so that working columns can have any name."""
+    return docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+
+
+def _own_columns(docs: DataFrame, *results: str) -> list[Column]:
+    return [F.col("_row")[name].alias(name) for name in docs.drop(*results).columns]
+
+
 def text_measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataFrame:
     """Add word, symbol and repetition counts of every text.
 
@@ -33,9 +43,10 @@ def text_measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataF
     a ``window``-word sequence that stands more than once in the text.  A null
     or empty text has zeros.  Repeated sequences are found by sorting the
     sequence hashes of one text, so a long text costs little more per word.
+    Other columns stay; those named like a measure are replaced by it.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
-    steps = docs.withColumn("_words", F.filter(F.split(value, SPACES), lambda w: w != ""))
+    value = F.col("_text")
+    steps = _whole_rows(docs, text).withColumn("_words", F.filter(F.split(value, SPACES), lambda w: w != ""))
     steps = steps.withColumn("_lines", F.filter(F.split(value, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")))
     in_window = ", ".join(f"_words[i + {k}]" for k in range(window))
     steps = steps.withColumn("_hashes", F.expr(
@@ -50,7 +61,7 @@ def text_measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataF
     covered = (f"coalesce(aggregate(transform(_places, (p, j) -> least({window}L, cast(coalesce("
                f"get(_places, j + 1) - p, {window}) as bigint))), 0L, (total, n) -> total + n), 0L)")
     return steps.select(
-        *docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").columns,
+        *_own_columns(docs, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -58,6 +69,26 @@ def text_measures(docs: DataFrame, text: str = "text", window: int = 5) -> DataF
         F.expr(covered).alias("n_repeat_words"))
 
 
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.trim(line, F.lit(" \t\x0b\f\r")))
+
+
+def corpus_boilerplate(docs: DataFrame, text: str = "text", share: float = 0.001, least: int = 20) -> list[int]:
+    """Hashes of lines that stand beside different lines in ``share`` of all documents, and ``least`` times at the least.
+
+    A line's neighbour is the one before it or, for the first, the one after it.
+    Copies of a document bring the same neighbours, so they make nothing
+    boilerplate.  There are at most ``1 / share`` such lines for each line of an
+    average document, however large the corpus.
+    """
+    lines = F.filter(F.transform(F.split(F.col(text), "\n"), _line_key), lambda key: key != _line_key(F.lit("")))
+    placed = docs.select(lines.alias("lines")).where(F.size("lines") > 1).select("lines", F.posexplode("lines").alias("at", "line"))
+    beside = placed.select("line", F.when(F.col("at") > 0, F.get("lines", F.col("at") - 1)).otherwise(F.get("lines", F.lit(1))).alias("beside"))
+    wanted = max(least, share * docs.count())
+    found = beside.distinct().groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= wanted)
+    return sorted(row[0] for row in found.select("line").collect())
+
+
 def line_passes(line: Column, lower: Column, phrases: Sequence[str] = BOILERPLATE) -> Column:
     """True for a line that ends like a sentence and is neither navigation nor boilerplate.
 
@@ -72,21 +103,29 @@ def line_passes(line: Column, lower: Column, phrases: Sequence[str] = BOILERPLAT
     return ends & ~(separated & (items >= 2)) & ~holds
 
 
-def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5) -> DataFrame:
+def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5, boilerplate: Sequence[int] = ()) -> DataFrame:
     """Remove failing lines; add ``clean_text``, ``lost_share`` and ``enough_left``.
 
+    Lines whose hashes are in ``boilerplate`` (see :func:`corpus_boilerplate`) fail too.
+
     ``lost_share`` is the share of characters (line ends aside) that stood in
     removed lines, and ``enough_left`` is false where it exceeds ``max_lost``.
     A null or blank text loses nothing and has nothing left: its
-    ``clean_text`` is empty, its share 0 and ``enough_left`` false.
+    ``clean_text`` is empty, its share 0 and ``enough_left`` false.  Other
+    columns stay; those named like a result are replaced by it.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
+    value = F.col("_text")
+
+    def passes(line: Column, lower: Column) -> Column:
+        own = line_passes(line, lower)
+        return own & ~_line_key(line).isin(list(boilerplate)) if boilerplate else own
+
     # The lambda refers to its columns more than once, which keeps Spark from computing them anew for each line.
-    steps = docs.withColumn("_lower", F.split(F.lower(value), "\n"))
-    steps = steps.withColumn("_kept", F.filter(F.split(value, "\n"), lambda line, i: line_passes(line, F.get("_lower", i))))
+    steps = _whole_rows(docs, text).withColumn("_lower", F.split(F.lower(value), "\n"))
+    steps = steps.withColumn("_kept", F.filter(F.split(value, "\n"), lambda line, i: passes(line, F.get("_lower", i))))
     total = F.length(value) - F.size("_lower") + 1
     left = F.length(F.array_join("_kept", ""))
     share = F.when(total > 0, 1 - left / total).otherwise(F.lit(0.0))
-    return steps.select(*docs.drop("clean_text", "lost_share", "enough_left").columns,
+    return steps.select(*_own_columns(docs, "clean_text", "lost_share", "enough_left"),
                         F.array_join("_kept", "\n").alias("clean_text"), share.alias("lost_share"),
                         ((share <= max_lost) & value.rlike("[^\\x20\\x09-\\x0D]")).alias("enough_left"))

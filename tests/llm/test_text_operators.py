@@ -14,7 +14,7 @@ from lorekeep.llm.chat_format import format_conversations, read_back
 from lorekeep.llm.contamination import find_contamination
 from lorekeep.llm.language_id import identify_languages, language_samples
 from lorekeep.llm.license_scan import scan_licenses
-from lorekeep.llm.line_quality import clean_lines, text_measures
+from lorekeep.llm.line_quality import clean_lines, corpus_boilerplate, text_measures
 from lorekeep.llm.near_copies import group_near_copies
 from lorekeep.llm.shard_packing import best_fit_decreasing, pack_into, pack_shards
 from lorekeep.llm.word_bpe import decode_ids, encode_texts
@@ -113,6 +113,19 @@ def test_failing_lines_go_and_spoilt_texts_are_rejected(spark):
                    4: ("The rest of this text is quite long and stays as it is.", True)}
 
 
+def test_lines_of_many_unrelated_documents_are_boilerplate(spark):
+    """Made-up pages share a footer; copies of one page and a repeated line of one text make no boilerplate."""
+    pages = [f"Text number {n} is only here.\n\n  Our shop is open all day.\r" for n in range(5)]
+    copies = ["The same first line.\nThe same second line."] * 6
+    texts = [*pages, *copies, "\n".join(["Again and again."] * 9), None, "Our shop is open all day.", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA).withColumn("_lower", F.lit(7)).withColumn("_words", F.lit(8))
+    found = corpus_boilerplate(docs, least=5)
+    assert len(found) == 1 and corpus_boilerplate(docs, least=6) == [] and corpus_boilerplate(docs.where("false"), least=1) == []
+    got = {r.doc_id: r for r in clean_lines(text_measures(docs), boilerplate=found).collect()}
+    assert [got[n].clean_text for n in range(5)] == [f"Text number {n} is only here." for n in range(5)]
+    assert got[5].clean_text == copies[0] and not got[13].enough_left and {(r._lower, r._words) for r in got.values()} == {(7, 8)}
+
+
 def test_conversations_come_back_whole(spark):
     # Made-up turns, full of the template's own marks.
     turns = [(1, 0, "user", "\\### user: </turn> ok"), (1, 1, "assistant", "####</turn></turn>\\"), (1, 2, "assistant", None),
