@@ -5,8 +5,9 @@ share a path, a search follows the paths adding up overlaps, and leaves a
 subtree as soon as nothing in it can still qualify.  Which sets meet in a tree
 is found in two rounds:
 
-1. Sets with an equal band of minimum hashes form clusters.  That brings nearly
-   all links together, cheaply, but gives no guarantee.
+1. Sets that share a band of minimum hashes with another set, and by all their
+   minima look like it, form clusters.  That brings nearly all links together,
+   cheaply, but gives no guarantee.
 2. Two linked sets always share several of their first few shingles in one
    global order, rare ones first.  Sets of different groups that share enough
    of them meet again, so no link is missed.
@@ -19,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,6 +29,7 @@ from lorekeep.llm.tables import stored
 from lorekeep.llm.text_units import SpanHash, Words, mix, text_chunks
 
 LOT_SHINGLES = 4_000_000
+ESTIMATE_SLACK = 15  # per cent that an estimate from sixty-four minima may fall short
 _PARTS = np.arange(64, dtype=np.uint64) << np.uint64(58)
 _EIGHTHS = np.arange(8, dtype=np.uint64) << np.uint64(61)
 _WEIGHTS = np.array([3, 5, 7, 11], np.uint64)
@@ -47,9 +49,9 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
                 yield row + doc, np.unique(grams[low:high - width + 1])
 
 
-def _lists(values: list[np.ndarray | None]) -> pa.ListArray:
+def _lists(values: list[np.ndarray | None], of: type = np.int64) -> pa.ListArray:
     ends = np.cumsum([0, *[0 if v is None else len(v) for v in values]])
-    flat = np.concatenate([np.zeros(0, np.int64), *[v for v in values if v is not None]])
+    flat = np.concatenate([np.zeros(0, of), *[v for v in values if v is not None]])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
@@ -100,16 +102,20 @@ class PrefixTree:
         self._present = np.zeros(universe, bool)
         self._root = _Node(np.zeros(0, np.int64))
         self._group: list[int] = []
+        self._first: dict[int, int] = {}  # the first member of each group known beforehand
 
     def _find(self, member: int) -> int:
         while self._group[member] != member:
             self._group[member] = member = self._group[self._group[member]]
         return member
 
-    def add(self, own: np.ndarray) -> int:
-        """Add a set and join the groups of all sets it is linked with; returns its number."""
+    def add(self, own: np.ndarray, known: int) -> int:
+        """Add a set and join the groups of all sets it is linked with; returns its number.
+
+        Sets with the same ``known`` are in one group from the start and not compared.
+        """
         number = len(self._group)
-        self._group.append(number)
+        self._group.append(self._first.setdefault(known, number))
         self._present[own] = True
         pending = [(self._root, 0, 0)] if number else []
         while pending:
@@ -180,15 +186,15 @@ class _Node:
             self.group = None
 
 
-def linked_groups(sets: list[np.ndarray], share: tuple[int, int]) -> list[int]:
-    """A group number for each set; sets are in one group if links lead from one to the other."""
+def linked_groups(sets: list[np.ndarray], known: list[int], share: tuple[int, int]) -> list[int]:
+    """A group number for each set; sets are in one group if links or equal ``known`` lead from one to the other."""
     _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Common shingles first, so that near copies share long paths.
     rank = np.empty(len(counts), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
     tree = PrefixTree(len(rank), share)
-    for own in np.split(number, np.cumsum([len(own) for own in sets[:-1]])):
-        tree.add(np.sort(rank[own]))
+    for own, group in zip(np.split(number, np.cumsum([len(own) for own in sets[:-1]])), known, strict=True):
+        tree.add(np.sort(rank[own]), group)
     return tree.groups()
 
 
@@ -214,26 +220,32 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, percent: int = 85
         for batch in batches:
             size = np.zeros(batch.num_rows, np.int64)
             sign = np.zeros(batch.num_rows, np.int64)
-            prefixes, bands = [None] * batch.num_rows, [None] * batch.num_rows
+            prefixes, bands, minima = [None] * batch.num_rows, [None] * batch.num_rows, [None] * batch.num_rows
             for row, own in shingle_sets(batch.column(1), shingle_words):
                 size[row] = len(own)
                 sign[row] = _signature(own)
-                bands[row] = _bands(own)
+                least = _minima(own)
+                bands[row], minima[row] = _bands(least), least.astype(np.uint8).view(np.int8)
                 prefixes[row] = _rarest(own, ordered, by_value, len(own) - -(-percent * len(own) // 100) + 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(sign), _lists(bands), _lists(prefixes)],
-                                             names=["doc_id", "n_shingles", "same", "bands", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(sign), _lists(bands),
+                                              _lists(minima, np.int8), _lists(prefixes)],
+                                             names=["doc_id", "n_shingles", "same", "bands", "minima", "prefix"])
 
-    signed = stored(texts.mapInArrow(sign, "doc_id long, n_shingles long, same long, bands array<long>, prefix array<long>"),
-                    "shingle-prefixes")
+    signed = stored(texts.mapInArrow(sign, "doc_id long, n_shingles long, same long, bands array<long>, "
+                                           "minima array<tinyint>, prefix array<long>"), "shingle-prefixes")
     one_each = signed.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id"))
 
-    def linked(clusters: DataFrame) -> DataFrame:
-        return _join_clusters(texts, one_each, clusters, shingle_words, percent, cluster_sets)
+    def linked(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+        return _join_clusters(texts, sets, clusters, shingle_words, percent, cluster_sets)
 
-    alike = connect(_to_leader(signed.select("same", F.explode("bands").alias("band")), "band"), "same", "leader")
-    links = stored(linked(alike.select(F.col("root").alias("cluster"), F.col("node").alias("same"))), "links")
+    met = _to_leader(signed.select("same", F.explode("bands").alias("band")), "band")
+    alike = connect(_look_alike(met, signed, percent), "same", "leader")
+    links = stored(linked(alike.select(F.col("root").alias("cluster"), F.col("node").alias("same")),
+                          one_each.withColumn("grp", F.col("same"))), "links")
     groups = connect(links, "same", "linked")
-    more = stored(linked(_still_open(signed, groups, percent, crowd, cluster_sets)), "more-links")
+    grouped = one_each.join(groups.select(F.col("node").alias("same"), F.col("root").alias("grp")), "same", "left")
+    more = stored(linked(_still_open(signed, groups, percent, crowd, cluster_sets),
+                         grouped.withColumn("grp", F.coalesce("grp", "same"))), "more-links")
     groups = connect(links.unionByName(more), "same", "linked").select(F.col("node").alias("same"), "root")
 
     least = one_each.join(groups, "same", "left").withColumn("root", F.coalesce("root", "same"))
@@ -250,6 +262,18 @@ def _to_leader(holders: DataFrame, by: str) -> DataFrame:
     return holders.join(leaders.select(by, "leader"), by).where("same <> leader").select("same", "leader").distinct()
 
 
+def _look_alike(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose share of equal minima, an estimate of intersection by union, is near ``percent`` or above.
+
+    Without this, texts that have only a passage in common would chain up into
+    one cluster that grows faster than the corpus.
+    """
+    minima = signed.where("n_shingles > 0").select("same", "minima").dropDuplicates(["same"])
+    both = pairs.join(minima, "same").join(minima.toDF("leader", "other"), "leader")
+    equal = F.size(F.filter(F.zip_with("minima", "other", lambda a, b: a == b), lambda e: e))
+    return both.where(100 * equal >= (percent - ESTIMATE_SLACK) * F.size("minima")).select("same", "leader")
+
+
 def _still_open(signed: DataFrame, groups: DataFrame, percent: int, crowd: int,
                 cluster_sets: int) -> DataFrame:
     """Clusters of sets from different groups that by their first shingles could still be linked."""
@@ -272,54 +296,65 @@ def _still_open(signed: DataFrame, groups: DataFrame, percent: int, crowd: int,
              .groupBy("same", "same_b", "n", "n_b").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed))
     # Shingles of one passage have the same holders, who need to meet only once.
     crowds = held.where("crowded").select(F.bit_xor(F.xxhash64("same")).over(same_shingle).alias("cluster"), "same").distinct()
-    return _pairs_together(stored(pairs.select("same", "same_b"), "open-pairs"), cluster_sets).unionByName(crowds)
+    pairs = pairs.select(F.xxhash64("same", "same_b").alias("cluster"), F.explode(F.array("same", "same_b")).alias("same"))
+    return _together(stored(pairs.unionByName(crowds).distinct(), "open-clusters"), cluster_sets)
 
 
-def _pairs_together(pairs: DataFrame, cluster_sets: int) -> DataFrame:
-    """Clusters in which both sets of every pair meet.
+def _blocks(sets: Column, cluster_sets: int) -> Column:
+    """Into how many blocks a cluster of ``sets`` is dealt, which is also how often each of its sets is read."""
+    blocks = F.ceil(sets * 2 / cluster_sets).cast("int")
+    return F.when(blocks <= 2, 1).otherwise(blocks)
 
-    Pairs that hang together form one cluster, so that a set in many pairs is
-    read once.  Where that would exceed ``cluster_sets``, each pair stays alone.
+
+def _together(clusters: DataFrame, cluster_sets: int) -> DataFrame:
+    """Clusters in which all sets of each given cluster meet.
+
+    Clusters that hang together become one, so that a set in many of them is
+    read once.  Where that would read more sets in all, they stay as they are.
     """
-    chains = connect(pairs, "same", "same_b")
-    small = chains.join(chains.groupBy("root").agg(F.count("*").alias("sets")), "root").where(F.col("sets") <= cluster_sets)
-    small = stored(small.select(F.col("root").alias("cluster"), F.col("node").alias("same")), "pair-chains")
-    alone = pairs.join(small.select("same"), "same", "left_anti")
-    return small.unionByName(alone.select(F.xxhash64("same", "same_b").alias("cluster"),
-                                          F.explode(F.array("same", "same_b")).alias("same")))
+    chains = stored(connect(_to_leader(clusters, "cluster"), "same", "leader"), "cluster-chains")
+    placed = clusters.join(chains.select(F.col("node").alias("same"), "root"), "same")
+    apart = (placed.groupBy("root", "cluster").agg(F.count("*").alias("sets"))
+             .groupBy("root").agg(F.sum(F.col("sets") * _blocks(F.col("sets"), cluster_sets)).alias("apart")))
+    whole = chains.groupBy("root").agg((F.count("*") * _blocks(F.count("*"), cluster_sets)).alias("whole"))
+    joined = stored(whole.join(apart, "root").select("root", (F.col("whole") <= F.col("apart")).alias("joined")), "joined-chains")
+    return placed.join(joined, "root").select(F.when(F.col("joined"), F.col("root")).otherwise(F.col("cluster")).alias("cluster"),
+                                              "same").distinct()
 
 
-def _join_clusters(texts: DataFrame, one_each: DataFrame, clusters: DataFrame, shingle_words: int, percent: int,
+def _join_clusters(texts: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, percent: int,
                    cluster_sets: int) -> DataFrame:
     """``same`` and ``linked`` for the sets of each cluster that links connect.
 
+    ``sets`` has one ``(same, doc_id, grp)`` row for each set; those of one
+    ``grp`` are known to be connected, and nothing is returned for them.
     A cluster above ``cluster_sets`` sets is dealt into blocks, and every two
     blocks meet in a task.
     """
-    members = stored(one_each.join(clusters, "same"), "cluster-members")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") * 2 / cluster_sets).cast("int").alias("blocks"))
-    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
+    members = stored(sets.join(clusters, "same"), "cluster-members")
+    blocks = members.groupBy("cluster").agg(_blocks(F.count("*"), cluster_sets).alias("blocks"))
     dealt = (members.join(blocks, "cluster")
              .withColumn("own", F.pmod(F.xxhash64("same"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("doc_id", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    placed = stored(dealt.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "low", "high")).alias("tasks")),
+             .select("doc_id", "grp", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    placed = stored(dealt.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "low", "high", "grp")).alias("tasks")),
                     "cluster-tasks")
     held = (_likely_among(texts, placed).join(placed, "doc_id").select(F.explode("tasks").alias("task"), "text")
-            .select("task.cluster", "task.low", "task.high", "text"))
+            .select("task.cluster", "task.low", "task.high", "task.grp", "text"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple[tuple, np.ndarray]]:
+        def rows() -> Iterator[tuple[tuple, int, np.ndarray]]:
             for batch in batches:
                 cluster = list(zip(*[batch.column(i).to_pylist() for i in range(3)], strict=True))
-                for row, own in shingle_sets(batch.column(3), shingle_words):
-                    yield cluster[row], own
+                known = batch.column(3).to_pylist()
+                for row, own in shingle_sets(batch.column(4), shingle_words):
+                    yield cluster[row], known[row], own
 
         for _, group in groupby(rows(), key=lambda row: row[0]):
-            sets = [own for _, own in group]
+            _, known, sets = zip(*group, strict=True)
             names = [_signature(own) for own in sets]
-            pairs = [(name, names[g]) for name, g in zip(names, linked_groups(sets, (percent, 100)), strict=True)
-                     if name != names[g]]
+            pairs = [(names[i], names[g]) for i, g in enumerate(linked_groups(sets, known, (percent, 100)))
+                     if known[i] != known[g]]
             if pairs:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs, strict=True)],
                                                  names=["same", "linked"])
@@ -342,9 +377,14 @@ def _likely_among(texts: DataFrame, wanted: DataFrame, words: int = 1 << 19) ->
     return texts.join(F.broadcast(table), hit, "left_semi")
 
 
-def _bands(own: np.ndarray) -> np.ndarray:
-    """Hashes of four minima each; the minima are those of sixty-four equal parts of the hash range."""
-    least = own[np.searchsorted(own, _PARTS) % len(own)].reshape(-1, len(_WEIGHTS))
+def _minima(own: np.ndarray) -> np.ndarray:
+    """The least hash in each of sixty-four equal parts of the hash range; an empty part takes the next one's."""
+    return own[np.searchsorted(own, _PARTS) % len(own)]
+
+
+def _bands(minima: np.ndarray) -> np.ndarray:
+    """Hashes of four minima each."""
+    least = minima.reshape(-1, len(_WEIGHTS))
     return mix((least * _WEIGHTS).sum(axis=1, dtype=np.uint64) + np.arange(len(least), dtype=np.uint64)).view(np.int64)
 
 

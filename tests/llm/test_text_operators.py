@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from lorekeep.llm.contamination import find_contamination
 from lorekeep.llm.language_id import identify_languages, language_samples
 from lorekeep.llm.license_scan import scan_licenses
 from lorekeep.llm.line_quality import clean_lines, corpus_boilerplate, text_measures
-from lorekeep.llm.near_copies import group_near_copies
+from lorekeep.llm.near_copies import _together, group_near_copies, linked_groups
 from lorekeep.llm.shard_packing import best_fit_decreasing, pack_into, pack_shards
 from lorekeep.llm.word_bpe import decode_ids, encode_texts
 from lorekeep.llm.word_repeats import SuffixAutomaton, remove_repeated_words
@@ -98,6 +99,19 @@ def test_near_copies_match_brute_force(docs, cluster_sets, crowd):
     assert as_set(found, "doc_id", "n_shingles", "component_id") == brute.near_copies(made_up_texts(), 4, 85)
 
 
+def test_sets_in_many_clusters_meet_once(spark):
+    crowds = [(cluster, same) for cluster in range(100, 120) for same in range(8)]
+    found = _together(spark.createDataFrame([*crowds, (7, 50), (7, 51)], "cluster long, same long"), cluster_sets=100)
+    assert sorted(r.same for r in found.collect()) == [*range(8), 50, 51]
+    assert found.select("cluster").distinct().count() == 2
+
+
+def test_known_groups_stay_together_and_find_new_members():
+    sets = [np.arange(low, low + 20, dtype=np.uint64) for low in (0, 100, 1, 300)]
+    groups = linked_groups(sets, [5, 5, 6, 7], (85, 100))
+    assert groups[0] == groups[1] == groups[2] != groups[3]
+
+
 def test_measures_match_brute_force(docs):
     texts = made_up_texts() | {60: "a | b # c\na | b # c\n\n x<y>"}
     more = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([(60, texts[60])], SCHEMA))
