@@ -15,8 +15,9 @@ from lorekeep.llm.contamination import find_contamination
 from lorekeep.llm.jobs import default_tokenizer
 from lorekeep.llm.language_id import identify_languages, language_samples
 from lorekeep.llm.near_copies import group_near_copies
-from lorekeep.llm.tables import in_small_batches, stored
+from lorekeep.llm.tables import stored
 from lorekeep.llm.word_bpe import decode_ids, encode_texts
+from lorekeep.session import in_small_batches
 from lorekeep.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lorekeep.llm.tables import in_small_batches, stored
+from lorekeep.llm.tables import stored
 from lorekeep.llm.text_units import SpanHash, Words, mix, text_chunks
+from lorekeep.session import in_small_batches
 
 CHUNK_BYTES = 1_000_000
 MARK_BITS = 27  # the marks take 16 MB, however many phrases they stand for

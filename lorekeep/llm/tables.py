@@ -15,12 +15,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def in_small_batches(texts: DataFrame, limit: str = "4m") -> DataFrame:
-    """``texts``, which from now on reach this session's Python workers in batches of about ``limit`` bytes.
-
-    Spark otherwise sends 10,000 rows at once, which is much memory where texts are long.
-    """
-    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", limit)
-    return texts

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,15 @@ def test_levels_by_source_count_merged_rows(spark, odd):
     ("<h1>Dire<br>Rat</h1>", ["Dire", "Rat"]), ("<h1>Dire </i>Rat</h1>", ["Dire Rat"])])
 def test_ignored_tags_leave_text_whole(html, nodes):
     assert parse_page(html)["headings"] == nodes
+
+
+def test_pages_reach_the_parser_a_few_at_a_time(spark):
+    pages = spark.range(0, 2000, 1, 1).select(F.col("id").alias("page_id"), F.lit("https://a.test/").alias("url"),
+                                              F.repeat(F.lit("x"), 10_000).alias("html"))
+
+    @F.pandas_udf("long")
+    def rows_at_once(html: pd.Series) -> pd.Series:
+        return pd.Series([len(html)] * len(html))
+
+    cr.parsed(pages, ["links"])
+    assert pages.agg(F.max(rows_at_once("html"))).first()[0] * 10_000 < 2_000_000
