@@ -41,7 +41,7 @@ class SuffixFamily:
         for k in range(8):
             first = (first << np.uint64(8)) | data[starts + k]
         whole = SpanHash(byte_values(data)).spans(starts, starts + self._depth)
-        numbers = np.arange(len(self._matched), len(self._matched) + len(starts))
+        numbers = np.arange(len(self._matched), len(self._matched) + len(starts), dtype=np.int32)
         self._matched = np.concatenate([self._matched, np.zeros(len(starts), bool)])
         level = self._sorted((first, whole, numbers))
         while self._levels and len(self._levels[-1][0]) <= 2 * len(level[0]):
@@ -112,8 +112,8 @@ def _settle(width: int, batch_bytes: int, shard_bytes: int):
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, gram: int = 32, text: str = "text",
-                          key: str = "doc_id", batch_bytes: int = 500_000,
-                          shard_bytes: int = 2_000_000, hot_runs: int = 20_000, carry: Sequence[str] = ()) -> DataFrame:
+                          key: str = "doc_id", batch_bytes: int = 250_000,
+                          shard_bytes: int = 1_000_000, hot_runs: int = 20_000, carry: Sequence[str] = ()) -> DataFrame:
     """Cut out of every text the strings of ``min_bytes`` or more UTF-8 bytes that also stand elsewhere.
 
     "Elsewhere" is any other place of the corpus, the same text included, and
