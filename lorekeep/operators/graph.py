@@ -8,6 +8,7 @@ sources without out-links is lost.
 
 Iterations keep their rank vector in stored round tables: each saved round
 cuts the lineage, and a run that stops resumes from its last saved round.
+Pages are numbered once, so that rounds exchange numbers and not URLs.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lorekeep.operators.iterate import iterate_messages, round_path, saved_rounds
+from lorekeep.session import scratch_dir
+from lorekeep.sources.storage import is_committed, save_table
 
 DAMPING = 0.85
 BASE = 0.15
@@ -53,9 +56,12 @@ def damped_union(totals: DataFrame, sources: DataFrame, base: float = BASE,
 
 
 def link_weights(edges: DataFrame) -> DataFrame:
-    """``(src, dst, w)``: repeated links merged into one weighted edge, ``w`` = count / out_degree."""
+    """``(src, dst, w)``: repeated links merged into one weighted edge, ``w`` = count / out_degree.
+
+    Rows without an out-degree are no links; a pair that has only those gets a null ``w``.
+    """
     return (edges.groupBy("src", "dst")
-            .agg((F.count(F.lit(1)) / F.first("out_degree")).alias("w")))
+            .agg((F.count("out_degree") / F.first("out_degree", ignorenulls=True)).alias("w")))
 
 
 @contextmanager
@@ -79,36 +85,58 @@ def fixed_partitioning(spark):
         spark.conf.set(key, previous)
 
 
-def _prepare(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Cached round input ``(src, dst, w, marks_source)``, hash-partitioned on ``src``.
+def _numbered_pages(edges: DataFrame, sources: DataFrame, path: str) -> DataFrame:
+    """``(id, page)``: every page with its number, odd for sources; stored at ``path``, so that numbers never change."""
+    if is_committed(edges.sparkSession, path):
+        return edges.sparkSession.read.parquet(path)
+    ids = (sources.where(F.col("id").isNotNull()).select("id", F.lit(1).alias("is_src"))
+           .unionByName(edges.select(F.col("dst").alias("id"), F.lit(0).alias("is_src"))))
+    once = ids.groupBy("id").agg(F.max("is_src").alias("is_src"))
+    return save_table(once.select("id", (2 * F.monotonically_increasing_id() + F.col("is_src")).alias("page")), path)
+
+
+def _is_source(page: str) -> Column:
+    return F.col(page) % 2 == 1
+
+
+def _prepare(edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """Cached round input ``(src, dst, w)`` in page numbers, hash-partitioned on ``src`` and in its order.
 
     Repeated links are merged into weighted edges, and every source gets a
-    weightless marker edge to itself.  The marker tells a round's aggregate that
-    the page is a source, and keeps it in the output when it receives nothing.
-    A round is then one join with the sending ranks and one partial aggregate
-    per target; no per-round join with the source list is needed.
+    weightless edge to itself, which keeps it in a round's output when it
+    receives nothing.  A round is then one join with the sending ranks, which
+    neither moves nor sorts the edges, and one partial aggregate per target.
     """
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    srcs = sources.select(F.col("id").alias("src"))
-    weighted = link_weights(edges).select("src", "dst", "w", F.lit(False).alias("marks_source"))
-    markers = srcs.select("src", F.col("src").alias("dst"), F.lit(None).cast("double").alias("w"),
-                          F.lit(True).alias("marks_source"))
-    return weighted.unionByName(markers).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (edges.join(pages.toDF("src", "from"), "src")
+             .join(pages.toDF("id", "to"), F.col("dst").eqNullSafe(F.col("id")))
+             .select(F.col("from").alias("src"), F.col("to").alias("dst"), F.col("out_degree").cast("long").alias("out_degree")))
+    own = pages.where(_is_source("page")).select(F.col("page").alias("src"), F.col("page").alias("dst"),
+                                                 F.lit(None).cast("long").alias("out_degree"))
+    return (link_weights(links.unionByName(own).repartition(n, "src")).sortWithinPartitions("src")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def _start(sources: DataFrame, pages: DataFrame, start: float = START) -> DataFrame:
+    return sources.join(pages, "id").select(F.col("page").alias("src"), F.lit(start).alias("rank"))
 
 
 def _round(prepared: DataFrame, src_ranks: DataFrame, base: float, damping: float) -> DataFrame:
-    """One round: ``(id, is_src, total, rank)`` from the sending ranks ``(src, rank)``."""
-    sent = prepared.join(src_ranks, "src").select(
-        F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("c"), "marks_source")
-    agg = sent.groupBy("id").agg(F.sum("c").alias("total"), F.max("marks_source").alias("is_src"))
-    rank = (F.when(F.col("is_src"), F.lit(base)).otherwise(F.lit(0.0))
+    """One round: ``(page, total, rank)`` from the sending ranks ``(src, rank)``."""
+    # Merged where they lie: broadcasting the edges or the ranks in every round would cost far more.
+    sent = prepared.join(src_ranks.hint("merge"), "src").select(F.col("dst").alias("page"), (F.col("w") * F.col("rank")).alias("c"))
+    agg = sent.groupBy("page").agg(F.sum("c").alias("total"))
+    rank = (F.when(_is_source("page"), F.lit(base)).otherwise(F.lit(0.0))
             + F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0)))
-    return agg.select("id", "is_src", "total", rank.alias("rank"))
+    return agg.select("page", "total", rank.alias("rank"))
 
 
 def _sending(ranks: DataFrame) -> DataFrame:
-    return ranks.where("is_src").select(F.col("id").alias("src"), "rank")
+    return ranks.where(_is_source("page")).select(F.col("page").alias("src"), "rank")
+
+
+def _named(ranks: DataFrame, pages: DataFrame) -> DataFrame:
+    return ranks.join(pages, "page").select("id", _is_source("page").alias("is_src"), "total", "rank")
 
 
 def pagerank_rounds(edges: DataFrame, sources: DataFrame, state_dir: str, iterations: int = 20,
@@ -117,24 +145,26 @@ def pagerank_rounds(edges: DataFrame, sources: DataFrame, state_dir: str, iterat
     """Run PageRank rounds, yielding ``(round, ranks)`` for each saved round.
 
     ``sources`` holds one ``id`` per page given the start and base scores.
-    Every ``save_every`` rounds (and the last) the rank table
-    ``(id, is_src, total, rank)`` is written to ``state_dir``, which cuts the
-    lineage; a rerun finds the saved rounds and resumes after the last.
+    Every ``save_every`` rounds (and the last) the ranks are written to
+    ``state_dir``, which cuts the lineage; a rerun finds the saved rounds and
+    resumes after the last.  ``ranks`` has ``(id, is_src, total, rank)``.
     """
     spark = edges.sparkSession
+    state_dir = f"{state_dir}/numbered"
+    pages = _numbered_pages(edges, sources, f"{state_dir}/pages")
     done = [r for r in saved_rounds(spark, state_dir) if r <= iterations]
     for r in done:
-        yield r, spark.read.parquet(round_path(state_dir, r))
+        yield r, _named(spark.read.parquet(round_path(state_dir, r)), pages)
     last = done[-1] if done else 0
     if last >= iterations:
         return
     saved = []
     with fixed_partitioning(spark):
-        prepared = _prepare(edges, sources)
+        prepared = _prepare(edges, pages)
         if last:
             src_ranks = _sending(spark.read.parquet(round_path(state_dir, last)))
         else:
-            src_ranks = sources.select(F.col("id").alias("src"), F.lit(start).alias("rank"))
+            src_ranks = _start(sources, pages, start)
         try:
             for r in range(last + 1, iterations + 1):
                 ranks = _round(prepared, src_ranks, base, damping)
@@ -146,7 +176,7 @@ def pagerank_rounds(edges: DataFrame, sources: DataFrame, state_dir: str, iterat
         finally:
             prepared.unpersist()
     for r in saved:
-        yield r, spark.read.parquet(round_path(state_dir, r))
+        yield r, _named(spark.read.parquet(round_path(state_dir, r)), pages)
 
 
 def pagerank(edges: DataFrame, sources: DataFrame, state_dir: str, iterations: int = 20,
@@ -189,8 +219,9 @@ def pagerank_until_stable(edges: DataFrame, sources: DataFrame, tolerance: float
 
 
 def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_every):
-    prepared = _prepare(edges, sources)
-    src_ranks = sources.select(F.col("id").alias("src"), F.lit(START).alias("rank"))
+    pages = _numbered_pages(edges, sources, scratch_dir(edges.sparkSession, "numbered-pages"))
+    prepared = _prepare(edges, pages)
+    src_ranks = _start(sources, pages)
     converged = False
     r = 0
     ranks = None
@@ -202,13 +233,13 @@ def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_ev
             before = _round(prepared, src_ranks, base, damping).checkpoint()
             ranks = _round(prepared, _sending(before), base, damping).checkpoint()
             r += 2
-            change = (ranks.alias("c").join(before.alias("p"), "id", "left")
+            change = (ranks.alias("c").join(before.alias("p"), "page", "left")
                       .select(F.max(F.abs(F.col("c.rank") - F.coalesce(F.col("p.rank"), F.lit(0.0)))
                                     / F.abs(F.col("c.rank"))).alias("d"))
                       .first()["d"])
             converged = change is None or change < tolerance
             src_ranks = _sending(ranks)
-        return ranks.select("id", "rank"), r, converged
+        return _named(ranks, pages).select("id", "rank"), r, converged
     finally:
         prepared.unpersist()
 

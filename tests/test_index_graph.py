@@ -87,6 +87,20 @@ def test_pagerank_resumes_from_saved_round(spark, tmp_path):
     assert resumed == pytest.approx(fresh)
 
 
+def test_rounds_exchange_numbers_and_never_sort_the_links(spark, tmp_path):
+    links = four_pages(spark)
+    edges, sources = g.adjacency_edges(links), links.select(F.col("src").alias("id"))
+    pages = g._numbered_pages(edges, sources, str(tmp_path / "pages"))
+    with g.fixed_partitioning(spark):
+        prepared = g._prepare(edges, pages)
+        ranks = g._round(prepared, g._start(sources, pages), g.BASE, g.DAMPING)
+        assert dict(ranks.dtypes)["page"] == "bigint"
+        plan = ranks._jdf.queryExecution().executedPlan().toString()
+        prepared.unpersist()
+    before_links = plan[plan.index("SortMergeJoin"):plan.index("InMemoryTableScan")]
+    assert "Sort [" not in before_links and "Exchange" not in before_links
+
+
 def test_single_edge_rounds(spark, tmp_path):
     links = spark.createDataFrame([("A", ["B"])], "src string, neighbours array<string>")
     trace = {(r.iteration, r.id): r.rank for r in g.pagerank_trace(
