@@ -100,12 +100,14 @@ def _is_source(page: str) -> Column:
 
 
 def _prepare(edges: DataFrame, pages: DataFrame) -> DataFrame:
-    """Cached round input ``(src, dst, w)`` in page numbers, hash-partitioned on ``src`` and in its order.
-
-    Repeated links are merged into weighted edges, and every source gets a
-    weightless edge to itself, which keeps it in a round's output when it
-    receives nothing.  A round is then one join with the sending ranks, which
-    neither moves nor sorts the edges, and one partial aggregate per target.
+    """Cached round input ``(src, links)`` in page numbers, hash-partitioned on ``src`` and in its order.
+
+    ``links`` lists the ``(dst, w)`` of one source, so a round joins one row
+    per source and not one per link.  Repeated links are merged into weighted
+    edges, and every source gets a weightless edge to itself, which keeps it in
+    a round's output when it receives nothing.  A round is then one join with
+    the sending ranks, which neither moves nor sorts the edges, and one partial
+    aggregate per target.
     """
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = (edges.join(pages.toDF("src", "from"), "src")
@@ -113,7 +115,8 @@ def _prepare(edges: DataFrame, pages: DataFrame) -> DataFrame:
              .select(F.col("from").alias("src"), F.col("to").alias("dst"), F.col("out_degree").cast("long").alias("out_degree")))
     own = pages.where(_is_source("page")).select(F.col("page").alias("src"), F.col("page").alias("dst"),
                                                  F.lit(None).cast("long").alias("out_degree"))
-    return (link_weights(links.unionByName(own).repartition(n, "src")).sortWithinPartitions("src")
+    return (link_weights(links.unionByName(own).repartition(n, "src"))
+            .groupBy("src").agg(F.collect_list(F.struct("dst", "w")).alias("links")).sortWithinPartitions("src")
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -124,7 +127,8 @@ def _start(sources: DataFrame, pages: DataFrame, start: float = START) -> DataFr
 def _round(prepared: DataFrame, src_ranks: DataFrame, base: float, damping: float) -> DataFrame:
     """One round: ``(page, total, rank)`` from the sending ranks ``(src, rank)``."""
     # Merged where they lie: broadcasting the edges or the ranks in every round would cost far more.
-    sent = prepared.join(src_ranks.hint("merge"), "src").select(F.col("dst").alias("page"), (F.col("w") * F.col("rank")).alias("c"))
+    links = prepared.join(src_ranks.hint("merge"), "src").select("rank", F.inline("links"))
+    sent = links.select(F.col("dst").alias("page"), (F.col("w") * F.col("rank")).alias("c"))
     agg = sent.groupBy("page").agg(F.sum("c").alias("total"))
     rank = (F.when(_is_source("page"), F.lit(base)).otherwise(F.lit(0.0))
             + F.lit(damping) * F.coalesce(F.col("total"), F.lit(0.0)))
@@ -211,13 +215,36 @@ def pagerank_until_stable(edges: DataFrame, sources: DataFrame, tolerance: float
     (relative) the remaining distance is within ``tolerance * damping / (1 -
     damping)``.  Convergence is tested every ``check_every`` rounds; each
     tested pair of rounds is checkpointed to the session's checkpoint folder,
-    which also cuts the lineage.  Returns ``(ranks, rounds, converged)``.
+    which also cuts the lineage.  The rounds after a test start from a mix of
+    the last two tested ones, which is closer to the fixed point than either
+    (see :func:`_mixed`).  Returns ``(ranks, rounds, converged)``.
     """
     spark = edges.sparkSession
     with fixed_partitioning(spark):
         return _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_every)
 
 
+def _mixed(ranks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``(src, rank)`` to go on from: two tested rounds ``(page, rank, before)`` mixed so that their changes cancel out best.
+
+    A round is linear in the ranks, so the mix of two rounds' results changes
+    by the mix of their changes.  Its share is the one with the least squares.
+    The mix is taken only if its changes add up to no more than those of
+    ``ranks``; since rounds shrink that sum, mixing never keeps them from converging.
+    """
+    old = earlier.select("page", F.col("rank").alias("old_rank"), (F.col("rank") - F.col("before")).alias("old_step"))
+    both = (ranks.where(_is_source("page")).join(old, "page")
+            .withColumn("step", F.col("rank") - F.col("before")).withColumn("gap", F.col("old_step") - F.col("step")))
+    along, square = both.agg(F.sum(F.col("gap") * F.col("step")), F.sum(F.col("gap") * F.col("gap"))).first()
+    if not square:
+        return _sending(ranks)
+    share = F.lit(-along / square)
+    mixed, plain = both.agg(F.sum(F.abs(F.col("step") + share * F.col("gap"))), F.sum(F.abs("step"))).first()
+    if not mixed <= plain:
+        return _sending(ranks)
+    return both.select(F.col("page").alias("src"), (F.col("rank") + share * (F.col("old_rank") - F.col("rank"))).alias("rank"))
+
+
 def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_every):
     pages = _numbered_pages(edges, sources, scratch_dir(edges.sparkSession, "numbered-pages"))
     prepared = _prepare(edges, pages)
@@ -231,14 +258,14 @@ def _until_stable(edges, sources, tolerance, max_rounds, damping, base, check_ev
                 src_ranks = _sending(_round(prepared, src_ranks, base, damping))
                 r += 1
             before = _round(prepared, src_ranks, base, damping).checkpoint()
-            ranks = _round(prepared, _sending(before), base, damping).checkpoint()
+            earlier, ranks = ranks, (_round(prepared, _sending(before), base, damping)
+                                     .join(before.select("page", F.col("rank").alias("before")), "page", "left").checkpoint())
             r += 2
-            change = (ranks.alias("c").join(before.alias("p"), "page", "left")
-                      .select(F.max(F.abs(F.col("c.rank") - F.coalesce(F.col("p.rank"), F.lit(0.0)))
-                                    / F.abs(F.col("c.rank"))).alias("d"))
-                      .first()["d"])
+            change = ranks.select(F.max(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0)))
+                                        / F.abs(F.col("rank"))).alias("d")).first()["d"]
             converged = change is None or change < tolerance
-            src_ranks = _sending(ranks)
+            if not converged:
+                src_ranks = _mixed(ranks, earlier) if earlier else _sending(ranks)
         return _named(ranks, pages).select("id", "rank"), r, converged
     finally:
         prepared.unpersist()

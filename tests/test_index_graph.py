@@ -75,6 +75,18 @@ def test_pagerank_hand_worked(spark, tmp_path):
     assert converged and stable["B"] == pytest.approx(0.7833, abs=1e-4)
 
 
+def test_fixed_point_is_reached_in_few_rounds(spark):
+    # A hub and its spokes, made up for the test: single rounds come closer by 15 percent each, so 1e-9 takes over 100.
+    links = spark.createDataFrame([("hub", [f"p{i}" for i in range(9)] + ["leaf"])] + [(f"p{i}", ["hub"]) for i in range(9)],
+                                  "src string, neighbours array<string>")
+    found, rounds, converged = g.pagerank_until_stable(g.adjacency_edges(links), links.select(F.col("src").alias("id")), tolerance=1e-9)
+    # hub = 0.15 + 0.85 * 9 * p and p = 0.15 + 0.85 * hub / 10
+    hub = (0.15 + 0.85 * 9 * 0.15) / (1 - 0.85 * 9 * 0.085)
+    want = {"hub": hub, "leaf": 0.085 * hub} | {f"p{i}": 0.15 + 0.085 * hub for i in range(9)}
+    assert converged and rounds <= 30
+    assert dict(found.collect()) == pytest.approx(want, rel=1e-8)
+
+
 def test_pagerank_resumes_from_saved_round(spark, tmp_path):
     links = four_pages(spark)
     edges = g.adjacency_edges(links)
