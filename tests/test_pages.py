@@ -33,6 +33,17 @@ def test_headings_and_markup_of_sample_page():
     assert [link["target"] for link in page["links"]] == ["https://www.grimoire.test/c/bard"]
 
 
+def test_pages_reach_the_parser_about_a_megabyte_at_a_time(spark, monkeypatch):
+    @F.pandas_udf("long")
+    def sent_together(html: pd.Series) -> pd.Series:
+        return pd.Series([html.str.len().sum()] * len(html))
+
+    monkeypatch.setattr(cr, "parse_pages", lambda html, url, parts: sent_together(html))
+    # Bodies of 20,000 letters, made up for the test: 6 MB in one partition.
+    pages = spark.range(0, 300, 1, 1).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.lit("x"), 20_000).alias("html"))
+    assert cr.parsed(pages, ["texts"]).agg(F.max("p")).first()[0] < 1_200_000
+
+
 def test_implicit_closes_and_entities():
     html = ('<div class="article-content">x<p>one &amp; <b>two<p>three</div>'
             '<h1>A&eacute;<h2>B</h2></h1><h1> </h1>')
