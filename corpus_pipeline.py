@@ -21,23 +21,24 @@ from lorekeep.session import in_small_batches
 from lorekeep.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+TEXT_BATCH = "1m"  # documents reach Python in batches of about this many bytes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents whose language is recognised, and set ``lang`` to it."""
-    found = identify_languages(in_small_batches(docs.select(COLUMNS)), language_samples(docs))
+    found = identify_languages(in_small_batches(docs.select(COLUMNS), TEXT_BATCH), language_samples(docs))
     return found.where("accepted").withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Of each group of near copies (5-word shingles, 80 %) keep the document with the smallest id."""
-    groups = group_near_copies(in_small_batches(docs.select(COLUMNS)), shingle_words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
+    groups = group_near_copies(in_small_batches(docs.select(COLUMNS), TEXT_BATCH), shingle_words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     return docs.select(COLUMNS).join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages of 200 or more bytes that stand elsewhere too; documents with nothing left go."""
-    cut = remove_repeated_bytes(in_small_batches(docs.select(COLUMNS)), min_bytes=200, carry=["lang", "source"])
+    cut = remove_repeated_bytes(in_small_batches(docs.select(COLUMNS), TEXT_BATCH), min_bytes=200, carry=["lang", "source"])
     # A cut may leave part of a character, which becomes a replacement character and goes as well.
     # Those that the text had before are set aside meanwhile, as a code point that stands for no character.
     kept, broken, aside = F.col("kept").cast("string"), "\N{REPLACEMENT CHARACTER}", "\uFDD0"
@@ -48,15 +49,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
-    leaks = find_contamination(in_small_batches(docs.select(COLUMNS)), read_table(spark, base, "benchmark")).select("doc_id").distinct()
+    leaks = find_contamination(in_small_batches(docs.select(COLUMNS), TEXT_BATCH), read_table(spark, base, "benchmark")).select("doc_id").distinct()
     leaks = stored(leaks, "leaks")  # a short list of known size lets the documents stay where they are
     return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace each text by its token ids and the text that they decode to."""
+    """Replace each text by its token ids and the text that they decode to.
+
+    The ids are stored before they are decoded, so that a task runs one Python process at a time and not two.
+    """
     path = default_tokenizer()
-    return decode_ids(encode_texts(in_small_batches(docs.select(COLUMNS)), path).drop("text"), path)
+    ids = encode_texts(in_small_batches(docs.select(COLUMNS), TEXT_BATCH), path).drop("text")
+    return decode_ids(stored(ids, "token-ids"), path)
 
 
 STAGES = [

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 200
+WORDS_AT_ONCE = 2000
 
 
 class WordTable:
@@ -37,12 +38,16 @@ class WordTable:
         if len(self._number) > self._limit:
             self._clear()
         fresh = list(dict.fromkeys(w for words in texts for w in words if w not in self._number))
+        self._number.update(zip(fresh, range(len(self._number), len(self._number) + len(fresh)), strict=True))
+        new_ids, new_lengths = [self._ids], []
+        for first in range(0, len(fresh), WORDS_AT_ONCE):  # the library's result for a word is far larger than its ids
+            some = [w.decode() for w in fresh[first:first + WORDS_AT_ONCE]]
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            new_ids.append(np.fromiter((i for ids in encoded for i in ids), np.int32))
+            new_lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
         if fresh:
-            encoded = [e.ids for e in self._tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)]
-            self._number.update(zip(fresh, range(len(self._number), len(self._number) + len(fresh)), strict=True))
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in encoded for i in ids), np.int32)])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
+            self._ids = np.concatenate(new_ids)
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(new_lengths))])
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         places = np.fromiter((self._number[w] for words in texts for w in words), np.int64, int(counts.sum()))
         starts, lengths = self._ends[places], self._ends[places + 1] - self._ends[places]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from lorekeep.llm.license_scan import scan_licenses
 from lorekeep.llm.line_quality import clean_lines, corpus_boilerplate, text_measures
 from lorekeep.llm.near_copies import _together, group_near_copies, linked_groups
 from lorekeep.llm.shard_packing import best_fit_decreasing, pack_into, pack_shards
-from lorekeep.llm.word_bpe import decode_ids, encode_texts
+from lorekeep.llm.word_bpe import WORDS_AT_ONCE, WordTable, decode_ids, encode_texts
 from lorekeep.llm.word_repeats import SuffixAutomaton, remove_repeated_words
 from tests.llm import brute
 
@@ -250,6 +251,25 @@ def test_token_ids_equal_those_of_the_whole_text(docs):
         assert row.decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_new_words_are_encoded_a_few_at_a_time():
+    asked = []
+
+    class Lengths:
+        """A stand-in for a tokenizer: a word's ids are its length and its number."""
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            asked.append(len(words))
+            return [SimpleNamespace(ids=[len(w), int(w)] if w != "0" else []) for w in words]
+
+    numbers = [*range(2 * WORDS_AT_ONCE + 5), 7, 0]
+    table = WordTable(Lengths())
+    for _ in range(2):  # the second time all words are known
+        ids, ends = table.encode([[b"%d" % n for n in numbers], [], [b"12"]])
+        assert ids.tolist() == [i for n in [*numbers, 12] if n for i in (len(str(n)), n)]
+        assert ends.tolist() == [len(ids) - 2, len(ids) - 2, len(ids)]
+    assert asked == [WORDS_AT_ONCE, WORDS_AT_ONCE, 5]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_words, remove_repeated_bytes, group_near_copies, pack_shards,
                                       text_measures, clean_lines, scan_licenses])
 def test_empty_tables_give_empty_results(spark, operator):

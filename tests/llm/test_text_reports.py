@@ -234,3 +234,9 @@ def test_pipeline_stages_on_odd_rows(spark, tmp_path):
     assert passage not in kept["repeated passages"][61] + kept["repeated passages"][62] and "�" in kept["repeated passages"][61]
     assert kept["repeated passages"][5] == rows[5][1]
     assert set(kept["benchmark leaks"]) == set(kept["tokens"]) == clean
+
+
+def test_pipeline_encodes_and_decodes_one_after_the_other(spark, capsys):
+    docs = spark.createDataFrame([(1, "It's a text", "aa", None, 11)], "doc_id long, text string, lang string, source string, n_chars long")
+    corpus_pipeline.encode_documents(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # each one is a Python process more for every task
